@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starforge import tables
 from starforge.functions import time as tf
 from starforge.jobs.common import max_value, read_events, read_songs, stored
-from starforge.operators.merge import insert_ignore, upsert_columns
+from starforge.operators.merge import ascending_nulls_last, insert_ignore, upsert_columns
 from starforge.plans import star
 from starforge.plans.events import event_order, plays
 from starforge.session import checkpoint_root, prepare, scratch_path
@@ -27,13 +27,13 @@ from starforge.sinks.files import read_or_empty, replace_table
 
 
 def _songs_batch(songs: DataFrame) -> DataFrame:
-    order = F.struct(*[F.col(c) for c in songs.columns])
+    order = ascending_nulls_last(*songs.columns)
     return songs.select(*star._song_cols(), order.alias("_o"))
 
 
 def _artists_batch(songs: DataFrame) -> DataFrame:
     rows = star.artist_rows(songs)
-    return rows.withColumn("_o", F.struct(*[F.col(c) for c in star.ARTIST_COLUMNS]))
+    return rows.withColumn("_o", ascending_nulls_last(*star.ARTIST_COLUMNS))
 
 
 def _time_batch(events: DataFrame) -> DataFrame:

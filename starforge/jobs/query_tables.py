@@ -79,3 +79,10 @@ def run_query_tables(spark: SparkSession, log_input: str, output: str) -> DataFr
 def query_tables_load(spark: SparkSession, root: str) -> DataFrame:
     """Build the lookup tables from the raw log table in ``root`` into a fresh location."""
     return run_query_tables(spark, tables.table_path(root, "log_events"), scratch_path(spark, "query-tables"))
+
+
+def play_extract_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The play extract of the raw log table in ``root``, written as quoted CSV to a
+    fresh location and read back."""
+    events = read_events(prepare(spark), tables.table_path(root, "log_events"))
+    return write_extract(lookups.play_extract(events), scratch_path(spark, "play-extract"))

@@ -16,6 +16,19 @@ from pyspark.sql import functions as F
 _SRC = "_src"
 
 
+def ascending_nulls_last(*cols: Column | str) -> Column:
+    """A struct that compares like ``ORDER BY c1, c2, …`` with nulls last.
+
+    Struct comparison puts null fields first, so each column is preceded by its
+    null flag (false sorts before true).
+    """
+    fields = []
+    for i, c in enumerate(cols):
+        col = F.col(c) if isinstance(c, str) else c
+        fields += [col.isNull().alias(f"_n{i}"), col.alias(f"_v{i}")]
+    return F.struct(*fields)
+
+
 def _order_struct(order: Sequence[Column | str]) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
 

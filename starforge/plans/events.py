@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.conform import to_int_id
+from starforge.operators.merge import ascending_nulls_last
 from starforge.schemas import LOG_EVENT_FIELDS
 
 PLAY_PAGE = "NextSong"
@@ -18,9 +19,9 @@ EVENT_ORDER = ["ts", "sessionId", "itemInSession"] + [
 
 
 def event_order(df: DataFrame | None = None) -> Column:
-    """The event order as one comparable struct."""
+    """The event order as one comparable struct (ascending, nulls last)."""
     cols = EVENT_ORDER if df is None else [c for c in EVENT_ORDER if c in df.columns]
-    return F.struct(*[F.col(c) for c in cols])
+    return ascending_nulls_last(*cols)
 
 
 def plays(events: DataFrame) -> DataFrame:

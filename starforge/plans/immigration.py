@@ -430,3 +430,120 @@ def cleaning_profile(spark: SparkSession, root: str) -> DataFrame:
         "clean_rows",
         "null_measure_rows",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+
+
+def _sql_convert(source: str, target: str, kind: str) -> str:
+    if kind in ("int", "bigint"):
+        return f"TRY_CAST(trunc({source}) AS {'BIGINT' if kind == 'bigint' else 'INTEGER'}) AS {target}"
+    if kind == "sasdate":
+        return f"DATE '1960-01-01' + TRY_CAST(trunc({source}) AS INTEGER) AS {target}"
+    if kind == "yyyyMMdd":
+        return f"CAST(try_strptime({source}, '%Y%m%d') AS DATE) AS {target}"
+    if kind == "MMddyyyy":
+        return f"CAST(try_strptime({source}, '%m%d%Y') AS DATE) AS {target}"
+    return f'"{source}" AS {target}'
+
+
+CLEAN_ARRIVALS_SQL = (
+    "SELECT DISTINCT "
+    + ", ".join(_sql_convert(f'"{s}"' if s == "count" else s, t, k) for s, t, k in ARRIVAL_COLUMNS)
+    + " FROM arrivals"
+)
+
+CLEAN_DEMOGRAPHICS_SQL = """
+SELECT DISTINCT city, state, coalesce(median_age, 0) AS median_age, coalesce(male_population, 0) AS male_population,
+       coalesce(female_population, 0) AS female_population, coalesce(total_population, 0) AS total_population,
+       coalesce(number_of_veterans, 0) AS num_of_veterans, foreign_born,
+       coalesce(average_household_size, 0) AS avg_household_size, state_code, race, coalesce("count", 0) AS "count"
+FROM city_demographics
+"""
+
+CLEAN_TEMPERATURES_SQL = """
+SELECT DISTINCT CAST(timezone('UTC', dt) AS DATE) AS date_stamp, CAST(AverageTemperature AS FLOAT) AS avg_temp,
+       CAST(AverageTemperatureUncertainty AS FLOAT) AS avg_temp_uncert, City AS city, Country AS country,
+       Latitude AS latitude, Longitude AS longitude
+FROM city_temperatures WHERE AverageTemperature IS NOT NULL
+"""
+
+_PLAIN_DECIMAL_SQL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
+
+CLEAN_AIRPORTS_SQL = f"""
+SELECT ident AS airport_id, type AS airport_type, name AS airport_name, elevation_ft, continent AS continent_abbrv,
+       iso_country AS country_code, iso_region AS region_code, municipality, gps_code, iata_code, local_code,
+       CASE WHEN regexp_full_match(lat_t, {_PLAIN_DECIMAL_SQL}) THEN CAST(lat_t AS DOUBLE) END AS latitude,
+       CASE WHEN regexp_full_match(lon_t, {_PLAIN_DECIMAL_SQL}) THEN CAST(lon_t AS DOUBLE) END AS longitude
+FROM (SELECT *,
+        CASE WHEN strpos(coordinates, ', ') > 0 THEN substr(coordinates, 1, strpos(coordinates, ', ') - 1)
+             ELSE coordinates END AS lon_t,
+        CASE WHEN strpos(coordinates, ', ') > 0 THEN substr(coordinates, strpos(coordinates, ', ') + 2) END AS lat_t
+      FROM airport_codes)
+"""
+
+_STATES_SQL = "('AK', 'MA', 'PA', 'AL', 'NY')"
+
+STATE_ARRIVALS_MANY_TO_MANY_SQL = f"""
+WITH a AS ({CLEAN_ARRIVALS_SQL}), d AS ({CLEAN_DEMOGRAPHICS_SQL}),
+j AS (SELECT DISTINCT a.cic_id, d.state_code, d.state, d.foreign_born
+      FROM a JOIN d ON a.arr_state = d.state_code WHERE a.arr_state IN {_STATES_SQL})
+SELECT state, CAST(count(cic_id) AS BIGINT) AS new_immigrant_count,
+       CAST(sum(foreign_born) AS BIGINT) AS foreign_born_by_state
+FROM j GROUP BY state ORDER BY state
+"""
+
+STATE_ARRIVALS_COUNTED_ONCE_SQL = f"""
+WITH a AS ({CLEAN_ARRIVALS_SQL}), d AS ({CLEAN_DEMOGRAPHICS_SQL}),
+n AS (SELECT arr_state AS state_code, count(DISTINCT cic_id) AS n FROM a WHERE arr_state IN {_STATES_SQL} GROUP BY 1),
+cities AS (SELECT state_code, state, city, max(foreign_born) AS fb FROM d WHERE state_code IN {_STATES_SQL} GROUP BY ALL),
+s AS (SELECT state_code, state, sum(fb) AS fb FROM cities GROUP BY ALL)
+SELECT s.state, CAST(sum(n.n) AS BIGINT) AS new_immigrant_count, CAST(sum(s.fb) AS BIGINT) AS foreign_born_by_state
+FROM n JOIN s USING (state_code) GROUP BY s.state ORDER BY s.state
+"""
+
+STAY_LENGTH_SQL = f"""
+WITH c AS ({CLEAN_ARRIVALS_SQL})
+SELECT visa_type, count(*) AS arrivals, count(departure_date) AS departed,
+       avg(CASE WHEN departure_date - arrival_date >= 0 THEN departure_date - arrival_date END) AS mean_stay_days,
+       CAST(max(CASE WHEN departure_date - arrival_date >= 0 THEN departure_date - arrival_date END) AS INTEGER)
+         AS max_stay_days
+FROM c GROUP BY visa_type
+"""
+
+STATE_POPULATION_SQL = f"""
+WITH d AS ({CLEAN_DEMOGRAPHICS_SQL}),
+c AS (SELECT state_code, city, state, max(total_population) AS pop, max(foreign_born) AS fb, sum("count") AS races
+      FROM d GROUP BY ALL)
+SELECT state_code, count(*) AS cities, CAST(sum(pop) AS BIGINT) AS total_population,
+       CAST(sum(fb) AS BIGINT) AS foreign_born, CAST(sum(races) AS BIGINT) AS race_count
+FROM c GROUP BY state_code
+"""
+
+COUNTRY_YEAR_TEMPERATURE_SQL = f"""
+WITH t AS ({CLEAN_TEMPERATURES_SQL})
+SELECT country, CAST(year(date_stamp) AS INTEGER) AS year, avg(CAST(avg_temp AS DOUBLE)) AS mean_temp,
+       count(*) AS months, count(DISTINCT city) AS cities
+FROM t GROUP BY ALL
+"""
+
+_CODES_SQL = "SELECT trim(code) AS code, trim(label) AS label FROM code_labels WHERE domain = '{domain}'"
+
+DECODED_ARRIVALS_SQL = f"""
+WITH a AS ({CLEAN_ARRIVALS_SQL}),
+c AS ({_CODES_SQL.format(domain='country')}), p AS ({_CODES_SQL.format(domain='port')}),
+m AS ({_CODES_SQL.format(domain='mode')}), v AS ({_CODES_SQL.format(domain='visa')}),
+s AS ({_CODES_SQL.format(domain='state')})
+SELECT a.cic_id, bc.label AS birth_country, rc.label AS res_country, p.label AS port, m.label AS mode,
+       CASE WHEN a.arr_state IS NULL THEN NULL
+            ELSE coalesce(s.label, (SELECT max(label) FROM s WHERE code = '99')) END AS state,
+       v.label AS visa
+FROM a
+LEFT JOIN c bc ON bc.code = CAST(a.birth_country_code AS VARCHAR)
+LEFT JOIN c rc ON rc.code = CAST(a.res_country_code AS VARCHAR)
+LEFT JOIN p ON p.code = trim(a.admit_port)
+LEFT JOIN m ON m.code = CAST(a.trans_mode AS VARCHAR)
+LEFT JOIN v ON v.code = CAST(a.visa_code AS VARCHAR)
+LEFT JOIN s ON s.code = trim(a.arr_state)
+"""

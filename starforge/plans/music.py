@@ -113,7 +113,7 @@ def _event_reason() -> F.Column:
     user = F.col("userId")
     return (
         F.when(F.col("ts").isNull(), "no_time")
-        .when(user.isNull() | ((user != "") & ~user.rlike("^[0-9]+$")), "bad_user")
+        .when(user.isNull() | ((user != "") & ~user.rlike(r"^[0-9]+\z")), "bad_user")
         .when((F.col("auth") == "Logged In") & (user == ""), "user_missing")
         .when(
             (F.col("page") == "NextSong")
@@ -351,3 +351,163 @@ def approx_session_length_quantiles(spark: SparkSession, root: str) -> DataFrame
         F.col("_q")[1].cast("long").alias("p90"),
         F.col("_q")[2].cast("long").alias("p99"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what several of the reports above
+# return, over the raw tables registered as views under their own names.
+
+USER_ID_SQL = "TRY_CAST(NULLIF(userId, '') AS INTEGER)"
+
+DISTINCT_SONGS_SQL = """
+SELECT DISTINCT song_id, title, artist_id, CAST(year AS INTEGER) AS year, duration
+FROM song_records WHERE song_id IS NOT NULL
+"""
+
+DISTINCT_ARTISTS_SQL = """
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude
+FROM song_records WHERE artist_id IS NOT NULL
+"""
+
+DISTINCT_USERS_SQL = f"""
+SELECT DISTINCT {USER_ID_SQL} AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM log_events WHERE page = 'NextSong' AND userId <> ''
+"""
+
+CURRENT_USERS_SQL = f"""
+WITH p AS (
+  SELECT *, {USER_ID_SQL} AS user_id FROM log_events WHERE page = 'NextSong' AND userId <> ''
+), f AS (
+  SELECT user_id, firstName, lastName, gender,
+         row_number() OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession) AS rn FROM p
+), l AS (
+  SELECT user_id, level,
+         row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, sessionId DESC, itemInSession DESC) AS rn FROM p
+)
+SELECT f.user_id, f.firstName AS first_name, f.lastName AS last_name, f.gender, l.level
+FROM f JOIN l USING (user_id) WHERE f.rn = 1 AND l.rn = 1 AND f.user_id IS NOT NULL
+"""
+
+SECOND_GRAIN_TIME_SQL = """
+WITH s AS (SELECT DISTINCT make_timestamp((ts // 1000) * 1000000) AS start_time FROM log_events WHERE ts IS NOT NULL)
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(dayofweek(start_time) AS INTEGER) AS weekday
+FROM s
+"""
+
+CALENDAR_PARTS_SQL = """
+WITH s AS (SELECT DISTINCT make_timestamp((ts // 1000) * 1000000) AS start_time FROM log_events WHERE ts IS NOT NULL)
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(isodow(start_time) - 1 AS INTEGER) AS weekday_mon0,
+       CAST(dayofweek(start_time) AS INTEGER) AS weekday_sun0, strftime(start_time, '%a') AS weekday_name
+FROM s
+"""
+
+TIME_FORMS_SQL = """
+SELECT ts, make_timestamp(ts * 1000) AS ts_exact, make_timestamp((ts // 1000) * 1000000) AS ts_second,
+       (ts + 500) // 1000 AS epoch_second_rounded,
+       CASE WHEN ts % 1000 <> 0 THEN strftime(make_timestamp(ts * 1000), '%Y-%m-%d %H:%M:%S.%f')
+            ELSE strftime(make_timestamp(ts * 1000), '%Y-%m-%d %H:%M:%S') END AS ts_text
+FROM (SELECT DISTINCT ts FROM log_events WHERE ts IS NOT NULL)
+"""
+
+DISTINCT_EVENTS_SQL = "SELECT DISTINCT * FROM log_events"
+
+EVENT_RULE_BREAKS_SQL = """
+SELECT sessionId, itemInSession, ts, userId, page, reason FROM (
+  SELECT *, CASE
+    WHEN ts IS NULL THEN 'no_time'
+    WHEN userId IS NULL OR (userId <> '' AND NOT regexp_full_match(userId, '[0-9]+')) THEN 'bad_user'
+    WHEN auth = 'Logged In' AND userId = '' THEN 'user_missing'
+    WHEN page = 'NextSong' AND (artist IS NULL OR song IS NULL OR length IS NULL) THEN 'play_incomplete'
+  END AS reason FROM log_events)
+WHERE reason IS NOT NULL
+"""
+
+STAGED_EVENTS_SQL = f"""
+SELECT artist, auth, firstName, gender, TRY_CAST(itemInSession AS INTEGER) AS itemInSession, lastName, length,
+       level, location, method, page, registration, TRY_CAST(sessionId AS INTEGER) AS sessionId, song,
+       TRY_CAST(status AS INTEGER) AS status, ts, userAgent, {USER_ID_SQL} AS userId
+FROM log_events
+"""
+
+STAGED_SONGS_SQL = """
+SELECT TRY_CAST(num_songs AS INTEGER) AS num_songs, artist_id, artist_latitude, artist_longitude, artist_location,
+       artist_name, song_id, title, duration, TRY_CAST(year AS INTEGER) AS year
+FROM song_records
+"""
+
+MATCH_RATES_SQL = """
+WITH p AS (SELECT song, artist, length FROM log_events WHERE page = 'NextSong')
+SELECT count(*) AS plays,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM song_records s WHERE s.title = p.song AND s.artist_name = p.artist))
+    AS matched_title_artist,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM song_records s WHERE s.title = p.song AND s.artist_name = p.artist
+                                 AND round(s.duration) = round(p.length))) AS matched_rounded,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM song_records s WHERE s.title = p.song AND s.artist_name = p.artist
+                                 AND s.duration = p.length)) AS matched_exact,
+  (SELECT count(*) FROM p JOIN song_records s ON s.title = p.song AND s.artist_name = p.artist) AS joined_title_artist
+FROM p
+"""
+
+UNMATCHED_SONGS_SQL = """
+SELECT song, artist, count(*) AS plays, count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS listeners
+FROM log_events p
+WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM song_records s WHERE s.title = p.song AND s.artist_name = p.artist)
+GROUP BY song, artist
+"""
+
+WEEKDAY_HOUR_PLAYS_SQL = """
+SELECT strftime(make_timestamp(ts * 1000), '%a') AS weekday, CAST(hour(make_timestamp(ts * 1000)) AS INTEGER) AS hour,
+       level, count(*) AS plays, count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS listeners
+FROM log_events WHERE page = 'NextSong' AND ts IS NOT NULL
+GROUP BY ALL
+"""
+
+SESSION_SUMMARY_SQL = f"""
+SELECT sessionId AS session_id, max({USER_ID_SQL}) AS user_id,
+       make_timestamp(min(ts) * 1000) AS first_event, make_timestamp(max(ts) * 1000) AS last_event,
+       count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT CASE WHEN page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL
+                           THEN song || chr(0) || artist END) AS distinct_songs,
+       coalesce(sum(CASE WHEN page = 'NextSong' THEN length END), 0.0) AS listen_seconds
+FROM log_events WHERE ts IS NOT NULL GROUP BY sessionId
+"""
+
+LEVEL_CHANGES_SQL = f"""
+WITH p AS (
+  SELECT {USER_ID_SQL} AS user_id, ts, level,
+         lag(level) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession) AS prev
+  FROM log_events WHERE page = 'NextSong' AND ts IS NOT NULL AND userId <> '')
+SELECT user_id, make_timestamp(ts * 1000) AS changed_at, prev AS from_level, level AS to_level
+FROM p WHERE prev IS NOT NULL AND prev <> level
+"""
+
+SONG_CONFLICTS_SQL = """
+WITH d AS (
+  SELECT song_id, num_songs, artist_id, artist_latitude, artist_longitude, artist_location, artist_name, title,
+         duration, year, count(*) AS n
+  FROM song_records GROUP BY ALL)
+SELECT song_id, count(*) AS versions, CAST(sum(n) AS BIGINT) AS deliveries,
+  list_filter([
+""" + ",\n".join(
+    f"    CASE WHEN (min({c}) IS DISTINCT FROM max({c})) OR (count({c}) > 0 AND count({c}) < count(*)) THEN '{c}' END"
+    for c in [
+        "num_songs",
+        "artist_id",
+        "artist_latitude",
+        "artist_longitude",
+        "artist_location",
+        "artist_name",
+        "title",
+        "duration",
+        "year",
+    ]
+) + """
+  ], lambda x: x IS NOT NULL) AS differing
+FROM d GROUP BY song_id HAVING count(*) >= 2
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import time as tf
 from starforge.functions.keys import hash_key, sequence_key, unique_key
-from starforge.operators.merge import first_per_key
+from starforge.operators.merge import ascending_nulls_last, first_per_key
 from starforge.plans.events import event_order, plays, user_id
 
 SONG_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
@@ -73,7 +73,7 @@ def dim_artists(songs: DataFrame) -> DataFrame:
 
 def dim_songs_first(songs: DataFrame) -> DataFrame:
     """One row per song id: its first record, ordered by id then the remaining columns."""
-    order = F.struct(*[F.col(c) for c in songs.columns])
+    order = ascending_nulls_last(*songs.columns)
     src = songs.select(*_song_cols(), order.alias("_o"))
     return first_per_key(
         src.where(F.col("song_id").isNotNull()), ["song_id"], SONG_COLUMNS[1:], F.col("_o")
@@ -83,7 +83,7 @@ def dim_songs_first(songs: DataFrame) -> DataFrame:
 def dim_artists_first(songs: DataFrame) -> DataFrame:
     """One row per artist id: the first of its rows, ordered by id then the remaining columns."""
     rows = artist_rows(songs).where(F.col("artist_id").isNotNull())
-    order = F.struct(*[F.col(c) for c in ARTIST_COLUMNS])
+    order = ascending_nulls_last(*ARTIST_COLUMNS)
     return first_per_key(rows.withColumn("_o", order), ["artist_id"], ARTIST_COLUMNS[1:], F.col("_o")).select(
         *ARTIST_COLUMNS
     )
@@ -134,7 +134,6 @@ def users_distinct(events: DataFrame, plays_only: bool = True) -> DataFrame:
             "gender",
             "level",
         )
-        .where(F.col("user_id").isNotNull())
         .distinct()
     )
 

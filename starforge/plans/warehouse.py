@@ -88,7 +88,7 @@ def top_songs_by_location(s: Star, pattern: str = "%PA", k: int = 10) -> DataFra
     """The k songs played most where the play's location matches a LIKE pattern.
 
     Grouped by song title and artist name (not ids); an artist stored with two
-    rows counts its plays twice.  Ties are broken by song, then artist.
+    rows counts its plays twice.  Ties are broken by song, then artist, nulls last.
     """
     f = s.songplays.where(F.col("location").like(pattern)).select("start_time", "song_id")
     songs = s.songs.select("song_id", "title", F.col("artist_id").alias("_artist"))
@@ -99,7 +99,7 @@ def top_songs_by_location(s: Star, pattern: str = "%PA", k: int = 10) -> DataFra
         .groupBy(F.col("title").alias("song"), F.col("name").alias("artist"))
         .agg(F.count("start_time").alias("playcount"))
     )
-    return counted.orderBy(F.desc("playcount"), F.asc("song"), F.asc("artist")).limit(k)
+    return counted.orderBy(F.desc("playcount"), F.asc_nulls_last("song"), F.asc_nulls_last("artist")).limit(k)
 
 
 def top_songs_by_location_query(spark: SparkSession, root: str, pattern: str = "%PA", k: int = 10) -> DataFrame:
@@ -122,10 +122,68 @@ def top_users_by_level(s: Star, level: str = "free", k: int = 10) -> DataFrame:
         .agg(F.count("song_id").alias("playcount"))
     )
     top = counted.orderBy(
-        F.desc("playcount"), F.asc("first_name"), F.asc("last_name"), F.asc("gender"), F.asc("month")
+        F.desc("playcount"),
+        *[F.asc_nulls_last(c) for c in ("first_name", "last_name", "gender", "month")],
     ).limit(k)
     return top.select("first_name", "last_name", "gender", "level", "playcount")
 
 
 def top_users_by_level_query(spark: SparkSession, root: str, level: str = "free", k: int = 10) -> DataFrame:
     return top_users_by_level(_star(spark, root), level, k)
+
+
+# Reference SQL (DuckDB dialect): the warehouse star built over the raw tables,
+# then the reports over it.
+WAREHOUSE_STAR_SQL = """
+p AS (SELECT * FROM log_events WHERE page = 'NextSong'),
+songplays AS (
+  SELECT DISTINCT make_timestamp((p.ts // 1000) * 1000000) AS start_time,
+         TRY_CAST(NULLIF(p.userId, '') AS INTEGER) AS user_id, p.level, s.song_id, s.artist_id,
+         TRY_CAST(p.sessionId AS INTEGER) AS session_id, p.location, p.userAgent AS user_agent
+  FROM p JOIN song_records s ON s.title = p.song AND s.artist_name = p.artist),
+songs AS (SELECT DISTINCT song_id, title, artist_id, CAST(year AS INTEGER) AS year, duration
+          FROM song_records WHERE song_id IS NOT NULL),
+artists AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+                   artist_latitude AS latitude, artist_longitude AS longitude
+            FROM song_records WHERE artist_id IS NOT NULL),
+users AS (SELECT DISTINCT TRY_CAST(NULLIF(userId, '') AS INTEGER) AS user_id, firstName AS first_name,
+                 lastName AS last_name, gender, level
+          FROM log_events WHERE TRY_CAST(NULLIF(userId, '') AS INTEGER) IS NOT NULL),
+time AS (SELECT DISTINCT make_timestamp((ts // 1000) * 1000000) AS start_time FROM log_events WHERE ts IS NOT NULL)
+"""
+
+TOP_SONGS_IN_LOCATION_SQL = (
+    "WITH "
+    + WAREHOUSE_STAR_SQL
+    + """
+SELECT songs.title AS song, artists.name AS artist, count(songplays.start_time) AS playcount
+FROM songplays JOIN songs ON songplays.song_id = songs.song_id JOIN artists ON songs.artist_id = artists.artist_id
+WHERE songplays.location LIKE '%PA'
+GROUP BY 1, 2 ORDER BY playcount DESC, song, artist LIMIT 10
+"""
+)
+
+TOP_USERS_OF_LEVEL_SQL = (
+    "WITH "
+    + WAREHOUSE_STAR_SQL
+    + """
+SELECT first_name, last_name, gender, level, playcount FROM (
+  SELECT users.first_name, users.last_name, users.gender, users.level, month(time.start_time) AS month,
+         count(songplays.song_id) AS playcount
+  FROM songplays JOIN users ON songplays.user_id = users.user_id JOIN time ON songplays.start_time = time.start_time
+  WHERE users.level = 'free'
+  GROUP BY ALL ORDER BY playcount DESC, first_name, last_name, gender, month LIMIT 10)
+"""
+)
+
+PLAY_DETAILS_SQL = (
+    "WITH "
+    + WAREHOUSE_STAR_SQL
+    + """
+SELECT f.start_time, f.user_id, f.session_id, f.level, s.title, s.year, s.duration, a.name, a.location,
+       u.first_name, u.last_name, u.level AS user_level, CAST(hour(f.start_time) AS INTEGER) AS hour,
+       CAST(dayofweek(f.start_time) AS INTEGER) AS weekday
+FROM songplays f JOIN songs s ON f.song_id = s.song_id JOIN artists a ON s.artist_id = a.artist_id
+JOIN users u ON f.user_id = u.user_id JOIN time t ON f.start_time = t.start_time
+"""
+)
