@@ -68,7 +68,7 @@ def load_logs(spark: SparkSession, events: DataFrame, songs: DataFrame, output:
 
     rows = star.user_play_rows(events)
     target = f"{output}/users"
-    current = stored(spark, target, rows.drop("_o"))
+    current = stored(spark, target, rows.select(*star.USER_COLUMNS))
     replace_table(
         upsert_columns(current, rows, ["user_id"], ["first_name", "last_name", "gender"], ["level"], ["_o"]),
         target,

@@ -303,7 +303,7 @@ def user_level_history(events: DataFrame) -> DataFrame:
     user's days from the first play to the last day of the log are generated and
     filled forward; a user's window holds one row per day, not one per play.
     """
-    rows = star.user_play_rows(events).withColumn("_day", F.to_date(tf.millis_to_timestamp(F.col("_o.ts"))))
+    rows = star.user_play_rows(events).withColumn("_day", F.to_date(tf.millis_to_timestamp("_ts")))
     names = rows.groupBy("user_id").agg(
         F.min_by(F.struct("first_name", "last_name", "gender"), F.col("_o")).alias("_f"),
         F.min("_day").alias("_first_day"),

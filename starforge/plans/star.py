@@ -103,6 +103,7 @@ def user_play_rows(events: DataFrame) -> DataFrame:
             F.col("lastName").alias("last_name"),
             "gender",
             "level",
+            F.col("ts").alias("_ts"),
             event_order(events).alias("_o"),
         )
         .where(F.col("user_id").isNotNull())
