@@ -6,7 +6,7 @@ Results assume a UTC session (see ``starforge.session.prepare``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,11 @@ def millis_to_timestamp(ms: Column | str) -> Column:
     return F.timestamp_millis(_col(ms))
 
 
+def epoch_millis_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Load option: the named columns arrive as epoch milliseconds and become timestamps."""
+    return df.withColumns({c: F.timestamp_millis(F.col(c)) for c in columns})
+
+
 def millis_to_second(ms: Column | str) -> Column:
     """Epoch milliseconds to a timestamp of ``ms div 1000`` seconds (fraction dropped)."""
     return F.timestamp_seconds(int_div(ms, 1000))

@@ -82,14 +82,20 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+# Marker of a null field in quoted CSV, so that null and '' stay apart.
+CSV_NULL = "\\N"
+
+
 def write_csv_quoted(df: DataFrame, path: str) -> None:
-    """CSV with a header and every field quoted; quotes inside fields are doubled
-    and outer spaces are kept."""
+    """CSV with a header and every field quoted; quotes inside fields are doubled,
+    outer spaces are kept, and nulls are written as ``\\N``."""
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
+        .option("nullValue", CSV_NULL)
+        .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
@@ -107,6 +113,18 @@ def reset_namespace(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
 
 
+def reset_tables(
+    spark: SparkSession, database: str, location: str, specs: dict[str, T.StructType]
+) -> None:
+    """Drop and recreate a database's tables as empty Parquet tables of the given schemas."""
+    reset_namespace(spark, database, location)
+    for name, schema in specs.items():
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.catalog.createTable(
+            f"{database}.{name}", path=f"{location}/{name}", source="parquet", schema=schema
+        )
+
+
 def write_clustered(
     df: DataFrame,
     table: str,
