@@ -17,8 +17,9 @@ from starforge.jobs.warehouse import stage
 from starforge.operators.merge import insert_new_keys
 from starforge.operators.quality import check_tables, require_passed
 from starforge.plans.checked import hashed_star, time_distinct_from_fact
+from starforge.schemas import STAGING_EVENTS, STAGING_SONGS
 from starforge.session import checkpoint_root, prepare, scratch_path
-from starforge.sinks.files import stage_batches
+from starforge.sinks.files import read_or_empty, stage_batches
 
 DIMENSION_KEYS = {"users": ["user_id"], "songs": ["song_id"], "artists": ["artist_id"], "time": ["start_time"]}
 CHECKED_TABLES = ["staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"]
@@ -36,13 +37,16 @@ def run_checked_star(
     events, songs = stage(spark, song_input, log_input, output)
     built = hashed_star(events, songs)
     stage_batches(built.songplays.withColumn("run_date", F.lit(run_date)), f"{output}/songplays", "run_date")
-    fact = spark.read.parquet(f"{output}/songplays").drop("run_date")
+    fact_schema = built.songplays.schema.add("run_date", "string")
+    fact = read_or_empty(spark, f"{output}/songplays", fact_schema).drop("run_date")
     dims = {"users": built.users, "songs": built.songs, "artists": built.artists}
     dims["time"] = time_distinct_from_fact(fact)
     for name, keys in DIMENSION_KEYS.items():
         target = f"{output}/{name}"
         replace_sorted(insert_new_keys(stored(spark, target, dims[name]), dims[name], keys), target, keys)
-    tables = {name: spark.read.parquet(f"{output}/{name}") for name in CHECKED_TABLES}
+    schemas = {"staging_events": STAGING_EVENTS, "staging_songs": STAGING_SONGS, "songplays": fact_schema}
+    schemas.update({name: df.schema for name, df in dims.items()})
+    tables = {name: read_or_empty(spark, f"{output}/{name}", schemas[name]) for name in CHECKED_TABLES}
     require_passed(check_tables(tables))
     return fact
 
