@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import tables
-from starforge.jobs.common import replace_sorted, stored
+from starforge.jobs.common import append_sorted, stored
 from starforge.jobs.warehouse import stage
-from starforge.operators.merge import insert_new_keys
+from starforge.operators.merge import new_key_rows
 from starforge.operators.quality import check_tables, require_passed
 from starforge.plans.checked import hashed_star, time_distinct_from_fact
 from starforge.schemas import STAGING_EVENTS, STAGING_SONGS
@@ -43,7 +43,7 @@ def run_checked_star(
     dims["time"] = time_distinct_from_fact(fact)
     for name, keys in DIMENSION_KEYS.items():
         target = f"{output}/{name}"
-        replace_sorted(insert_new_keys(stored(spark, target, dims[name]), dims[name], keys), target, keys)
+        append_sorted(new_key_rows(stored(spark, target, dims[name]), dims[name], keys), target, keys)
     schemas = {"staging_events": STAGING_EVENTS, "staging_songs": STAGING_SONGS, "songplays": fact_schema}
     schemas.update({name: df.schema for name, df in dims.items()})
     tables = {name: read_or_empty(spark, f"{output}/{name}", schemas[name]) for name in CHECKED_TABLES}

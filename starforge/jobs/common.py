@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.schemas import LOG_EVENT, SONG_RECORD
-from starforge.sinks.files import read_or_empty, replace_table
+from starforge.sinks.files import read_or_empty
 
 
 def read_songs(spark: SparkSession, path: str) -> DataFrame:
@@ -27,11 +27,14 @@ def stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return read_or_empty(spark, path, T.StructType([like.schema[c] for c in like.columns]))
 
 
-def replace_sorted(df: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Replace a table, range-partitioned and sorted on its key so that files
-    cover key ranges (the lake's stand-in for a sort key)."""
+def append_sorted(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Append rows to a table as files range-partitioned and sorted on ``keys``.
+
+    Only new rows are written, so a load costs the size of its batch, not of
+    the table; each appended file covers one key range.
+    """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    replace_table(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys), path)
+    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("append").parquet(path)
 
 
 def max_value(df: DataFrame, column: str, default: int) -> int:

@@ -2,7 +2,8 @@
 """Keyed star load: songs, then logs, into five tables with insert-or-ignore and
 upsert rules, so that rerunning a load changes nothing.
 
-* songs, artists, time: the stored row wins on a key conflict;
+* songs, artists, time: the stored row wins on a key conflict, so only rows of
+  new keys are appended;
 * users: names and gender as first seen, level from the latest play;
 * songplays: one row per play, numbered in event order after the stored maximum;
   the rows of one load live in their own ``load`` partition, which a rerun of
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from starforge import tables
 from starforge.functions import time as tf
-from starforge.jobs.common import max_value, read_events, read_songs, stored
-from starforge.operators.merge import ascending_nulls_last, insert_ignore, upsert_columns
+from starforge.jobs.common import append_sorted, max_value, read_events, read_songs, stored
+from starforge.operators.merge import ascending_nulls_last, insert_ignore_rows, upsert_columns
 from starforge.plans import star
 from starforge.plans.events import event_order, plays
 from starforge.session import checkpoint_root, prepare, scratch_path
@@ -52,11 +53,11 @@ def load_songs(spark: SparkSession, songs: DataFrame, output: str) -> None:
     batch = _songs_batch(songs)
     target = f"{output}/songs"
     current = stored(spark, target, batch.drop("_o"))
-    replace_table(insert_ignore(current, batch, ["song_id"], ["_o"]), target)
+    append_sorted(insert_ignore_rows(current, batch, ["song_id"], ["_o"]), target, ["song_id"])
     batch = _artists_batch(songs)
     target = f"{output}/artists"
     current = stored(spark, target, batch.drop("_o"))
-    replace_table(insert_ignore(current, batch, ["artist_id"], ["_o"]), target)
+    append_sorted(insert_ignore_rows(current, batch, ["artist_id"], ["_o"]), target, ["artist_id"])
 
 
 def load_logs(spark: SparkSession, events: DataFrame, songs: DataFrame, output: str, load: str) -> None:
@@ -64,7 +65,7 @@ def load_logs(spark: SparkSession, events: DataFrame, songs: DataFrame, output:
     batch = _time_batch(events)
     target = f"{output}/time"
     current = stored(spark, target, batch.drop("_o"))
-    replace_table(insert_ignore(current, batch, ["start_time"], ["_o"]), target)
+    append_sorted(insert_ignore_rows(current, batch, ["start_time"], ["_o"]), target, ["start_time"])
 
     rows = star.user_play_rows(events)
     target = f"{output}/users"

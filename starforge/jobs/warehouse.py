@@ -2,9 +2,10 @@
 and four dimensions that only add new keys.
 
 Staging tables are replaced on every run.  The fact adds only rows whose eight
-columns are not stored yet, numbered after the stored maximum, and is stored
-range-partitioned and sorted on ``start_time``; dimensions are stored sorted on
-their keys.  Rerunning on the same input therefore adds no rows.
+columns are not stored yet, numbered after the stored maximum, appended as files
+range-partitioned and sorted on ``start_time``; dimensions append their new keys
+as files sorted on the key.  A load therefore writes only its new rows, and
+rerunning on the same input adds none.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from starforge import tables
 from starforge.functions.conform import conform
 from starforge.functions.keys import sequence_key
-from starforge.jobs.common import max_value, null_safe_anti, read_events, read_songs, replace_sorted, stored
-from starforge.operators.merge import insert_new_keys
+from starforge.jobs.common import append_sorted, max_value, null_safe_anti, read_events, read_songs, stored
+from starforge.operators.merge import new_key_rows
 from starforge.plans import star
 from starforge.plans.warehouse import Star, warehouse_star
 from starforge.schemas import STAGING_EVENTS, STAGING_SONGS
@@ -43,7 +44,7 @@ def load_fact(spark: SparkSession, fact: DataFrame, target: str) -> None:
     new_rows = null_safe_anti(fact.select(*natural).distinct(), current, natural)
     start = max_value(current, "songplay_id", -1)
     keyed = sequence_key(new_rows, "songplay_id", start=start).select(*star.FACT_COLUMNS)
-    replace_sorted(current.unionByName(keyed), target, ["start_time"])
+    append_sorted(keyed, target, ["start_time"])
 
 
 def run_warehouse_star(spark: SparkSession, song_input: str, log_input: str, output: str) -> DataFrame:
@@ -56,7 +57,7 @@ def run_warehouse_star(spark: SparkSession, song_input: str, log_input: str, out
     for name, keys in DIMENSION_KEYS.items():
         batch = getattr(built, name)
         target = f"{output}/{name}"
-        replace_sorted(insert_new_keys(stored(spark, target, batch), batch, keys), target, keys)
+        append_sorted(new_key_rows(stored(spark, target, batch), batch, keys), target, keys)
     return spark.read.parquet(f"{output}/songplays")
 
 

@@ -45,10 +45,11 @@ def _values(df: DataFrame, keys: Sequence[str]) -> list[str]:
     return [c for c in df.columns if c not in keys]
 
 
-def insert_ignore(
+def insert_ignore_rows(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """``INSERT … ON CONFLICT DO NOTHING``: the stored row wins, else the first batch row.
+    """The rows ``INSERT … ON CONFLICT DO NOTHING`` adds: the first batch row of
+    every key that is not stored.
 
     ``order`` ranks batch rows; it may use batch columns that are not stored.
     """
@@ -59,8 +60,14 @@ def insert_ignore(
         .agg(F.min_by(F.struct(*values), _order_struct(order)).alias("_w"))
         .select(*keys, "_w.*")
     )
-    new = firsts.join(stored.select(*keys), list(keys), "left_anti")
-    return stored.unionByName(new.select(*stored.columns))
+    return firsts.join(stored.select(*keys), list(keys), "left_anti").select(*stored.columns)
+
+
+def insert_ignore(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """``INSERT … ON CONFLICT DO NOTHING``: the stored row wins, else the first batch row."""
+    return stored.unionByName(insert_ignore_rows(stored, batch, keys, order))
 
 
 def upsert_columns(
@@ -132,13 +139,17 @@ def first_per_key(df: DataFrame, keys: Sequence[str], values: Sequence[str], ord
     return df.groupBy(*keys).agg(F.min_by(F.struct(*values), order).alias("_w")).select(*keys, "_w.*")
 
 
+def new_key_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct batch rows whose key is non-null and not stored (the rows to append)."""
+    return join_not_in(batch.where(keys_not_null(keys)).select(*stored.columns).distinct(), stored, keys)
+
+
 def insert_new_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append distinct batch rows whose key is non-null and not stored.
 
     Several rows may share a new key; rows of a stored key are never added.
     """
-    new = join_not_in(batch.where(keys_not_null(keys)).select(*stored.columns).distinct(), stored, keys)
-    return stored.unionByName(new)
+    return stored.unionByName(new_key_rows(stored, batch, keys))
 
 
 def join_not_in(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

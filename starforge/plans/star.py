@@ -238,13 +238,20 @@ def fact_keyed(events: DataFrame, songs: DataFrame, start: int = 0) -> DataFrame
     return keyed.select(*FACT_COLUMNS)
 
 
-def fact_warehouse(events: DataFrame, songs: DataFrame) -> DataFrame:
+def fact_warehouse(events: DataFrame, songs: DataFrame, with_ids: bool = True) -> DataFrame:
     """Matched plays only (inner join on title and artist), distinct at second grain,
-    numbered 0 … n-1."""
+    numbered 0 … n-1.
+
+    Reports that never read ``songplay_id`` pass ``with_ids=False``: numbering
+    needs a second pass over the rows, and its nondeterministic position column
+    would stop filters from reaching the scan.
+    """
     p = plays(events)
     s = songs.select("song_id", "artist_id", "title", "artist_name")
     joined = p.join(s, (p["song"] == s["title"]) & (p["artist"] == s["artist_name"]), "inner")
     rows = joined.select(tf.millis_to_second("ts").alias("start_time"), *_fact_tail(joined)).distinct()
+    if not with_ids:
+        return rows.select(F.lit(None).cast("long").alias("songplay_id"), *rows.columns)
     keyed = sequence_key(rows, "songplay_id", start=-1)
     return keyed.select(*FACT_COLUMNS)
 

@@ -32,11 +32,12 @@ class Star:
         }
 
 
-def warehouse_star(events: DataFrame, songs: DataFrame) -> Star:
+def warehouse_star(events: DataFrame, songs: DataFrame, with_ids: bool = True) -> Star:
     """Fact of matched plays; dimensions of distinct rows with a non-null key
-    (users and time from every event, not only plays)."""
+    (users and time from every event, not only plays).  Without ids the fact's
+    ``songplay_id`` is null, for reports that do not read it."""
     return Star(
-        songplays=star.fact_warehouse(events, songs),
+        songplays=star.fact_warehouse(events, songs, with_ids),
         users=star.users_distinct(events, plays_only=False),
         songs=star.dim_songs(songs),
         artists=star.dim_artists(songs),
@@ -46,7 +47,9 @@ def warehouse_star(events: DataFrame, songs: DataFrame) -> Star:
 
 def _star(spark: SparkSession, root: str) -> Star:
     prepare(spark)
-    return warehouse_star(tables.load(spark, root, "log_events"), tables.load(spark, root, "song_records"))
+    return warehouse_star(
+        tables.load(spark, root, "log_events"), tables.load(spark, root, "song_records"), with_ids=False
+    )
 
 
 def play_details(s: Star) -> DataFrame:

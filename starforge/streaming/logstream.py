@@ -4,8 +4,10 @@ Each source file is one JSON Lines log file.  The file source's checkpoint
 records which files were taken, so a restarted query neither skips nor reloads a
 file; every batch writes its output under its batch id with dynamic partition
 overwrite, so a retried batch replaces its own output and nothing else.
-Keyed tables that are merged per batch (users, dimensions) are replaced through
-a checkpointed snapshot, and merging the same batch twice gives the same table.
+Dimensions append the rows of keys they do not hold yet, so a retried batch
+adds nothing twice; keyed state tables (users, hourly counts) are replaced
+through a checkpointed snapshot, and merging the same batch twice gives the same
+table.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions import time as tf
-from starforge.jobs.common import replace_sorted, stored
-from starforge.operators.merge import insert_new_keys, upsert_last
+from starforge.jobs.common import append_sorted, stored
+from starforge.operators.merge import new_key_rows, upsert_last
 from starforge.plans import star
 from starforge.plans.checked import time_distinct_from_fact
 from starforge.plans.events import plays
@@ -199,7 +201,7 @@ def star_handler(songs: DataFrame, output: str) -> Callable[[DataFrame, int], No
         }
         for name, keys in DIMENSION_KEYS.items():
             target = f"{output}/{name}"
-            replace_sorted(insert_new_keys(stored(spark, target, dims[name]), dims[name], keys), target, keys)
+            append_sorted(new_key_rows(stored(spark, target, dims[name]), dims[name], keys), target, keys)
 
     return handle
 
