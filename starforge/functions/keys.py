@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.session import checkpoint_root
+
 # monotonically_increasing_id puts the partition index above bit 33 and the row's
 # position inside its partition below it.
 _ROW_BITS = 33
@@ -27,14 +29,22 @@ def sequence_key(
     a table with one count per partition, whose size is the partition count,
     gives each partition its offset.  With no order the existing partitioning is
     kept and only uniqueness and consecutiveness are guaranteed.
+
+    The tagged rows are checkpointed to the shared checkpoint folder: the counts
+    and the rows must see the very same partitions, and two evaluations of a
+    range shuffle may sample different boundaries.  The checkpoint also keeps
+    the numbering stable when executors are lost.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     if order:
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = df.withColumn("_pos", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_pos", _ROW_BITS)).withColumn(
-        "_row", F.col("_pos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    tagged = (
+        tagged.withColumn("_part", F.shiftright("_pos", _ROW_BITS))
+        .withColumn("_row", F.col("_pos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition, so an unpartitioned running sum over it is cheap.

@@ -17,6 +17,10 @@ EVENT_ORDER = ["ts", "sessionId", "itemInSession"] + [
     c for c in LOG_EVENT_FIELDS if c not in ("ts", "sessionId", "itemInSession")
 ]
 
+# The same order in SQL, ascending with nulls last, and its exact reverse.
+EVENT_ORDER_SQL = ", ".join(f"{c} ASC NULLS LAST" for c in EVENT_ORDER)
+EVENT_ORDER_DESC_SQL = ", ".join(f"{c} DESC NULLS FIRST" for c in EVENT_ORDER)
+
 
 def event_order(df: DataFrame | None = None) -> Column:
     """The event order as one comparable struct (ascending, nulls last)."""

@@ -547,3 +547,61 @@ LEFT JOIN m ON m.code = CAST(a.trans_mode AS VARCHAR)
 LEFT JOIN v ON v.code = CAST(a.visa_code AS VARCHAR)
 LEFT JOIN s ON s.code = trim(a.arr_state)
 """
+
+STATE_MODE_ARRIVALS_SQL = f"""
+WITH d AS ({DECODED_ARRIVALS_SQL}), c AS ({CLEAN_ARRIVALS_SQL})
+SELECT d.state, d.mode, count(*) AS arrivals,
+       avg(CASE WHEN c.immigrant_age >= 0 THEN c.immigrant_age END) AS mean_age
+FROM d JOIN c USING (cic_id) GROUP BY ALL
+"""
+
+PORT_MONTH_ARRIVALS_SQL = f"""
+WITH d AS ({DECODED_ARRIVALS_SQL}), c AS ({CLEAN_ARRIVALS_SQL})
+SELECT d.port, c.i94_month AS month, count(*) AS arrivals FROM d JOIN c USING (cic_id) GROUP BY ALL
+"""
+
+ARRIVAL_RULE_BREAKS_SQL = (
+    "WITH a AS (SELECT DISTINCT "
+    + ", ".join(_sql_convert(f'"{s}"' if s == "count" else s, t, k) for s, t, k in ARRIVAL_COLUMNS)
+    + ", dtaddto AS dtaddto_raw FROM arrivals), "
+    + f"c AS ({_CODES_SQL.format(domain='country')}), p AS ({_CODES_SQL.format(domain='port')}), "
+    + f"s AS ({_CODES_SQL.format(domain='state')})"
+    + """
+SELECT cic_id, 'departs_before_arrival' AS reason FROM a WHERE departure_date < arrival_date
+UNION ALL SELECT cic_id, 'bad_admitted_until' FROM a
+  WHERE dtaddto_raw IS NOT NULL AND dtaddto_raw <> 'D/S' AND admitted_until IS NULL
+UNION ALL SELECT cic_id, 'unknown_country' FROM a
+  WHERE birth_country_code IS NOT NULL AND CAST(birth_country_code AS VARCHAR) NOT IN (SELECT code FROM c)
+UNION ALL SELECT cic_id, 'unknown_port' FROM a
+  WHERE admit_port IS NOT NULL AND trim(admit_port) NOT IN (SELECT code FROM p)
+UNION ALL SELECT cic_id, 'unknown_state' FROM a
+  WHERE arr_state IS NOT NULL AND trim(arr_state) NOT IN (SELECT code FROM s)
+UNION ALL SELECT cic_id, 'bad_age' FROM a WHERE immigrant_age < 0
+"""
+)
+
+CLEANING_PROFILE_SQL = f"""
+SELECT 'arrivals' AS table_name, (SELECT count(*) FROM arrivals) AS raw_rows,
+       (SELECT count(*) FROM arrivals) - (SELECT count(*) FROM (SELECT DISTINCT * FROM arrivals)) AS repeated_rows,
+       (SELECT count(*) FROM arrivals WHERE cicid IS NULL) AS null_key_rows,
+       (SELECT count(*) FROM ({CLEAN_ARRIVALS_SQL})) AS clean_rows,
+       (SELECT count(*) FROM arrivals WHERE depdate IS NULL) AS null_measure_rows
+UNION ALL
+SELECT 'city_demographics', (SELECT count(*) FROM city_demographics),
+       (SELECT count(*) FROM city_demographics) - (SELECT count(*) FROM (SELECT DISTINCT * FROM city_demographics)),
+       (SELECT count(*) FROM city_demographics WHERE city IS NULL OR state IS NULL),
+       (SELECT count(*) FROM ({CLEAN_DEMOGRAPHICS_SQL})),
+       (SELECT count(*) FROM city_demographics WHERE foreign_born IS NULL)
+UNION ALL
+SELECT 'city_temperatures', (SELECT count(*) FROM city_temperatures),
+       (SELECT count(*) FROM city_temperatures) - (SELECT count(*) FROM (SELECT DISTINCT * FROM city_temperatures)),
+       (SELECT count(*) FROM city_temperatures WHERE dt IS NULL),
+       (SELECT count(*) FROM ({CLEAN_TEMPERATURES_SQL})),
+       (SELECT count(*) FROM city_temperatures WHERE AverageTemperature IS NULL)
+UNION ALL
+SELECT 'airport_codes', (SELECT count(*) FROM airport_codes),
+       (SELECT count(*) FROM airport_codes) - (SELECT count(*) FROM (SELECT DISTINCT * FROM airport_codes)),
+       (SELECT count(*) FROM airport_codes WHERE ident IS NULL),
+       (SELECT count(*) FROM ({CLEAN_AIRPORTS_SQL})),
+       (SELECT count(*) FROM airport_codes WHERE elevation_ft IS NULL)
+"""

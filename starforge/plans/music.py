@@ -13,7 +13,7 @@ from starforge import tables
 from starforge.functions import time as tf
 from starforge.functions.conform import conform, to_int_id
 from starforge.plans import star
-from starforge.plans.events import event_order, plays, user_id
+from starforge.plans.events import EVENT_ORDER_DESC_SQL, EVENT_ORDER_SQL, event_order, plays, user_id
 from starforge.schemas import STAGING_EVENTS, STAGING_SONGS
 from starforge.session import prepare
 
@@ -380,10 +380,10 @@ WITH p AS (
   SELECT *, {USER_ID_SQL} AS user_id FROM log_events WHERE page = 'NextSong' AND userId <> ''
 ), f AS (
   SELECT user_id, firstName, lastName, gender,
-         row_number() OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession) AS rn FROM p
+         row_number() OVER (PARTITION BY user_id ORDER BY {EVENT_ORDER_SQL}) AS rn FROM p
 ), l AS (
   SELECT user_id, level,
-         row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, sessionId DESC, itemInSession DESC) AS rn FROM p
+         row_number() OVER (PARTITION BY user_id ORDER BY {EVENT_ORDER_DESC_SQL}) AS rn FROM p
 )
 SELECT f.user_id, f.firstName AS first_name, f.lastName AS last_name, f.gender, l.level
 FROM f JOIN l USING (user_id) WHERE f.rn = 1 AND l.rn = 1 AND f.user_id IS NOT NULL
@@ -481,7 +481,7 @@ FROM log_events WHERE ts IS NOT NULL GROUP BY sessionId
 LEVEL_CHANGES_SQL = f"""
 WITH p AS (
   SELECT {USER_ID_SQL} AS user_id, ts, level,
-         lag(level) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession) AS prev
+         lag(level) OVER (PARTITION BY {USER_ID_SQL} ORDER BY {EVENT_ORDER_SQL}) AS prev
   FROM log_events WHERE page = 'NextSong' AND ts IS NOT NULL AND userId <> '')
 SELECT user_id, make_timestamp(ts * 1000) AS changed_at, prev AS from_level, level AS to_level
 FROM p WHERE prev IS NOT NULL AND prev <> level
@@ -511,3 +511,55 @@ SELECT song_id, count(*) AS versions, CAST(sum(n) AS BIGINT) AS deliveries,
   ], lambda x: x IS NOT NULL) AS differing
 FROM d GROUP BY song_id HAVING count(*) >= 2
 """
+
+KEYED_TIME_SQL = f"""
+WITH p AS (
+  SELECT (ts + 500) // 1000 AS start_time, make_timestamp(ts * 1000) AS t,
+         row_number() OVER (PARTITION BY (ts + 500) // 1000 ORDER BY {EVENT_ORDER_SQL}) AS rn
+  FROM log_events WHERE page = 'NextSong' AND ts IS NOT NULL)
+SELECT start_time, CAST(hour(t) AS INTEGER) AS hour, CAST(day(t) AS INTEGER) AS day,
+       CAST(weekofyear(t) AS INTEGER) AS week, CAST(month(t) AS INTEGER) AS month, CAST(year(t) AS INTEGER) AS year,
+       CAST(isodow(t) - 1 AS VARCHAR) AS weekday
+FROM p WHERE rn = 1
+"""
+
+LAKE_TIME_SQL = """
+WITH p AS (SELECT DISTINCT ts, make_timestamp(ts * 1000) AS t FROM log_events WHERE page = 'NextSong' AND ts IS NOT NULL)
+SELECT DISTINCT CASE WHEN ts % 1000 <> 0 THEN strftime(t, '%Y-%m-%d %H:%M:%S.%f') ELSE strftime(t, '%Y-%m-%d %H:%M:%S') END
+         AS start_time,
+       CAST(hour(t) AS INTEGER) AS hour, CAST(day(t) AS INTEGER) AS day, CAST(weekofyear(t) AS INTEGER) AS week,
+       CAST(month(t) AS INTEGER) AS month, CAST(year(t) AS INTEGER) AS year, strftime(t, '%a') AS weekday
+FROM p
+"""
+
+# The hashed-key fact: every play with a time, left-joined to every song record
+# on title, artist and whole-second duration.
+HASHED_FACT_SQL = f"""
+WITH p AS (SELECT *, make_timestamp((ts // 1000) * 1000000) AS st FROM log_events WHERE page = 'NextSong' AND ts IS NOT NULL)
+SELECT md5(CAST(p.sessionId AS VARCHAR) || strftime(p.st, '%Y-%m-%d %H:%M:%S')) AS songplay_id, p.st AS start_time,
+       {USER_ID_SQL} AS user_id, p.level, s.song_id, s.artist_id, TRY_CAST(p.sessionId AS INTEGER) AS session_id,
+       p.location, p.userAgent AS user_agent
+FROM p LEFT JOIN song_records s
+  ON s.title = p.song AND s.artist_name = p.artist AND round(s.duration) = round(p.length)
+"""
+
+FACT_TIME_SQL = f"""
+WITH f AS ({HASHED_FACT_SQL})
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS VARCHAR) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(dayofweek(start_time) AS VARCHAR) AS weekday
+FROM f WHERE start_time IS NOT NULL
+"""
+
+# The keyed fact: plays numbered in event order, each with the lowest matching song id.
+KEYED_FACT_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER (ORDER BY {EVENT_ORDER_SQL}) AS songplay_id FROM log_events WHERE page = 'NextSong'),
+low AS (SELECT title, artist_name, duration, min(song_id) AS song_id FROM song_records GROUP BY ALL),
+l AS (SELECT low.title, low.artist_name, low.duration, low.song_id, min(r.artist_id) AS artist_id
+      FROM low JOIN song_records r ON r.title = low.title AND r.artist_name = low.artist_name
+        AND r.duration = low.duration AND r.song_id = low.song_id
+      GROUP BY ALL)
+SELECT p.songplay_id, (p.ts + 500) // 1000 AS start_time, {USER_ID_SQL} AS user_id, p.level, l.song_id, l.artist_id,
+       TRY_CAST(p.sessionId AS INTEGER) AS session_id, p.location, p.userAgent AS user_agent
+FROM p LEFT JOIN l ON l.title = p.song AND l.artist_name = p.artist AND l.duration = p.length
+"""

@@ -94,3 +94,14 @@ def test_sequence_key_with_column_start(spark):
     start = stored.agg(F.max("id")).scalar()
     ids = sorted(r.seq for r in sequence_key(df, "seq", order=["id"], start=start).collect())
     assert ids == [42, 43, 44, 45, 46]
+
+
+def test_sequence_key_follows_order_when_boundaries_are_sampled(spark):
+    # large enough that range boundaries come from a sample, not from every row
+    df = spark.range(0, 300_000, numPartitions=8).select(
+        F.xxhash64("id").alias("k"), F.col("id")
+    )
+    keyed = sequence_key(df, "seq", order=["k", "id"], partitions=8)
+    ks = [r.k for r in keyed.orderBy("seq").select("k").collect()]
+    assert ks == sorted(ks)
+    assert keyed.agg(F.min("seq"), F.max("seq"), F.count_distinct("seq")).first() == (1, 300_000, 300_000)
