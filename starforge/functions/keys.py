@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.session import checkpoint_root
+from starforge.session import materialize
 
 # monotonically_increasing_id puts the partition index above bit 33 and the row's
 # position inside its partition below it.
@@ -30,13 +30,12 @@ def sequence_key(
     gives each partition its offset.  With no order the existing partitioning is
     kept and only uniqueness and consecutiveness are guaranteed.
 
-    The tagged rows are checkpointed to the shared checkpoint folder: the counts
+    The tagged rows are written once to the shared checkpoint folder: the counts
     and the rows must see the very same partitions, and two evaluations of a
-    range shuffle may sample different boundaries.  The checkpoint also keeps
-    the numbering stable when executors are lost.
+    range shuffle may sample different boundaries.  Reading fixed files also
+    keeps the numbering stable when executors are lost.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     if order:
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -44,8 +43,9 @@ def sequence_key(
     tagged = (
         tagged.withColumn("_part", F.shiftright("_pos", _ROW_BITS))
         .withColumn("_row", F.col("_pos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
-        .checkpoint(eager=True)
+        .drop("_pos")
     )
+    tagged = materialize(tagged, "sequence")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition, so an unpartitioned running sum over it is cheap.
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -54,7 +54,7 @@ def sequence_key(
     keyed = tagged.join(F.broadcast(offsets), "_part").withColumn(
         name, (start_col + F.col("_offset") + F.col("_row") + 1).cast("long")
     )
-    return keyed.drop("_pos", "_part", "_row", "_offset")
+    return keyed.drop("_part", "_row", "_offset")
 
 
 def unique_key(name: str = "id") -> Column:

@@ -27,14 +27,17 @@ def stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return read_or_empty(spark, path, T.StructType([like.schema[c] for c in like.columns]))
 
 
-def append_sorted(df: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Append rows to a table as files range-partitioned and sorted on ``keys``.
+def append_sorted(df: DataFrame, path: str, keys: Sequence[str], by_range: bool = False) -> None:
+    """Append rows to a table as files sorted on ``keys``.
 
     Only new rows are written, so a load costs the size of its batch, not of
-    the table; each appended file covers one key range.
+    the table.  With ``by_range`` each appended file covers one key range (a
+    sampling pass decides the ranges); otherwise rows are hashed on the keys,
+    which needs no extra pass.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("append").parquet(path)
+    spread = df.repartitionByRange(n, *keys) if by_range else df.repartition(n, *keys)
+    spread.sortWithinPartitions(*keys).write.mode("append").parquet(path)
 
 
 def max_value(df: DataFrame, column: str, default: int) -> int:

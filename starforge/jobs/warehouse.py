@@ -4,7 +4,7 @@ and four dimensions that only add new keys.
 Staging tables are replaced on every run.  The fact adds only rows whose eight
 columns are not stored yet, numbered after the stored maximum, appended as files
 range-partitioned and sorted on ``start_time``; dimensions append their new keys
-as files sorted on the key.  A load therefore writes only its new rows, and
+as files hashed and sorted on the key.  A load therefore writes only its new rows, and
 rerunning on the same input adds none.
 """
 
@@ -44,7 +44,7 @@ def load_fact(spark: SparkSession, fact: DataFrame, target: str) -> None:
     new_rows = null_safe_anti(fact.select(*natural).distinct(), current, natural)
     start = max_value(current, "songplay_id", -1)
     keyed = sequence_key(new_rows, "songplay_id", start=start).select(*star.FACT_COLUMNS)
-    append_sorted(keyed, target, ["start_time"])
+    append_sorted(keyed, target, ["start_time"], by_range=True)
 
 
 def run_warehouse_star(spark: SparkSession, song_input: str, log_input: str, output: str) -> DataFrame:

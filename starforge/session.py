@@ -46,3 +46,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused location under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/starforge-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage: later plans read fixed files, so a plan that evaluates the
+    result twice sees identical rows, and lost executors recompute nothing
+    upstream.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

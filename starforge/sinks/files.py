@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starforge.session import checkpoint_root
+from starforge.session import materialize
 
 # Upper bound of rows per output file, so that a large partition value (one busy
 # month, say) is written as several files by several tasks instead of one.
@@ -71,11 +71,10 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Overwrite a table with a result that may have been computed from it.
 
     Spark refuses (and would lose data) when a plan overwrites the files it
-    reads, so the result is first checkpointed to the shared checkpoint folder,
+    reads, so the result is first written to the shared checkpoint folder,
     which cuts its lineage to the old files.
     """
-    checkpoint_root(df.sparkSession)
-    snapshot = df.checkpoint(eager=True)
+    snapshot = materialize(df, "snapshot")
     writer = snapshot.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
