@@ -327,6 +327,30 @@ def user_level_history_query(spark: SparkSession, root: str) -> DataFrame:
     return user_level_history(_events(spark, root))
 
 
+def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day and the play's level: plays, distinct listeners and sessions with a play."""
+    p = plays(_events(spark, root)).where(F.col("ts").isNotNull())
+    return p.groupBy(F.to_date(tf.millis_to_timestamp("ts")).alias("day"), "level").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct(F.when(F.col("userId") != "", F.col("userId"))).alias("listeners"),
+        F.count_distinct("sessionId").alias("sessions"),
+    )
+
+
+def artist_play_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per played artist: plays, distinct listeners and the share of all plays with an artist.
+
+    The total is a scalar subquery over the same plays, so no row leaves its
+    aggregate to compute it.
+    """
+    p = plays(_events(spark, root)).where(F.col("artist").isNotNull())
+    total = p.agg(F.count(F.lit(1))).scalar()
+    return p.groupBy("artist").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct(F.when(F.col("userId") != "", F.col("userId"))).alias("listeners"),
+    ).withColumn("play_share", F.col("plays") / total)
+
+
 # --------------------------------------------------------------- estimates
 
 
@@ -563,3 +587,15 @@ SELECT p.songplay_id, (p.ts + 500) // 1000 AS start_time, {USER_ID_SQL} AS user_
        TRY_CAST(p.sessionId AS INTEGER) AS session_id, p.location, p.userAgent AS user_agent
 FROM p LEFT JOIN l ON l.title = p.song AND l.artist_name = p.artist AND l.duration = p.length
 """
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, level, count(*) AS plays,
+       count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS listeners, count(DISTINCT sessionId) AS sessions
+FROM log_events WHERE page = 'NextSong' AND ts IS NOT NULL GROUP BY ALL
+"""
+
+ARTIST_PLAY_SHARE_SQL = """
+SELECT artist, count(*) AS plays, count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS listeners,
+       count(*) / (SELECT count(*) FROM log_events WHERE page = 'NextSong' AND artist IS NOT NULL) AS play_share
+FROM log_events WHERE page = 'NextSong' AND artist IS NOT NULL GROUP BY artist
+"""

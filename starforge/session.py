@@ -15,6 +15,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Read bucketed lookup tables by bucket even for a plain filter, so a lookup
+    # by the bucket column opens one bucket's files only.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
 }
 
 

@@ -95,6 +95,13 @@ def test_query_tables_are_bucketed_and_stable(spark):
     desc = spark.sql(f"DESCRIBE TABLE EXTENDED {namespace_for(out)}.session_items").collect()
     info = {r.col_name: r.data_type for r in desc}
     assert "session_id" in info.get("Bucket Columns", "") and "item_in_session" in info.get("Sort Columns", "")
+    some = extract.where("session_id IS NOT NULL").select("session_id").first().session_id
+    table = f"{namespace_for(out)}.session_items"
+    rows = lookups.read_partition_ordered(spark, table, {"session_id": some}, ["item_in_session"])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SelectedBucketsCount: 1 out of" in plan
+    items = [r.item_in_session for r in rows.collect()]
+    assert items == sorted(items) and items
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
