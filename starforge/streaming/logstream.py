@@ -178,12 +178,22 @@ def stream_plays_per_hour(
 # ------------------------------------------------------------ star load
 
 
-DIMENSION_KEYS = {"users": ["user_id"], "songs": ["song_id"], "artists": ["artist_id"], "time": ["start_time"]}
+EVENT_DIMENSION_KEYS = {"users": ["user_id"], "time": ["start_time"]}
+CATALOGUE_DIMENSION_KEYS = {"songs": ["song_id"], "artists": ["artist_id"]}
+
+
+def load_catalogue_dimensions(songs: DataFrame, output: str) -> None:
+    """Songs and artists: new keys of the catalogue, appended once per run, not per batch."""
+    spark = songs.sparkSession
+    dims = {"songs": star.dim_songs(songs), "artists": star.dim_artists(songs)}
+    for name, keys in CATALOGUE_DIMENSION_KEYS.items():
+        target = f"{output}/{name}"
+        append_sorted(new_key_rows(stored(spark, target, dims[name]), dims[name], keys), target, keys)
 
 
 def star_handler(songs: DataFrame, output: str) -> Callable[[DataFrame, int], None]:
     """Per batch: quarantine bad lines, write the batch's songplays under its id,
-    then merge users, songs, artists and time by key."""
+    then merge users and time by key."""
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
@@ -195,11 +205,9 @@ def star_handler(songs: DataFrame, output: str) -> Callable[[DataFrame, int], No
         batch_fact = spark.read.parquet(f"{output}/songplays").where(F.col(BATCH) == batch_id).drop(BATCH)
         dims = {
             "users": star.users_distinct(events, plays_only=True),
-            "songs": star.dim_songs(songs),
-            "artists": star.dim_artists(songs),
             "time": time_distinct_from_fact(batch_fact),
         }
-        for name, keys in DIMENSION_KEYS.items():
+        for name, keys in EVENT_DIMENSION_KEYS.items():
             target = f"{output}/{name}"
             append_sorted(new_key_rows(stored(spark, target, dims[name]), dims[name], keys), target, keys)
 
@@ -217,6 +225,7 @@ def stream_star_load(
     """Load newly arrived log files into the star; return all songplays so far."""
     prepare(spark)
     checkpoint_root(spark)
+    load_catalogue_dimensions(songs, output)
     run_to_end(log_file_stream(spark, source, max_files_per_trigger), star_handler(songs, output), checkpoint)
     return spark.read.parquet(f"{output}/songplays").drop(BATCH)
 
