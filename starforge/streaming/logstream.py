@@ -5,9 +5,9 @@ records which files were taken, so a restarted query neither skips nor reloads a
 file; every batch writes its output under its batch id with dynamic partition
 overwrite, so a retried batch replaces its own output and nothing else.
 Dimensions append the rows of keys they do not hold yet, so a retried batch
-adds nothing twice; keyed state tables (users, hourly counts) are replaced
-through a checkpointed snapshot, and merging the same batch twice gives the same
-table.
+adds nothing twice.  The users table is merged by key through a snapshot in the
+shared checkpoint folder, and merging the same batch twice gives the same table;
+hourly counts keep only the keys each batch changed, under its batch id.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions import time as tf
 from starforge.jobs.common import append_sorted, stored
-from starforge.operators.merge import new_key_rows, upsert_last
+from starforge.operators.merge import last_per_key, new_key_rows, upsert_last
 from starforge.plans import star
 from starforge.plans.checked import time_distinct_from_fact
 from starforge.plans.events import plays
@@ -32,6 +32,21 @@ from starforge.sources.json_lines import number_lines, split_quarantine
 BATCH = "batch_id"
 
 
+# Keyed state of the stateful streams lives in RocksDB, which keeps it on local
+# disk with only a cache in memory, so large state (every hour and user of the
+# log, say) does not have to fit in executor memory.
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prepare_stream(spark: SparkSession) -> SparkSession:
+    """Session settings for the stateful streams; an explicit choice is kept."""
+    prepare(spark)
+    checkpoint_root(spark)
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
+    return spark
+
+
 def log_file_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of (file_name, line_no, line) over JSON Lines files arriving under ``source``."""
     reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
@@ -120,8 +135,7 @@ def stream_users_current(
     spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the one-row-per-user table current as log files arrive; return it."""
-    prepare(spark)
-    checkpoint_root(spark)
+    prepare_stream(spark)
     good, _ = split_quarantine(log_file_stream(spark, source, max_files_per_trigger))
     run_to_end(users_state(good), users_handler(output), checkpoint, output_mode="update")
     return spark.read.parquet(f"{output}/users").select(*USER_STATE_COLUMNS)
@@ -140,18 +154,23 @@ def hourly_user_plays(events: DataFrame) -> DataFrame:
 
 
 def hourly_handler(output: str) -> Callable[[DataFrame, int], None]:
-    """Merge the (hour, user) counts updated in a batch into the keyed table."""
+    """Write the (hour, user) counts a batch updated under the batch's id.
+
+    Only changed keys are written, so a batch costs its own size; the latest
+    count of a key is the one of its highest batch id.
+    """
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        spark = updated.sparkSession
-        target = f"{output}/hour_user_plays"
-        current = stored(spark, target, updated)
-        merged = upsert_last(current, updated.withColumn("_b", F.lit(batch_id)), ["hour_start", "user_key"], ["_b"])
-        replace_table(merged, target)
+        stage_batches(_with_batch(updated, batch_id), f"{output}/hour_user_updates", BATCH)
 
     return handle
 
 
+def latest_hour_user_counts(updates: DataFrame) -> DataFrame:
+    """The current (hour, user) counts: each key's row from its latest batch."""
+    return last_per_key(updates, ["hour_start", "user_key"], ["plays"], F.col(BATCH))
+
+
 def plays_per_hour(hour_user: DataFrame) -> DataFrame:
     """Plays and distinct listeners per hour from the (hour, user) table."""
     return hour_user.groupBy("hour_start").agg(
@@ -168,11 +187,10 @@ def stream_plays_per_hour(
     No watermark: events count in their own hour however late they arrive, and
     the state holds one row per hour and user.
     """
-    prepare(spark)
-    checkpoint_root(spark)
+    prepare_stream(spark)
     good, _ = split_quarantine(log_file_stream(spark, source, max_files_per_trigger))
     run_to_end(hourly_user_plays(good), hourly_handler(output), checkpoint, output_mode="update")
-    return plays_per_hour(spark.read.parquet(f"{output}/hour_user_plays"))
+    return plays_per_hour(latest_hour_user_counts(spark.read.parquet(f"{output}/hour_user_updates")))
 
 
 # ------------------------------------------------------------ star load
