@@ -57,6 +57,16 @@ def stage_append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def load_fact(df: DataFrame, path: str) -> None:
+    """Append a query result to a fact table."""
+    df.write.mode("append").parquet(path)
+
+
+def load_dimension(df: DataFrame, path: str, truncate: bool = False) -> None:
+    """Append to a dimension table, or empty it first when ``truncate``."""
+    df.write.mode("overwrite" if truncate else "append").parquet(path)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty table of ``schema`` when none is stored yet."""
     try:
@@ -115,13 +125,15 @@ def reset_namespace(spark: SparkSession, database: str, location: str) -> None:
 def reset_tables(
     spark: SparkSession, database: str, location: str, specs: dict[str, T.StructType]
 ) -> None:
-    """Drop and recreate a database's tables as empty Parquet tables of the given schemas."""
+    """Drop and recreate a database's tables as empty managed Parquet tables.
+
+    The tables live under the database's location, so dropping one removes its
+    data too.
+    """
     reset_namespace(spark, database, location)
     for name, schema in specs.items():
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.catalog.createTable(
-            f"{database}.{name}", path=f"{location}/{name}", source="parquet", schema=schema
-        )
+        spark.catalog.createTable(f"{database}.{name}", source="parquet", schema=schema)
 
 
 def write_clustered(
