@@ -118,3 +118,11 @@ def test_staged_batches_replace_only_their_partition(spark):
     stage_batches(df, path, "batch")
     stage_batches(spark.createDataFrame([(1, "z")], "batch int, v string"), path, "batch")
     assert sorted(map(tuple, spark.read.parquet(path).select("batch", "v").collect())) == [(1, "z"), (2, "c")]
+
+
+def test_command_line_runs_a_job(spark):
+    from starforge.jobs.cli import main
+
+    out = _out("cli")
+    summary = main(["lake", "--songs", SONGS, "--logs", LOGS, "--output", out])
+    assert summary["rows"] == spark.read.parquet(f"{out}/songplays").count() > 0
