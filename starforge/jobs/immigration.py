@@ -49,3 +49,27 @@ def run_immigration_lake(spark: SparkSession, input_root: str, output: str) -> D
 def immigration_lake_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the immigration lake from the raw tables in ``root`` into a fresh location."""
     return run_immigration_lake(spark, root, scratch_path(spark, "immigration"))
+
+
+def _checks_sql() -> str:
+    parts = []
+    for name, (sql, keys) in {
+        "immi_fact": (im.CLEAN_ARRIVALS_SQL, ["cic_id"]),
+        "demog_dim": (im.CLEAN_DEMOGRAPHICS_SQL, ["city", "state"]),
+        "worldtemp_dim": (im.CLEAN_TEMPERATURES_SQL, ["date_stamp"]),
+        "arptcodes_dim": (im.CLEAN_AIRPORTS_SQL, ["airport_id"]),
+    }.items():
+        null_key = " OR ".join(f"{k} IS NULL" for k in keys)
+        parts.append(
+            f"SELECT '{name}' AS table_name, 'has_rows' AS check_name, count(*) AS observed, count(*) > 0 AS passed "
+            f"FROM ({sql})"
+        )
+        parts.append(
+            f"SELECT '{name}', 'key_not_null', count(*) FILTER (WHERE {null_key}), "
+            f"count(*) FILTER (WHERE {null_key}) = 0 FROM ({sql})"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB): the eight checks of the lake tables.
+LAKE_CHECKS_SQL = _checks_sql()

@@ -86,3 +86,14 @@ def play_extract_csv(spark: SparkSession, root: str) -> DataFrame:
     fresh location and read back."""
     events = read_events(prepare(spark), tables.table_path(root, "log_events"))
     return write_extract(lookups.play_extract(events), scratch_path(spark, "play-extract"))
+
+
+# Reference SQL (DuckDB): the number of distinct keys each lookup table holds.
+LOOKUP_KEY_COUNTS_SQL = """
+WITH e AS (SELECT TRY_CAST(sessionId AS INTEGER) AS s, TRY_CAST(itemInSession AS INTEGER) AS i,
+                  TRY_CAST(NULLIF(userId, '') AS INTEGER) AS u, song
+           FROM log_events WHERE artist IS NOT NULL AND artist <> '')
+SELECT 'session_items' AS table_name, count(*) AS row_count FROM (SELECT DISTINCT s, i FROM e)
+UNION ALL SELECT 'user_session_items', count(*) FROM (SELECT DISTINCT u, s, i FROM e WHERE u IS NOT NULL)
+UNION ALL SELECT 'song_listeners', count(*) FROM (SELECT DISTINCT song, u FROM e WHERE u IS NOT NULL)
+"""
