@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge import tables
 from starforge.operators import quality as q
-from starforge.plans import star
+from starforge.plans import music, star
 from starforge.plans.warehouse import Star
 from starforge.session import prepare
 
@@ -59,3 +59,37 @@ def star_constraints_query(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     s = hashed_star(tables.load(spark, root, "log_events"), tables.load(spark, root, "song_records"))
     return star_constraints(s)
+
+
+def _constraints_sql() -> str:
+    unique = [
+        ("songplays", "f", "songplay_id"),
+        ("users", "users", "user_id"),
+        ("songs", "songs", "song_id"),
+        ("artists", "artists", "artist_id"),
+        ("time", "time", "start_time"),
+    ]
+    checks = [
+        f"SELECT '{t}' AS table_name, 'key_unique' AS check_name, "
+        f"count(*) - count(DISTINCT {k}) + count(*) FILTER (WHERE {k} IS NULL) AS observed FROM {v}"
+        for t, v, k in unique
+    ]
+    checks.append("SELECT 'songplays', 'start_time_not_null', count(*) FILTER (WHERE start_time IS NULL) FROM f")
+    for check, col, dim in (("user_ref", "user_id", "users"), ("song_ref", "song_id", "songs"), ("artist_ref", "artist_id", "artists")):
+        checks.append(
+            f"SELECT 'songplays', '{check}', count(*) FROM f WHERE {col} IS NOT NULL "
+            f"AND {col} NOT IN (SELECT {col} FROM {dim} WHERE {col} IS NOT NULL)"
+        )
+    return f"""
+WITH f AS ({music.HASHED_FACT_SQL}),
+users AS ({music.DISTINCT_USERS_SQL}),
+songs AS ({music.DISTINCT_SONGS_SQL}),
+artists AS ({music.DISTINCT_ARTISTS_SQL}),
+time AS (SELECT DISTINCT start_time FROM f WHERE start_time IS NOT NULL)
+SELECT table_name, check_name, observed, observed = 0 AS passed FROM (
+{chr(10).join(("UNION ALL " if i else "") + c for i, c in enumerate(checks))})
+"""
+
+
+# Reference SQL (DuckDB): the nine constraint checks of the hashed-key star.
+STAR_CONSTRAINTS_SQL = _constraints_sql()
