@@ -599,3 +599,28 @@ SELECT artist, count(*) AS plays, count(DISTINCT CASE WHEN userId <> '' THEN use
        count(*) / (SELECT count(*) FROM log_events WHERE page = 'NextSong' AND artist IS NOT NULL) AS play_share
 FROM log_events WHERE page = 'NextSong' AND artist IS NOT NULL GROUP BY artist
 """
+
+LEVEL_HISTORY_SQL = f"""
+WITH p AS (
+  SELECT *, {USER_ID_SQL} AS user_id, CAST(make_timestamp(ts * 1000) AS DATE) AS day
+  FROM log_events WHERE page = 'NextSong' AND userId <> ''),
+k AS (SELECT * FROM p WHERE user_id IS NOT NULL),
+names AS (
+  SELECT user_id, firstName AS first_name, lastName AS last_name, gender, min_day FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {EVENT_ORDER_SQL}) AS rn,
+           min(day) OVER (PARTITION BY user_id) AS min_day FROM k)
+  WHERE rn = 1),
+daily AS (
+  SELECT user_id, day, level FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, day ORDER BY {EVENT_ORDER_DESC_SQL}) AS rn
+    FROM k WHERE day IS NOT NULL)
+  WHERE rn = 1),
+days AS (
+  SELECT user_id, first_name, last_name, gender,
+         CAST(unnest(generate_series(min_day, (SELECT max(day) FROM k), INTERVAL 1 DAY)) AS DATE) AS as_of
+  FROM names WHERE min_day IS NOT NULL)
+SELECT d.as_of, d.user_id, d.first_name, d.last_name, d.gender,
+       (SELECT x.level FROM daily x WHERE x.user_id = d.user_id AND x.day <= d.as_of ORDER BY x.day DESC LIMIT 1)
+         AS level
+FROM days d
+"""
