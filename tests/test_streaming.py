@@ -134,3 +134,25 @@ def test_stream_input_lines_are_json(spark):
             except ValueError:
                 pass
     assert parsed > 0
+
+
+def test_a_retried_batch_changes_nothing(spark):
+    from starforge.streaming.logstream import load_catalogue_dimensions, quarantine_handler, star_handler
+
+    base = tempfile.mkdtemp(prefix="run-stream-retry-")
+    lines = tables.load(spark, ROOT, "log_lines")
+    songs = read_songs(spark, tables.table_path(ROOT, "song_records"))
+    load_catalogue_dimensions(songs, f"{base}/star")
+    handle = star_handler(songs, f"{base}/star")
+    quarantine = quarantine_handler(f"{base}/q")
+    snapshots = []
+    for _ in range(2):  # the same batch id delivered twice, as after a failure
+        handle(lines, 0)
+        quarantine(lines, 0)
+        snapshots.append(
+            {
+                name: _rows(spark.read.parquet(f"{base}/{name}"))
+                for name in ("star/songplays", "star/users", "star/time", "star/songs", "q/records", "q/quarantine")
+            }
+        )
+    assert snapshots[0] == snapshots[1]
