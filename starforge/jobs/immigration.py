@@ -51,7 +51,7 @@ def immigration_lake_build(spark: SparkSession, root: str) -> DataFrame:
     return run_immigration_lake(spark, root, scratch_path(spark, "immigration"))
 
 
-def _checks_sql() -> str:
+def _lake_checks_sql() -> str:
     parts = []
     for name, (sql, keys) in {
         "immi_fact": (im.CLEAN_ARRIVALS_SQL, ["cic_id"]),
@@ -72,4 +72,4 @@ def _checks_sql() -> str:
 
 
 # Reference SQL (DuckDB): the eight checks of the lake tables.
-LAKE_CHECKS_SQL = _checks_sql()
+LAKE_CHECKS_SQL = _lake_checks_sql()

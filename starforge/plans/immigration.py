@@ -250,7 +250,7 @@ def arrivals_validation(spark: SparkSession, root: str) -> DataFrame:
 DEFAULT_STATES = ("AK", "MA", "PA", "AL", "NY")
 
 
-def arrivals_by_state_reference(
+def arrivals_by_state_many_to_many(
     arrivals: DataFrame, demographics: DataFrame, states: Sequence[str] = DEFAULT_STATES
 ) -> DataFrame:
     """Arrivals and foreign-born population per state as the many-to-many join
@@ -286,7 +286,7 @@ def arrivals_by_state_reference(
 
 
 def arrivals_by_state(spark: SparkSession, root: str, states: Sequence[str] = DEFAULT_STATES) -> DataFrame:
-    return arrivals_by_state_reference(arrivals_clean(spark, root), demographics_clean(spark, root), states)
+    return arrivals_by_state_many_to_many(arrivals_clean(spark, root), demographics_clean(spark, root), states)
 
 
 def arrivals_by_state_counted_once(
