@@ -145,15 +145,17 @@ def code_list(labels: DataFrame, domain: str, prefix: str) -> DataFrame:
     )
 
 
-def decode_arrivals(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
+def decode_arrivals(arrivals: DataFrame, labels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Label country, port, mode, state and visa codes of cleaned arrivals.
 
     The code lists are a few hundred rows each; the joins are left joins that
     Spark broadcasts after measuring them.  A state code missing from its list
-    takes the label of code '99'.
+    takes the label of code '99'.  ``keep`` columns of the arrivals are carried
+    through, so reports need not join the labels back to the arrivals.
     """
     a = arrivals.select(
         "cic_id",
+        *keep,
         F.col("birth_country_code").cast("string").alias("_bc"),
         F.col("res_country_code").cast("string").alias("_rc"),
         F.trim("admit_port").alias("_port"),
@@ -173,7 +175,7 @@ def decode_arrivals(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
     )
     fallback = other_state.agg(F.max("o_label")).scalar()
     state = F.when(F.col("_state").isNull(), F.lit(None)).otherwise(F.coalesce("_state_label", fallback))
-    return j.select("cic_id", "birth_country", "res_country", "port", "mode", state.alias("state"), "visa")
+    return j.select("cic_id", "birth_country", "res_country", "port", "mode", state.alias("state"), "visa", *keep)
 
 
 def validate_arrivals(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
@@ -325,9 +327,7 @@ def arrivals_by_state_corrected(
 
 def arrivals_by_state_and_mode(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals and mean age by decoded state and mode of travel."""
-    clean = arrivals_clean(spark, root)
-    decoded = decode_arrivals(clean, _load(spark, root, "code_labels"))
-    j = decoded.join(clean.select("cic_id", "immigrant_age"), "cic_id")
+    j = decode_arrivals(arrivals_clean(spark, root), _load(spark, root, "code_labels"), keep=["immigrant_age"])
     return j.groupBy("state", "mode").agg(
         F.count(F.lit(1)).alias("arrivals"),
         F.avg(F.when(F.col("immigrant_age") >= 0, F.col("immigrant_age"))).alias("mean_age"),
@@ -336,10 +336,8 @@ def arrivals_by_state_and_mode(spark: SparkSession, root: str) -> DataFrame:
 
 def arrivals_by_port_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly arrivals per labelled port; unknown ports form one null group."""
-    clean = arrivals_clean(spark, root)
-    decoded = decode_arrivals(clean, _load(spark, root, "code_labels"))
-    j = decoded.select("cic_id", "port").join(clean.select("cic_id", F.col("i94_month").alias("month")), "cic_id")
-    return j.groupBy("port", "month").agg(F.count(F.lit(1)).alias("arrivals"))
+    j = decode_arrivals(arrivals_clean(spark, root), _load(spark, root, "code_labels"), keep=["i94_month"])
+    return j.groupBy("port", F.col("i94_month").alias("month")).agg(F.count(F.lit(1)).alias("arrivals"))
 
 
 def stay_length_by_visa(spark: SparkSession, root: str) -> DataFrame:
