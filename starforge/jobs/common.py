@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.schemas import LOG_EVENT, SONG_RECORD
-from starforge.sinks.files import read_or_empty
+from starforge.sinks.files import read_or_empty, stage_batches
 
 
 def read_songs(spark: SparkSession, path: str) -> DataFrame:
@@ -40,6 +40,28 @@ def append_sorted(df: DataFrame, path: str, keys: Sequence[str], by_range: bool
     spread.sortWithinPartitions(*keys).write.mode("append").parquet(path)
 
 
+ID_MARKS_SCHEMA = T.StructType(
+    [T.StructField("load", T.StringType()), T.StructField("max_id", T.LongType())]
+)
+
+
+def stored_max_id(spark: SparkSession, marks_path: str, default: int, exclude_load: str | None = None) -> int:
+    """The largest surrogate id stored so far, from the small table of per-load marks.
+
+    Reading one row per load instead of the fact's id column keeps this cost
+    independent of the fact's size.
+    """
+    marks = read_or_empty(spark, marks_path, ID_MARKS_SCHEMA)
+    if exclude_load is not None:
+        marks = marks.where(F.col("load") != exclude_load)
+    return max_value(marks, "max_id", default)
+
+
+def record_max_id(spark: SparkSession, marks_path: str, load: str, max_id: int) -> None:
+    """Record a load's largest id; recording the same load again replaces its mark."""
+    stage_batches(spark.createDataFrame([(load, max_id)], ID_MARKS_SCHEMA), marks_path, "load")
+
+
 def max_value(df: DataFrame, column: str, default: int) -> int:
     """The largest value of a column, or ``default`` for an empty table (one aggregate row)."""
     value = df.agg(F.max(column)).first()[0]

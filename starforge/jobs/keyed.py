@@ -5,7 +5,8 @@ upsert rules, so that rerunning a load changes nothing.
 * songs, artists, time: the stored row wins on a key conflict, so only rows of
   new keys are appended;
 * users: names and gender as first seen, level from the latest play;
-* songplays: one row per play, numbered in event order after the stored maximum;
+* songplays: one row per play, numbered in event order after the stored maximum
+  (kept in a small table of per-load marks, so no load reads the fact's ids);
   the rows of one load live in their own ``load`` partition, which a rerun of
   that load replaces with identical rows.
 """
@@ -19,12 +20,20 @@ from pyspark.sql import functions as F
 
 from starforge import tables
 from starforge.functions import time as tf
-from starforge.jobs.common import append_sorted, max_value, read_events, read_songs, stored
+from starforge.jobs.common import (
+    append_sorted,
+    max_value,
+    read_events,
+    read_songs,
+    record_max_id,
+    stored,
+    stored_max_id,
+)
 from starforge.operators.merge import ascending_nulls_last, insert_ignore_rows, upsert_columns
 from starforge.plans import star
 from starforge.plans.events import event_order, plays
 from starforge.session import checkpoint_root, prepare, scratch_path
-from starforge.sinks.files import read_or_empty, replace_table
+from starforge.sinks.files import replace_table, stage_batches
 
 
 def _songs_batch(songs: DataFrame) -> DataFrame:
@@ -76,16 +85,12 @@ def load_logs(spark: SparkSession, events: DataFrame, songs: DataFrame, output:
     )
 
     target = f"{output}/songplays"
-    fact_schema = star.fact_keyed(events.limit(0), songs.limit(0)).schema
-    existing = read_or_empty(spark, target, fact_schema.add("load", "string"))
-    start = max_value(existing.where(F.col("load") != load), "songplay_id", 0)
+    marks = f"{output}/songplay_id_marks"
+    start = stored_max_id(spark, marks, 0, exclude_load=load)
     fact = star.fact_keyed(events, songs, start=start).withColumn("load", F.lit(load))
-    (
-        fact.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load")
-        .parquet(target)
-    )
+    stage_batches(fact, target, "load")
+    written = spark.read.parquet(target).where(F.col("load") == load)
+    record_max_id(spark, marks, load, max(start, max_value(written, "songplay_id", start)))
 
 
 def run_keyed_star(

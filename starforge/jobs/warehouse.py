@@ -10,13 +10,24 @@ rerunning on the same input adds none.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import tables
 from starforge.functions.conform import conform
 from starforge.functions.keys import sequence_key
-from starforge.jobs.common import append_sorted, max_value, null_safe_anti, read_events, read_songs, stored
+from starforge.jobs.common import (
+    append_sorted,
+    max_value,
+    null_safe_anti,
+    read_events,
+    read_songs,
+    record_max_id,
+    stored,
+    stored_max_id,
+)
 from starforge.operators.merge import new_key_rows
 from starforge.plans import star
 from starforge.plans.warehouse import Star, warehouse_star
@@ -37,14 +48,27 @@ def stage(spark: SparkSession, song_input: str, log_input: str, output: str) ->
     return events, spark.read.parquet(f"{output}/staging_songs")
 
 
-def load_fact(spark: SparkSession, fact: DataFrame, target: str) -> None:
-    """Insert fact rows not stored yet, numbered after the stored maximum."""
+def load_fact(spark: SparkSession, fact: DataFrame, target: str, load: str) -> None:
+    """Insert fact rows not stored yet, numbered after the stored maximum.
+
+    Stored rows are compared only within the batch's time range (plus rows
+    without a time): the fact's files are sorted on ``start_time``, so Parquet
+    skips the row groups outside it.
+    """
     natural = [c for c in star.FACT_COLUMNS if c != "songplay_id"]
+    batch = fact.select(*natural).distinct()
+    low, high = batch.agg(F.min("start_time"), F.max("start_time")).first()
     current = stored(spark, target, fact)
-    new_rows = null_safe_anti(fact.select(*natural).distinct(), current, natural)
-    start = max_value(current, "songplay_id", -1)
+    if low is not None:
+        current = current.where(F.col("start_time").between(low, high) | F.col("start_time").isNull())
+    else:
+        current = current.where(F.col("start_time").isNull())
+    new_rows = null_safe_anti(batch, current, natural)
+    marks = f"{target}_id_marks"
+    start = stored_max_id(spark, marks, -1)
     keyed = sequence_key(new_rows, "songplay_id", start=start).select(*star.FACT_COLUMNS)
     append_sorted(keyed, target, ["start_time"], by_range=True)
+    record_max_id(spark, marks, load, max(start, max_value(keyed, "songplay_id", start)))
 
 
 def run_warehouse_star(spark: SparkSession, song_input: str, log_input: str, output: str) -> DataFrame:
@@ -53,7 +77,8 @@ def run_warehouse_star(spark: SparkSession, song_input: str, log_input: str, out
     checkpoint_root(spark)
     events, songs = stage(spark, song_input, log_input, output)
     built: Star = warehouse_star(events, songs)
-    load_fact(spark, built.songplays, f"{output}/songplays")
+    load = hashlib.sha1(f"{song_input}|{log_input}".encode()).hexdigest()[:12]
+    load_fact(spark, built.songplays, f"{output}/songplays", load)
     for name, keys in DIMENSION_KEYS.items():
         batch = getattr(built, name)
         target = f"{output}/{name}"

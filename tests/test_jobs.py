@@ -126,3 +126,26 @@ def test_command_line_runs_a_job(spark):
     out = _out("cli")
     summary = main(["lake", "--songs", SONGS, "--logs", LOGS, "--output", out])
     assert summary["rows"] == spark.read.parquet(f"{out}/songplays").count() > 0
+
+
+def test_warehouse_second_load_adds_only_new_rows_after_the_stored_ids(spark):
+    out = _out("warehouse-two")
+    first_input = os.path.join(tempfile.mkdtemp(prefix="run-first-"), "events")
+    spark.read.parquet(LOGS).where(F.col("ts") < 1542326400000).write.parquet(first_input)
+    first = sorted(r.songplay_id for r in run_warehouse_star(spark, SONGS, first_input, out).collect())
+    both = run_warehouse_star(spark, SONGS, LOGS, out).collect()
+    ids = sorted(r.songplay_id for r in both)
+    assert ids == list(range(len(ids))) and ids[: len(first)] == first
+    natural = [tuple(r)[1:] for r in both]
+    assert len(natural) == len(set(natural))
+
+
+def test_keyed_second_load_continues_the_ids(spark):
+    out = _out("keyed-two")
+    first_input = os.path.join(tempfile.mkdtemp(prefix="run-first-"), "events")
+    spark.read.parquet(LOGS).where(F.col("ts") < 1542326400000).write.parquet(first_input)
+    n1 = run_keyed_star(spark, SONGS, first_input, out).count()
+    second_input = os.path.join(tempfile.mkdtemp(prefix="run-second-"), "events")
+    spark.read.parquet(LOGS).where(F.col("ts") >= 1542326400000).write.parquet(second_input)
+    ids = sorted(r.songplay_id for r in run_keyed_star(spark, SONGS, second_input, out).collect())
+    assert ids == list(range(1, len(ids) + 1)) and len(ids) > n1
