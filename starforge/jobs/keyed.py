@@ -38,7 +38,7 @@ from starforge.sinks.files import replace_table, stage_batches
 
 def _songs_batch(songs: DataFrame) -> DataFrame:
     order = ascending_nulls_last(*songs.columns)
-    return songs.select(*star._song_cols(), order.alias("_o"))
+    return songs.select(*star.song_columns(), order.alias("_o"))
 
 
 def _artists_batch(songs: DataFrame) -> DataFrame:

@@ -41,13 +41,14 @@ FACT_COLUMNS = [
 # ---------------------------------------------------------------- songs, artists
 
 
-def _song_cols() -> list:
+def song_columns() -> list:
+    """Song columns of a song record: id, title, artist id, year as int, duration."""
     return ["song_id", "title", "artist_id", F.col("year").try_cast("int").alias("year"), "duration"]
 
 
 def song_rows(songs: DataFrame) -> DataFrame:
     """Song rows (song_id, title, artist_id, year int, duration) of song records."""
-    return songs.select(*_song_cols())
+    return songs.select(*song_columns())
 
 
 def artist_rows(songs: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def dim_artists(songs: DataFrame) -> DataFrame:
 def dim_songs_first(songs: DataFrame) -> DataFrame:
     """One row per song id: its first record, ordered by id then the remaining columns."""
     order = ascending_nulls_last(*songs.columns)
-    src = songs.select(*_song_cols(), order.alias("_o"))
+    src = songs.select(*song_columns(), order.alias("_o"))
     return first_per_key(
         src.where(F.col("song_id").isNotNull()), ["song_id"], SONG_COLUMNS[1:], F.col("_o")
     ).select(*SONG_COLUMNS)
