@@ -2,8 +2,10 @@
 publish it as a quoted CSV file set, and load three tables each laid out for one
 lookup (bucketed on the lookup's first key column, sorted on the rest).
 
-When rows share a key the last in event order wins, as repeated inserts into a
-keyed store would; each table is replaced, so a rerun leaves them unchanged.
+The extract read back from CSV must match the extract (rows and checksum), or
+the job stops.  When rows share a key the last in event order wins, as repeated
+inserts into a keyed store would; each table is replaced, so a rerun leaves
+them unchanged.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import types as T
 
 from starforge import tables
 from starforge.jobs.common import read_events
-from starforge.operators.quality import union_reports
+from starforge.operators.quality import require_same_rows, union_reports
 from starforge.plans import lookups
 from starforge.session import prepare, scratch_path
 from starforge.sinks.files import CSV_NULL, namespace_for, reset_namespace, write_clustered, write_csv_quoted
@@ -55,7 +57,8 @@ def run_query_tables(spark: SparkSession, log_input: str, output: str) -> DataFr
     prepare(spark)
     events = read_events(spark, log_input)
     ordered = lookups.play_extract(events, keep_order=True)
-    write_extract(ordered, f"{output}/play_extract")
+    extract = ordered.select(*lookups.EXTRACT_COLUMNS)
+    require_same_rows(extract, write_extract(extract, f"{output}/play_extract"), "play extract read back")
     built = {
         "session_items": lookups.plays_by_session_item(ordered),
         "user_session_items": lookups.plays_by_user_session(ordered),

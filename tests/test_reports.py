@@ -160,3 +160,13 @@ def test_top_songs_break_ties_by_name(spark):
 def test_songs_load_tables_exist(spark):
     root = os.path.join(DATA_DIR, "sf0.001")
     assert tables.load(spark, root, "song_records").count() > 0
+
+
+def test_fingerprint_tells_tables_apart(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "n int, s string")
+    b = spark.createDataFrame([(2, None), (1, "x"), (1, "x")], "n int, s string")
+    c = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "n int, s string")
+    assert q.fingerprint(a) == q.fingerprint(b) != q.fingerprint(c)
+    q.require_same_rows(a, b, "same")
+    with pytest.raises(q.QualityCheckFailed):
+        q.require_same_rows(a, c, "different")
