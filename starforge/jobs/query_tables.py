@@ -100,3 +100,39 @@ SELECT 'session_items' AS table_name, count(*) AS row_count FROM (SELECT DISTINC
 UNION ALL SELECT 'user_session_items', count(*) FROM (SELECT DISTINCT u, s, i FROM e WHERE u IS NOT NULL)
 UNION ALL SELECT 'song_listeners', count(*) FROM (SELECT DISTINCT song, u FROM e WHERE u IS NOT NULL)
 """
+
+
+def _stored_lookup(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Build one lookup table from the raw log table in ``root``, store it clustered
+    on its key in a fresh location, and return the stored table."""
+    prepare(spark)
+    events = read_events(spark, tables.table_path(root, "log_events"))
+    ordered = lookups.play_extract(events, keep_order=True)
+    builders = {
+        "session_items": lookups.plays_by_session_item,
+        "user_session_items": lookups.plays_by_user_session,
+        "song_listeners": lookups.listeners_by_song,
+    }
+    output = scratch_path(spark, f"lookup-{name.replace('_', '-')}")
+    database = namespace_for(output)
+    reset_namespace(spark, database, f"{output}/catalog")
+    key, bucket = LOOKUP_TABLES[name]
+    rest = [c for c in key if c not in bucket] or key
+    table = f"{database}.{name}"
+    write_clustered(builders[name](ordered), table, f"{output}/{name}", bucket, rest)
+    return spark.table(table)
+
+
+def plays_by_session_item(spark: SparkSession, root: str) -> DataFrame:
+    """Artist, song and length per (session, item), stored bucketed on session and sorted on item."""
+    return _stored_lookup(spark, root, "session_items")
+
+
+def plays_by_user_session(spark: SparkSession, root: str) -> DataFrame:
+    """A user's session playlist per (user, session, item), stored bucketed on user and session."""
+    return _stored_lookup(spark, root, "user_session_items")
+
+
+def listeners_by_song(spark: SparkSession, root: str) -> DataFrame:
+    """User names per (song, user), stored bucketed on song and sorted on user."""
+    return _stored_lookup(spark, root, "song_listeners")

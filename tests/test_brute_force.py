@@ -13,6 +13,7 @@ from starforge import tables
 from starforge.jobs.lake import run_lake_star
 from starforge.jobs.query_tables import run_query_tables
 from starforge.jobs.warehouse import run_warehouse_star
+from starforge.jobs import staging
 from starforge.plans import logfiles, music, warehouse
 from starforge.schemas import LOG_EVENT
 from tests.conftest import DATA_DIR, assert_same_rows, duck_connection
@@ -72,6 +73,8 @@ def test_log_line_parsing_matches_python_json(spark, folder):
             expected.append((name, int(no), *fields))
     got = logfiles.log_lines_quarantine(spark, root).collect()
     assert_same_rows(got, expected)
+    stored = staging.log_lines_quarantine(spark, root).collect()
+    assert_same_rows(stored, expected)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -149,3 +149,25 @@ def test_keyed_second_load_continues_the_ids(spark):
     spark.read.parquet(LOGS).where(F.col("ts") >= 1542326400000).write.parquet(second_input)
     ids = sorted(r.songplay_id for r in run_keyed_star(spark, SONGS, second_input, out).collect())
     assert ids == list(range(1, len(ids) + 1)) and len(ids) > n1
+
+
+def test_json_path_load_reports_skipped_lines(spark):
+    from starforge.jobs.staging import copy_log_lines
+
+    out = _out("copy")
+    root = os.path.join(DATA_DIR, "odd")
+    staged = copy_log_lines(spark, tables.table_path(root, "log_lines"), out)
+    report = {r.measure: r.lines for r in spark.read.parquet(f"{out}/load_report").collect()}
+    total = spark.read.parquet(tables.table_path(root, "log_lines")).count()
+    assert report["loaded_lines"] == staged.count() and report["loaded_lines"] + report["skipped_lines"] == total
+    assert report["skipped_lines"] > 0
+
+
+def test_validation_quarantines_and_stages_the_rest(spark):
+    from starforge.jobs.staging import stage_valid_events
+
+    out = _out("validate")
+    root = os.path.join(DATA_DIR, "odd")
+    bad = stage_valid_events(spark, tables.table_path(root, "log_events"), out).count()
+    staged = spark.read.parquet(f"{out}/staging_events").count()
+    assert bad > 0 and bad + staged == spark.read.parquet(tables.table_path(root, "log_events")).count()
