@@ -160,3 +160,43 @@ def test_distinct_listeners_report_agrees_with_pandas(spark):
     )
     expected = [(w, int(h), l, len(g), g.u.nunique()) for (w, h, l), g in grouped]
     assert_same_rows(music.plays_by_weekday_hour(spark, root).collect(), expected)
+
+
+def _to_int(text, bits):
+    if text is None:
+        return None
+    t = text.strip()
+    if not t.lstrip("+-").isdigit():
+        return None
+    v = int(t)
+    return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_json_path_load_matches_python_json(spark, folder):
+    from starforge.schemas import EVENT_JSON_PATHS, STAGING_EVENTS_BY_PATH
+
+    root = os.path.join(DATA_DIR, folder)
+    lines = pd.read_parquet(os.path.join(root, "log_lines.parquet"))
+    expected = []
+    for line in lines.line:
+        try:
+            obj = json.loads(line, parse_int=str, parse_float=str)
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        row = []
+        for path, field in zip(EVENT_JSON_PATHS, STAGING_EVENTS_BY_PATH.fields):
+            text = _to_text(obj.get(path[2:]))
+            kind = field.dataType.simpleString()
+            if kind == "string":
+                row.append(text)
+            elif kind == "int":
+                row.append(_to_int(text, 32))
+            elif kind == "bigint":
+                row.append(_to_int(text, 64))
+            else:
+                row.append(_to_number(text, "double"))
+        expected.append(tuple(row))
+    assert_same_rows(logfiles.log_lines_json_paths(spark, root).collect(), expected)
