@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge import tables
 from starforge.operators.quality import check_has_rows, check_key_not_null, union_reports
 from starforge.plans import immigration as im
+from starforge.schemas import RAW_ARRIVALS
 from starforge.session import prepare, scratch_path
 from starforge.sinks.files import write_overwrite
+from starforge.sources.sas import SOURCE_COLUMN, Decoder, ingest_sas, pandas_sas_decoder
 
 # Lake table -> key checked for nulls.
 LAKE_KEYS = {
@@ -25,11 +27,25 @@ LAKE_KEYS = {
 }
 
 
-def run_immigration_lake(spark: SparkSession, input_root: str, output: str) -> DataFrame:
-    """Build the lake under ``output`` from the raw tables in ``input_root``; return the check report."""
+def run_immigration_lake(
+    spark: SparkSession,
+    input_root: str,
+    output: str,
+    sas_glob: str | None = None,
+    decoder: Decoder = pandas_sas_decoder,
+) -> DataFrame:
+    """Build the lake under ``output`` from the raw tables in ``input_root``; return the check report.
+
+    Arrivals come from the ``arrivals`` table of ``input_root``, or, given
+    ``sas_glob``, from monthly SAS files staged one batch per file.
+    """
     prepare(spark)
-    write_overwrite(tables.load(spark, input_root, "arrivals"), f"{output}/staging/arrivals")
-    staged = spark.read.parquet(f"{output}/staging/arrivals")
+    staging = f"{output}/staging/arrivals"
+    if sas_glob is None:
+        write_overwrite(tables.load(spark, input_root, "arrivals"), staging)
+        staged = spark.read.parquet(staging)
+    else:
+        staged = ingest_sas(spark, sas_glob, staging, RAW_ARRIVALS, decoder).drop(SOURCE_COLUMN)
     cleaned = {
         "immi_fact": im.clean_arrivals(staged),
         "demog_dim": im.clean_demographics(tables.load(spark, input_root, "city_demographics")),

@@ -122,6 +122,20 @@ STAGING_EVENTS_BY_PATH = T.StructType(
 # The JSON paths of the event log, in staging-column order.
 EVENT_JSON_PATHS = [f"$.{name}" for name in LOG_EVENT_FIELDS]
 
+# A raw arrival record as decoded from the monthly SAS files: numbers as doubles.
+_ARRIVAL_TEXT = {"i94port", "i94addr", "dtadfile", "visapost", "occup", "entdepa", "entdepd", "entdepu", "matflag",
+                 "dtaddto", "gender", "insnum", "airline", "fltno", "visatype"}
+RAW_ARRIVALS = T.StructType(
+    [
+        T.StructField(name, T.StringType() if name in _ARRIVAL_TEXT else T.DoubleType())
+        for name in (
+            "cicid", "i94yr", "i94mon", "i94cit", "i94res", "i94port", "arrdate", "i94mode", "i94addr", "depdate",
+            "i94bir", "i94visa", "count", "dtadfile", "visapost", "occup", "entdepa", "entdepd", "entdepu",
+            "matflag", "biryear", "dtaddto", "gender", "insnum", "airline", "admnum", "fltno", "visatype",
+        )
+    ]
+)
+
 # Keys of the star tables, used by the keyed loads and the constraint checks.
 STAR_KEYS = {
     "songplays": ["songplay_id"],
