@@ -32,7 +32,7 @@ from starforge.operators.merge import new_key_rows
 from starforge.plans import star
 from starforge.plans.warehouse import Star, warehouse_star
 from starforge.schemas import STAGING_EVENTS, STAGING_SONGS
-from starforge.session import checkpoint_root, prepare, scratch_path
+from starforge.session import checkpoint_root, materialize, prepare, scratch_path
 from starforge.sinks.files import write_overwrite
 
 DIMENSION_KEYS = {"users": ["user_id"], "songs": ["song_id"], "artists": ["artist_id"], "time": ["start_time"]}
@@ -56,7 +56,8 @@ def load_fact(spark: SparkSession, fact: DataFrame, target: str, load: str) -> N
     skips the row groups outside it.
     """
     natural = [c for c in star.FACT_COLUMNS if c != "songplay_id"]
-    batch = fact.select(*natural).distinct()
+    # The batch is read three times (time range, anti join, numbering): build it once.
+    batch = materialize(fact.select(*natural).distinct(), "warehouse-batch")
     low, high = batch.agg(F.min("start_time"), F.max("start_time")).first()
     current = stored(spark, target, fact)
     if low is not None:
