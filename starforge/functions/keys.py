@@ -35,10 +35,11 @@ def sequence_key(
     range shuffle may sample different boundaries.  Reading fixed files also
     keeps the numbering stable when executors are lost.
     """
-    spark = df.sparkSession
     if order:
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        # Without a fixed count, adaptive execution sizes the ranges by bytes and
+        # may merge neighbouring ones, which keeps them in order.
+        ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+        df = ranged.sortWithinPartitions(*order)
     tagged = df.withColumn("_pos", F.monotonically_increasing_id())
     tagged = (
         tagged.withColumn("_part", F.shiftright("_pos", _ROW_BITS))

@@ -33,10 +33,10 @@ def append_sorted(df: DataFrame, path: str, keys: Sequence[str], by_range: bool
     Only new rows are written, so a load costs the size of its batch, not of
     the table.  With ``by_range`` each appended file covers one key range (a
     sampling pass decides the ranges); otherwise rows are hashed on the keys,
-    which needs no extra pass.
+    which needs no extra pass.  Adaptive execution sizes the partitions, so a
+    small batch writes few files.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = df.repartitionByRange(n, *keys) if by_range else df.repartition(n, *keys)
+    spread = df.repartitionByRange(*keys) if by_range else df.repartition(*keys)
     spread.sortWithinPartitions(*keys).write.mode("append").parquet(path)
 
 

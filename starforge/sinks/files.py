@@ -162,8 +162,8 @@ def write_clustered(
 def write_range_sorted(df: DataFrame, path: str, sort_by: Sequence[str], partitions: int | None = None) -> None:
     """Write a table range-partitioned and sorted on ``sort_by`` (a sort key without
     a distribution key), so each file covers one key range."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, *sort_by).sortWithinPartitions(*sort_by).write.mode("overwrite").parquet(path)
+    ranged = df.repartitionByRange(partitions, *sort_by) if partitions else df.repartitionByRange(*sort_by)
+    ranged.sortWithinPartitions(*sort_by).write.mode("overwrite").parquet(path)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 10_000) -> None:

@@ -101,7 +101,7 @@ def test_sequence_key_follows_order_when_boundaries_are_sampled(spark):
     df = spark.range(0, 300_000, numPartitions=8).select(
         F.xxhash64("id").alias("k"), F.col("id")
     )
-    keyed = sequence_key(df, "seq", order=["k", "id"], partitions=8)
+    keyed = sequence_key(df, "seq", order=["k", "id"])
     ks = [r.k for r in keyed.orderBy("seq").select("k").collect()]
     assert ks == sorted(ks)
     assert keyed.agg(F.min("seq"), F.max("seq"), F.count_distinct("seq")).first() == (1, 300_000, 300_000)
