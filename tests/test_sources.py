@@ -164,3 +164,16 @@ def test_immigration_lake_from_monthly_files(spark):
     direct = os.path.join(_tmp("lake-direct"), "out")
     expected = {(r.table_name, r.check_name): r.observed for r in run_immigration_lake(spark, root, direct).collect()}
     assert report == expected
+
+
+def test_bulk_json_loads_by_name_and_by_path(spark):
+    from starforge.sources.files import copy_json_auto, copy_json_paths
+
+    root = _tmp("copy-json")
+    with open(os.path.join(root, "f.json"), "w") as fh:
+        fh.write(json.dumps(dict(SONG, year="1999")) + "\n" + json.dumps(dict(SONG, year="", song_id="SOB")) + "\n{cut\n")
+    typed = copy_json_auto(spark, root, SONG_RECORD)
+    assert sorted((r.song_id, r.year) for r in typed.where("song_id IS NOT NULL").collect()) == [("SOAAA", 1999), ("SOB", None)]
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("y", T.IntegerType())])
+    loaded, skipped = copy_json_paths(spark, root, ["$.song_id", "$.year"], schema)
+    assert sorted(map(tuple, loaded.collect())) == [("SOAAA", 1999), ("SOB", None)] and skipped.count() == 1
