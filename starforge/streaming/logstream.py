@@ -171,6 +171,18 @@ def latest_hour_user_counts(updates: DataFrame) -> DataFrame:
     return last_per_key(updates, ["hour_start", "user_key"], ["plays"], F.col(BATCH))
 
 
+def compact_hour_user_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Fold the per-batch updates into one current (hour, user) table.
+
+    The stream keeps writing updates under new batch ids; a compaction between
+    runs bounds how many files a reader has to merge.  The result is written
+    beside the updates and returned read back.
+    """
+    current = latest_hour_user_counts(spark.read.parquet(f"{output}/hour_user_updates"))
+    replace_table(current, f"{output}/hour_user_current")
+    return spark.read.parquet(f"{output}/hour_user_current")
+
+
 def plays_per_hour(hour_user: DataFrame) -> DataFrame:
     """Plays and distinct listeners per hour from the (hour, user) table."""
     return hour_user.groupBy("hour_start").agg(

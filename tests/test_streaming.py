@@ -156,3 +156,16 @@ def test_a_retried_batch_changes_nothing(spark):
             }
         )
     assert snapshots[0] == snapshots[1]
+
+
+def test_hourly_updates_compact_to_the_same_counts(spark):
+    from starforge.streaming.logstream import compact_hour_user_counts
+
+    base = tempfile.mkdtemp(prefix="run-stream-c-")
+    source, out, ck = f"{base}/src", f"{base}/out", f"{base}/ck"
+    early, late = _files_from_table(spark, source, "2018-11-22")
+    for name, lines in early + late:
+        _write(source, name, lines)
+    streamed = stream_plays_per_hour(spark, source, out, ck, max_files_per_trigger=3)
+    compacted = plays_per_hour(compact_hour_user_counts(spark, out))
+    assert _rows(streamed) == _rows(compacted)
