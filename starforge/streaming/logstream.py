@@ -256,6 +256,12 @@ def stream_star_load(
     prepare(spark)
     checkpoint_root(spark)
     load_catalogue_dimensions(songs, output)
-    run_to_end(log_file_stream(spark, source, max_files_per_trigger), star_handler(songs, output), checkpoint)
+    # Every batch joins its plays to the catalogue: keep the join columns cached
+    # for the run instead of reading the catalogue again per batch.
+    lookup = songs.select("song_id", "artist_id", "title", "artist_name", "duration").persist()
+    try:
+        run_to_end(log_file_stream(spark, source, max_files_per_trigger), star_handler(lookup, output), checkpoint)
+    finally:
+        lookup.unpersist()
     return spark.read.parquet(f"{output}/songplays").drop(BATCH)
 
