@@ -32,8 +32,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local test run), a fresh folder is made and
-    set as the checkpoint directory, so that ``DataFrame.checkpoint`` works too.
+    When the session names none and runs in local mode (a test run), a fresh
+    folder is made and set as the checkpoint directory.  On a cluster a
+    machine-local folder would not be shared, so the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -41,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     made = tempfile.mkdtemp(prefix="starforge-")
     spark.sparkContext.setCheckpointDir(made)
     return made
