@@ -102,9 +102,9 @@ UNION ALL SELECT 'song_listeners', count(*) FROM (SELECT DISTINCT song, u FROM e
 """
 
 
-def _stored_lookup(spark: SparkSession, root: str, name: str) -> DataFrame:
+def _stored_lookup(spark: SparkSession, root: str, name: str) -> str:
     """Build one lookup table from the raw log table in ``root``, store it clustered
-    on its key in a fresh location, and return the stored table."""
+    on its key in a fresh location, and return the catalog table's name."""
     prepare(spark)
     events = read_events(spark, tables.table_path(root, "log_events"))
     ordered = lookups.play_extract(events, keep_order=True)
@@ -120,19 +120,72 @@ def _stored_lookup(spark: SparkSession, root: str, name: str) -> DataFrame:
     rest = [c for c in key if c not in bucket] or key
     table = f"{database}.{name}"
     write_clustered(builders[name](ordered), table, f"{output}/{name}", bucket, rest)
-    return spark.table(table)
+    return table
 
 
 def plays_by_session_item(spark: SparkSession, root: str) -> DataFrame:
     """Artist, song and length per (session, item), stored bucketed on session and sorted on item."""
-    return _stored_lookup(spark, root, "session_items")
+    return spark.table(_stored_lookup(spark, root, "session_items"))
 
 
 def plays_by_user_session(spark: SparkSession, root: str) -> DataFrame:
     """A user's session playlist per (user, session, item), stored bucketed on user and session."""
-    return _stored_lookup(spark, root, "user_session_items")
+    return spark.table(_stored_lookup(spark, root, "user_session_items"))
 
 
 def listeners_by_song(spark: SparkSession, root: str) -> DataFrame:
     """User names per (song, user), stored bucketed on song and sorted on user."""
-    return _stored_lookup(spark, root, "song_listeners")
+    return spark.table(_stored_lookup(spark, root, "song_listeners"))
+
+
+def _busiest_start(spark: SparkSession, root: str):
+    """The default lookup key: the busiest session's first extract row (one row)."""
+    events = read_events(spark, tables.table_path(root, "log_events"))
+    return lookups.busiest_session_start(lookups.play_extract(events, keep_order=True)).first()
+
+
+def _empty_like(df: DataFrame) -> DataFrame:
+    return df.where(F.lit(False))
+
+
+def song_at_session_item_lookup(
+    spark: SparkSession, root: str, session: int | None = None, item: int | None = None
+) -> DataFrame:
+    """Artist, song and length at one session and item, read from the stored table by key."""
+    table = _stored_lookup(spark, root, "session_items")
+    if session is None or item is None:
+        start = _busiest_start(spark, root)
+        if start is None:
+            return _empty_like(spark.table(table).select("artist", "song", "length"))
+        session, item = start.session_id, start.item_in_session
+    rows = lookups.read_partition_ordered(
+        spark, table, {"session_id": session, "item_in_session": item}, ["item_in_session"]
+    )
+    return rows.select("artist", "song", "length")
+
+
+def session_playlist_lookup(
+    spark: SparkSession, root: str, user: int | None = None, session: int | None = None
+) -> DataFrame:
+    """One user's session in item order, read from the stored table by key."""
+    table = _stored_lookup(spark, root, "user_session_items")
+    cols = ["item_in_session", "artist", "song", "first_name", "last_name"]
+    if user is None or session is None:
+        start = _busiest_start(spark, root)
+        if start is None or start.user_id is None:
+            return _empty_like(spark.table(table).select(*cols))
+        user, session = start.user_id, start.session_id
+    rows = lookups.read_partition_ordered(spark, table, {"user_id": user, "session_id": session}, ["item_in_session"])
+    return rows.select(*cols)
+
+
+def song_listeners_lookup(spark: SparkSession, root: str, title: str | None = None) -> DataFrame:
+    """Every user who listened to a title, read from the stored table by key."""
+    table = _stored_lookup(spark, root, "song_listeners")
+    cols = ["user_id", "first_name", "last_name"]
+    if title is None:
+        start = _busiest_start(spark, root)
+        if start is None or start.song is None:
+            return _empty_like(spark.table(table).select(*cols))
+        title = start.song
+    return lookups.read_partition_ordered(spark, table, {"song": title}, ["user_id"]).select(*cols)
