@@ -77,14 +77,26 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table is stored at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
+    return True
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite a table with a result that may have been computed from it.
 
     Spark refuses (and would lose data) when a plan overwrites the files it
     reads, so the result is first written to the shared checkpoint folder,
-    which cuts its lineage to the old files.
+    which cuts its lineage to the old files.  A table not stored yet is written
+    directly.
     """
-    snapshot = materialize(df, "snapshot")
+    snapshot = materialize(df, "snapshot") if table_exists(df.sparkSession, path) else df
     writer = snapshot.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
