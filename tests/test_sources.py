@@ -177,3 +177,15 @@ def test_bulk_json_loads_by_name_and_by_path(spark):
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("y", T.IntegerType())])
     loaded, skipped = copy_json_paths(spark, root, ["$.song_id", "$.year"], schema)
     assert sorted(map(tuple, loaded.collect())) == [("SOAAA", 1999), ("SOB", None)] and skipped.count() == 1
+
+
+def test_replace_table_may_read_the_table_it_replaces(spark):
+    from starforge.sinks.files import replace_table, table_exists
+
+    path = os.path.join(_tmp("replace"), "t")
+    assert not table_exists(spark, path)
+    replace_table(spark.createDataFrame([(1,), (2,)], "x int"), path)
+    assert table_exists(spark, path)
+    current = spark.read.parquet(path)
+    replace_table(current.withColumn("x", F.col("x") * 10).unionByName(current), path)
+    assert sorted(r.x for r in spark.read.parquet(path).collect()) == [1, 2, 10, 20]
