@@ -69,3 +69,15 @@ def test_no_single_partition_window_over_plays(spark, query):
 
 def test_log_line_parsing_needs_no_shuffle(spark):
     assert "Exchange" not in _plan(logfiles.log_lines_quarantine(spark, ROOT))
+
+
+def test_reports_skip_surrogate_ids(spark):
+    for query in (warehouse.top_songs_by_location_query, warehouse.top_users_by_level_query, warehouse.play_details_query):
+        assert "monotonically_increasing_id" not in _plan(query(spark, ROOT))
+
+
+def test_lookup_reads_one_bucket(spark):
+    from starforge.jobs.query_tables import song_listeners_lookup
+
+    plan = _plan(song_listeners_lookup(spark, ROOT))
+    assert "SelectedBucketsCount: 1 out of" in plan
