@@ -90,7 +90,10 @@ def label_copies(docs: DataFrame) -> DataFrame:
     # Repeated rows of one document are counted, then restored with an explode, so
     # that exactly one of them can be marked as kept.
     possible = flagged.where("may_repeat").groupBy("digest", "doc_id").agg(F.count("*").alias("repeats"))
-    groups = possible.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.sum("repeats").alias("group_size"))
+    # Stored, so that the join below may split or broadcast around a text that very many rows share.
+    groups = materialize(
+        possible.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.sum("repeats").alias("group_size")), "copy-groups"
+    )
     compared = (
         possible.join(groups, "digest")
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
