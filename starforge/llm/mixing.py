@@ -84,7 +84,7 @@ def solve_tilts(histogram: DataFrame, targets: DataFrame) -> DataFrame:
     for _ in range(_NEWTON_STEPS):
         relative = F.col("words") / F.col("docs") / F.col("mean_size")
         rate = _rate(tilt, relative)
-        step = tilt - F.log(taken / F.col("target")) * F.try_divide(taken, slope)
+        step = tilt - F.log(F.try_divide(taken, F.col("target"))) * F.try_divide(taken, slope)
         state = (
             histogram.join(state, "origin")
             .groupBy(*state.columns)
@@ -97,7 +97,7 @@ def solve_tilts(histogram: DataFrame, targets: DataFrame) -> DataFrame:
             .withColumn("step", step)
             .withColumn(
                 "tilt",
-                F.when((F.col("step") > F.col("low")) & (F.col("step") < F.col("high")), F.col("step")).otherwise(
+                F.when(F.col("step").between(F.col("low"), F.col("high")), F.col("step")).otherwise(
                     (F.col("low") + F.col("high")) / 2
                 ),
             )

@@ -32,7 +32,7 @@ URL_RULES = (
 DAMPING = 0.85
 ROUNDS = 10
 # Net distrust that blocks a host, in shares of an average host.
-BLOCK_ABOVE = 1.0
+BLOCK_ABOVE = 0.3
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
