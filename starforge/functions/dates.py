@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 # SAS stores dates as days since this day.
 SAS_EPOCH = "1960-01-01"
-# Day offsets beyond this many days cannot be a real date; they give null.
-_MAX_DAY_OFFSET = 3_000_000
 
 
 def sas_days_to_date(days: Column | str) -> Column:
     """Days since 1960-01-01 (possibly fractional) to a date; null stays null."""
     d = F.col(days) if isinstance(days, str) else days
-    whole = d.try_cast("int")
-    return F.when(F.abs(whole) <= _MAX_DAY_OFFSET, F.date_add(F.lit(SAS_EPOCH).cast("date"), whole))
+    return F.date_add(F.lit(SAS_EPOCH).cast("date"), d.try_cast("int"))
 
 
 def parse_compact_date(text: Column | str, pattern: str) -> Column:

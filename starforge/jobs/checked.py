@@ -18,7 +18,7 @@ from starforge.operators.merge import new_key_rows
 from starforge.operators.quality import check_tables, require_passed
 from starforge.plans.checked import hashed_star, time_distinct_from_fact
 from starforge.schemas import STAGING_EVENTS, STAGING_SONGS
-from starforge.session import checkpoint_root, prepare, scratch_path
+from starforge.session import checkpoint_root, materialize, prepare, scratch_path
 from starforge.sinks.files import read_or_empty, stage_batches
 
 DIMENSION_KEYS = {"users": ["user_id"], "songs": ["song_id"], "artists": ["artist_id"], "time": ["start_time"]}
@@ -36,17 +36,21 @@ def run_checked_star(
     checkpoint_root(spark)
     events, songs = stage(spark, song_input, log_input, output)
     built = hashed_star(events, songs)
-    stage_batches(built.songplays.withColumn("run_date", F.lit(run_date)), f"{output}/songplays", "run_date")
-    fact_schema = built.songplays.schema.add("run_date", "string")
+    # Stored apart from the fact, because the checks and the time table look at this run's
+    # rows only, and a run without rows leaves the partition of an earlier run in place.
+    loaded = materialize(built.songplays, "checked-fact")
+    stage_batches(loaded.withColumn("run_date", F.lit(run_date)), f"{output}/songplays", "run_date")
+    fact_schema = loaded.schema.add("run_date", "string")
     fact = read_or_empty(spark, f"{output}/songplays", fact_schema).drop("run_date")
     dims = {"users": built.users, "songs": built.songs, "artists": built.artists}
-    dims["time"] = time_distinct_from_fact(fact)
+    dims["time"] = time_distinct_from_fact(loaded)
     for name, keys in DIMENSION_KEYS.items():
         target = f"{output}/{name}"
         append_sorted(new_key_rows(stored(spark, target, dims[name]), dims[name], keys), target, keys)
     schemas = {"staging_events": STAGING_EVENTS, "staging_songs": STAGING_SONGS, "songplays": fact_schema}
     schemas.update({name: df.schema for name, df in dims.items()})
     tables = {name: read_or_empty(spark, f"{output}/{name}", schemas[name]) for name in CHECKED_TABLES}
+    tables["songplays"] = loaded
     require_passed(check_tables(tables))
     return fact
 

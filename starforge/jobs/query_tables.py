@@ -19,7 +19,14 @@ from starforge.jobs.common import read_events
 from starforge.operators.quality import require_same_rows, union_reports
 from starforge.plans import lookups
 from starforge.session import prepare, scratch_path
-from starforge.sinks.files import CSV_NULL, namespace_for, reset_namespace, write_clustered, write_csv_quoted
+from starforge.sinks.files import (
+    CSV_NULL,
+    namespace_for,
+    reset_namespace,
+    unescape_null_marker,
+    write_clustered,
+    write_csv_quoted,
+)
 from starforge.sources.files import scan_csv_many
 
 EXTRACT_SCHEMA = T.StructType(
@@ -49,7 +56,7 @@ LOOKUP_TABLES = {
 def write_extract(extract: DataFrame, path: str) -> DataFrame:
     """Publish the extract as quoted CSV and return it read back."""
     write_csv_quoted(extract.select(*lookups.EXTRACT_COLUMNS), path)
-    return scan_csv_many(extract.sparkSession, path, EXTRACT_SCHEMA, null_value=CSV_NULL)
+    return unescape_null_marker(scan_csv_many(extract.sparkSession, path, EXTRACT_SCHEMA, null_value=CSV_NULL))
 
 
 def run_query_tables(spark: SparkSession, log_input: str, output: str) -> DataFrame:

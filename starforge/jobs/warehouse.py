@@ -77,7 +77,7 @@ def run_warehouse_star(spark: SparkSession, song_input: str, log_input: str, out
     prepare(spark)
     checkpoint_root(spark)
     events, songs = stage(spark, song_input, log_input, output)
-    built: Star = warehouse_star(events, songs)
+    built: Star = warehouse_star(events, songs, with_ids=False)
     load = hashlib.sha1(f"{song_input}|{log_input}".encode()).hexdigest()[:12]
     load_fact(spark, built.songplays, f"{output}/songplays", load)
     for name, keys in DIMENSION_KEYS.items():

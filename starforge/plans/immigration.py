@@ -95,7 +95,12 @@ DEMOGRAPHICS_ZERO_FILL = {
 def clean_demographics(raw: DataFrame, zero_fill: dict | None = None) -> DataFrame:
     """Rename, zero-fill missing measures (not foreign_born) and deduplicate."""
     renamed = raw.select(*[F.col(s).alias(t) for s, t in DEMOGRAPHICS_RENAMES])
-    return renamed.fillna(zero_fill or DEMOGRAPHICS_ZERO_FILL).distinct()
+    # Not fillna, which would replace NaN too.
+    filled = {
+        name: F.coalesce(name, F.lit(value).cast(renamed.schema[name].dataType))
+        for name, value in (zero_fill or DEMOGRAPHICS_ZERO_FILL).items()
+    }
+    return renamed.withColumns(filled).distinct()
 
 
 def clean_temperatures(raw: DataFrame) -> DataFrame:
@@ -139,9 +144,14 @@ def clean_airports(raw: DataFrame) -> DataFrame:
 
 
 def code_list(labels: DataFrame, domain: str, prefix: str) -> DataFrame:
-    """One code list as (``{prefix}_code``, ``{prefix}_label``), codes and labels trimmed."""
-    return labels.where(F.col("domain") == domain).select(
-        F.trim("code").alias(f"{prefix}_code"), F.trim("label").alias(f"{prefix}_label")
+    """One code list as (``{prefix}_code``, ``{prefix}_label``), codes and labels trimmed.
+
+    Codes that differ in outer spaces only are one code, with the first of their labels.
+    """
+    return (
+        labels.where(F.col("domain") == domain)
+        .groupBy(F.trim("code").alias(f"{prefix}_code"))
+        .agg(F.min(F.trim("label")).alias(f"{prefix}_label"))
     )
 
 

@@ -267,24 +267,24 @@ def level_changes(events: DataFrame) -> DataFrame:
         plays(events)
         .where(F.col("ts").isNotNull() & (F.col("userId") != ""))
         .select(
-            user_id(),
+            F.col("userId").alias("_user"),
             "ts",
             "level",
             F.floor(F.col("ts") / 3_600_000).alias("_chunk"),
             event_order(events).alias("_o"),
         )
     )
-    in_chunk = Window.partitionBy("user_id", "_chunk").orderBy("_o")
+    in_chunk = Window.partitionBy("_user", "_chunk").orderBy("_o")
     rows = rows.withColumn("_prev", F.lag("level").over(in_chunk)).withColumn(
         "_first", F.row_number().over(in_chunk) == 1
     )
-    chunks = rows.groupBy("user_id", "_chunk").agg(F.max_by("level", "_o").alias("_last"))
-    per_user = Window.partitionBy("user_id").orderBy("_chunk")
-    chunks = chunks.select("user_id", "_chunk", F.lag("_last").over(per_user).alias("_before"))
-    joined = rows.join(chunks, ["user_id", "_chunk"], "left")
+    chunks = rows.groupBy("_user", "_chunk").agg(F.max_by("level", "_o").alias("_last"))
+    per_user = Window.partitionBy("_user").orderBy("_chunk")
+    chunks = chunks.select("_user", "_chunk", F.lag("_last").over(per_user).alias("_before"))
+    joined = rows.join(chunks, ["_user", "_chunk"], "left")
     prev = F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_prev"))
     return joined.where(prev.isNotNull() & (prev != F.col("level"))).select(
-        "user_id",
+        to_int_id("_user").alias("user_id"),
         tf.millis_to_timestamp("ts").alias("changed_at"),
         prev.alias("from_level"),
         F.col("level").alias("to_level"),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.session import materialize
@@ -24,12 +25,13 @@ def write_overwrite(df: DataFrame, path: str, columns: Sequence[str] | None = No
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> None:
     """Write a table partitioned by ``by``.
 
-    Rows are only sorted inside their tasks, not shuffled onto one task per
-    partition value, so a skewed value is spread across writers; the per-file
-    row cap bounds file sizes.
+    Rows are rebalanced on the partition columns: adaptive execution merges small
+    values into one task and splits large ones, so the number of files follows the
+    data and not the number of tasks.
     """
     (
-        df.sortWithinPartitions(*by)
+        df.hint("rebalance", *by)
+        .sortWithinPartitions(*by)
         .write.mode(mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*by)
@@ -107,11 +109,21 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 CSV_NULL = "\\N"
 
 
+def _text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+
 def write_csv_quoted(df: DataFrame, path: str) -> None:
     """CSV with a header and every field quoted; quotes inside fields are doubled,
-    outer spaces are kept, and nulls are written as ``\\N``."""
+    outer spaces are kept, and nulls are written as ``\\N``.
+
+    Text that reads like the null marker gets one more backslash, which
+    ``unescape_null_marker`` takes away after reading.
+    """
+    marked = {c: F.regexp_replace(c, r"^(\\+N)$", r"\\$1") for c in _text_columns(df)}
     (
-        df.write.mode("overwrite")
+        df.withColumns(marked)
+        .write.mode("overwrite")
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
@@ -124,6 +136,11 @@ def write_csv_quoted(df: DataFrame, path: str) -> None:
     )
 
 
+def unescape_null_marker(df: DataFrame) -> DataFrame:
+    """Restore text that ``write_csv_quoted`` told apart from the null marker."""
+    return df.withColumns({c: F.regexp_replace(c, r"^\\(\\+N)$", "$1") for c in _text_columns(df)})
+
+
 def namespace_for(location: str, prefix: str = "starforge") -> str:
     """A catalog database name tied to an output location."""
     return f"{prefix}_{hashlib.sha1(location.encode()).hexdigest()[:12]}"
@@ -162,8 +179,10 @@ def write_clustered(
     files let Parquet skip row groups for range lookups.
     """
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Shuffled by bucket first, so that one task writes a bucket as one sorted file.
     (
-        df.write.mode("overwrite")
+        df.repartition(n, *bucket_by)
+        .write.mode("overwrite")
         .bucketBy(n, *bucket_by)
         .sortBy(*sort_by)
         .option("path", path)
