@@ -18,6 +18,7 @@ on texts that the machine was not trained on.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -33,7 +34,7 @@ from starforge.tables import load
 SAMPLE_TEXTS = 4_000
 SAMPLE_CHARS = 20_000
 LANDMARKS = 512
-_NEGATIVE_WORDS = 20_000
+_NEGATIVE_WORDS = 10_000
 _TOP_WORDS = 3
 # A word counts as toxic when its odds of standing in a toxic text are surely ten times as high.
 _MIN_EVIDENCE = float(np.log(10))
@@ -169,8 +170,8 @@ def _without_repeats(texts: list[tuple[str, int]]) -> list[tuple[str, int]]:
     return kept
 
 
-def toxic_words(texts: list[tuple[set[str], int]]) -> list[str]:
-    """Words that mark toxic texts, the surest first, from the word set and label of each text.
+def toxic_words(texts: list[tuple[tuple[str, ...], int]]) -> list[str]:
+    """Words that mark toxic texts, the surest first, from the distinct words and label of each text.
 
     Texts with a word found are set aside, and the others are searched again.  So a
     rare insult is not held against the many toxic texts that use another one.
@@ -193,7 +194,7 @@ def toxic_words(texts: list[tuple[set[str], int]]) -> list[str]:
         if not added:
             return found
         found += added
-        texts = [(words, label) for words, label in texts if words.isdisjoint(added)]
+        texts = [(words, label) for words, label in texts if set(added).isdisjoint(words)]
 
 
 def train(texts: list[tuple[str, int]], landmarks: int = LANDMARKS) -> ToxicityModel:
@@ -203,7 +204,10 @@ def train(texts: list[tuple[str, int]], landmarks: int = LANDMARKS) -> ToxicityM
     """
     texts = _without_repeats(texts)
     for_words, for_scores = texts[::2] + texts[1::4], texts[3::4]
-    words = [({word.strip(".,;:!?\"'()") for word in text.lower().split()}, label) for text, label in for_words]
+    # Tuples of shared strings take a fraction of the memory that sets would.
+    words = [
+        (tuple({sys.intern(word.strip(".,;:!?\"'()")) for word in text.lower().split()}), label) for text, label in for_words
+    ]
     positive = toxic_words(words)[: landmarks // 2]
     weights, bias = np.zeros(_SYMBOLS**4, np.float32), -1.0
     if positive:
@@ -233,11 +237,11 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, texts: int = SAMPLE_TEXT
     labels = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, texts / sizes.get(1, 1)).otherwise(texts / sizes.get(0, 1))
-    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share)
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share).limit(4 * texts)
     rows = (
         docs.select("doc_id", "text")
         .where(F.length("text") <= chars)
-        .join(drawn, "doc_id")
+        .join(F.broadcast(drawn), "doc_id")
         .orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
         .limit(4 * texts)
         .select("text", "toxic")
