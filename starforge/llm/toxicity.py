@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starforge.tables import load
 
-# Bounds of the training sample: texts per label (on average) and characters per text.
-SAMPLE_TEXTS = 4_000
+# Bounds of the training sample: texts (on average) and characters per text.
+SAMPLE_TEXTS = 8_000
 SAMPLE_CHARS = 20_000
 LANDMARKS = 512
 _NEGATIVE_WORDS = 10_000
@@ -174,9 +174,12 @@ def toxic_words(texts: list[tuple[tuple[str, ...], int]]) -> list[str]:
     """Words that mark toxic texts, the surest first, from the distinct words and label of each text.
 
     Texts with a word found are set aside, and the others are searched again.  So a
-    rare insult is not held against the many toxic texts that use another one.
+    rare insult is not held against the many toxic texts that use another one.  What
+    is left may lean to one language or subject, so a word must also stand mainly in
+    toxic texts among all.
     """
     found: list[str] = []
+    overall = {label: Counter(word for words, own in texts if own == label for word in words) for label in (0, 1)}
     while True:
         counts = {0: Counter(), 1: Counter()}
         for words, label in texts:
@@ -190,7 +193,7 @@ def toxic_words(texts: list[tuple[tuple[str, ...], int]]) -> list[str]:
             return ratio - 2 * np.sqrt(1 / toxic + 1 / clean)
 
         candidates = sorted(((evidence(w), w) for w, n in counts[1].items() if n >= 3 and len(w) > 2), reverse=True)
-        added = [word for value, word in candidates if value > _MIN_EVIDENCE]
+        added = [w for value, w in candidates if value > _MIN_EVIDENCE and overall[1][w] >= 4 * overall[0][w]]
         if not added:
             return found
         found += added
@@ -233,17 +236,16 @@ def train(texts: list[tuple[str, int]], landmarks: int = LANDMARKS) -> ToxicityM
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> list[tuple[str, int]]:
-    """About ``texts`` whole texts of each label, none longer than ``chars``, in an order that reruns repeat."""
+    """About ``texts`` whole labelled texts, none longer than ``chars``, in an order that reruns repeat."""
     labels = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, texts / sizes.get(1, 1)).otherwise(texts / sizes.get(0, 1))
-    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share).limit(4 * texts)
+    share = texts / max(1, labels.count())
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share).limit(2 * texts)
     rows = (
         docs.select("doc_id", "text")
         .where(F.length("text") <= chars)
         .join(F.broadcast(drawn), "doc_id")
         .orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
-        .limit(4 * texts)
+        .limit(2 * texts)
         .select("text", "toxic")
     )
     return [(row["text"], row["toxic"]) for row in rows.collect()]
