@@ -13,7 +13,7 @@ from starforge import tables
 from starforge.functions import time as tf
 from starforge.functions.conform import conform, to_int_id
 from starforge.plans import star
-from starforge.plans.events import EVENT_ORDER_DESC_SQL, EVENT_ORDER_SQL, event_order, plays, user_id
+from starforge.plans.events import EVENT_ORDER_DESC_SQL, EVENT_ORDER_SQL, event_order, plays
 from starforge.schemas import STAGING_EVENTS, STAGING_SONGS
 from starforge.session import prepare
 
