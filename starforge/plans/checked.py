@@ -61,6 +61,60 @@ def star_constraints_query(spark: SparkSession, root: str) -> DataFrame:
     return star_constraints(s)
 
 
+# Longest text, in bytes, that each text column of the star may hold.
+TEXT_LIMITS = {
+    "songplays": {"songplay_id": 32, "level": 256, "song_id": 256, "artist_id": 256, "location": 256, "user_agent": 256},
+    "users": {"first_name": 256, "last_name": 256, "gender": 256, "level": 256},
+    "songs": {"song_id": 256, "title": 256, "artist_id": 256},
+    "artists": {"artist_id": 256, "name": 256, "location": 256},
+}
+
+
+def text_lengths(df: DataFrame, table: str, limits: dict[str, int]) -> DataFrame:
+    """One row per text column: its longest text in UTF-8 bytes, and how many rows exceed the limit.
+
+    All columns of a table are measured in one pass.
+    """
+    measured = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(limit).alias("max_length"),
+            F.max(F.octet_length(column)).alias("longest"),
+            F.count_if(F.octet_length(column) > limit).alias("observed"),
+        )
+        for column, limit in limits.items()
+    ]
+    return df.agg(F.array(*measured).alias("columns")).select(F.inline("columns")).withColumn("passed", F.col("observed") == 0)
+
+
+def star_text_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Check every text column of the star against its limit, before a load fails or cuts text."""
+    prepare(spark)
+    built = hashed_star(tables.load(spark, root, "log_events"), tables.load(spark, root, "song_records"))
+    return q.union_reports([text_lengths(getattr(built, name), name, limits) for name, limits in TEXT_LIMITS.items()])
+
+
+def _text_lengths_sql() -> str:
+    sources = {
+        "songplays": music.HASHED_FACT_SQL,
+        "users": music.DISTINCT_USERS_SQL,
+        "songs": music.DISTINCT_SONGS_SQL,
+        "artists": music.DISTINCT_ARTISTS_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, {limit} AS max_length, "
+        f"max(strlen({column})) AS longest, count(*) FILTER (WHERE strlen({column}) > {limit}) AS observed, "
+        f"count(*) FILTER (WHERE strlen({column}) > {limit}) = 0 AS passed FROM ({sources[table]})"
+        for table, limits in TEXT_LIMITS.items()
+        for column, limit in limits.items()
+    )
+
+
+# Reference SQL (DuckDB): the text lengths of the hashed-key star.
+TEXT_LENGTHS_SQL = _text_lengths_sql()
+
+
 def _constraints_sql() -> str:
     unique = [
         ("songplays", "f", "songplay_id"),

@@ -363,10 +363,37 @@ def stay_length_by_visa(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def overstays(arrivals: DataFrame, labels: DataFrame, as_of: str) -> DataFrame:
+    """Per country of birth and visa type: admissions that ended before ``as_of``, and who left late or not at all.
+
+    Cleaned arrivals are counted by country code first, so only those counts meet the labels.
+    """
+    due = arrivals.where(F.col("admitted_until") < F.lit(as_of).cast("date"))
+    by_code = due.groupBy(F.col("birth_country_code").cast("string").alias("c_code"), "visa_type").agg(
+        F.count(F.lit(1)).alias("due"),
+        F.count_if(F.col("departure_date") > F.col("admitted_until")).alias("left_late"),
+        F.count_if(F.col("departure_date").isNull()).alias("not_left"),
+    )
+    counts = by_code.join(code_list(labels, "country", "c"), "c_code", "left").groupBy(
+        F.col("c_label").alias("birth_country"), "visa_type"
+    )
+    return counts.agg(*(F.sum(c).alias(c) for c in ("due", "left_late", "not_left"))).withColumn(
+        "overstay_share", (F.col("left_late") + F.col("not_left")) / F.col("due")
+    )
+
+
+def visitor_overstays(spark: SparkSession, root: str, as_of: str = "2016-12-31") -> DataFrame:
+    return overstays(arrivals_clean(spark, root), _load(spark, root, "code_labels"), as_of)
+
+
 def state_population_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per state: cities, population and foreign-born counted once per city, and race rows summed."""
-    d = demographics_clean(spark, root)
-    cities = d.groupBy("state_code", "city", "state").agg(
+    return state_populations(demographics_clean(spark, root))
+
+
+def state_populations(demographics: DataFrame) -> DataFrame:
+    """The state summary of cleaned demographics."""
+    cities = demographics.groupBy("state_code", "city", "state").agg(
         F.max("total_population").alias("_pop"),
         F.max("foreign_born").alias("_fb"),
         F.sum("count").alias("_race"),
@@ -520,6 +547,17 @@ SELECT visa_type, count(*) AS arrivals, count(departure_date) AS departed,
 FROM c GROUP BY visa_type
 """
 
+OVERSTAYS_SQL = f"""
+WITH a AS ({CLEAN_ARRIVALS_SQL}),
+d AS (SELECT (SELECT min(trim(label)) FROM code_labels WHERE domain = 'country'
+              AND trim(code) = CAST(birth_country_code AS VARCHAR)) AS birth_country, *
+      FROM a WHERE admitted_until < DATE '2016-12-31')
+SELECT birth_country, visa_type, count(*) AS due, count(*) FILTER (WHERE departure_date > admitted_until) AS left_late,
+       count(*) FILTER (WHERE departure_date IS NULL) AS not_left,
+       count(*) FILTER (WHERE departure_date > admitted_until OR departure_date IS NULL) / count(*) AS overstay_share
+FROM d GROUP BY birth_country, visa_type
+"""
+
 STATE_POPULATION_SQL = f"""
 WITH d AS ({CLEAN_DEMOGRAPHICS_SQL}),
 c AS (SELECT state_code, city, state, max(total_population) AS pop, max(foreign_born) AS fb, sum("count") AS races
