@@ -41,25 +41,30 @@ def append_sorted(df: DataFrame, path: str, keys: Sequence[str], by_range: bool
 
 
 ID_MARKS_SCHEMA = T.StructType(
-    [T.StructField("load", T.StringType()), T.StructField("max_id", T.LongType())]
+    [
+        T.StructField("load", T.StringType()),
+        T.StructField("start", T.LongType()),
+        T.StructField("max_id", T.LongType()),
+    ]
 )
 
 
-def stored_max_id(spark: SparkSession, marks_path: str, default: int, exclude_load: str | None = None) -> int:
-    """The largest surrogate id stored so far, from the small table of per-load marks.
+def reserve_ids(spark: SparkSession, marks_path: str, load: str, rows: int, first: int) -> int:
+    """Reserve ``rows`` consecutive ids for a load and return the id of its first row.
 
-    Reading one row per load instead of the fact's id column keeps this cost
-    independent of the fact's size.
+    Reservations are kept in a small table with one row per load, so no load reads
+    the fact's ids.  A load that runs again with as many rows gets its old ids back.
+    They are recorded before the rows are written, so a load that breaks off never
+    leaves ids that another would use again.
     """
     marks = read_or_empty(spark, marks_path, ID_MARKS_SCHEMA)
-    if exclude_load is not None:
-        marks = marks.where(F.col("load") != exclude_load)
-    return max_value(marks, "max_id", default)
-
-
-def record_max_id(spark: SparkSession, marks_path: str, load: str, max_id: int) -> None:
-    """Record a load's largest id; recording the same load again replaces its mark."""
-    stage_batches(spark.createDataFrame([(load, max_id)], ID_MARKS_SCHEMA), marks_path, "load")
+    own = marks.where(F.col("load") == load).first()
+    following = max_value(marks.where(F.col("load") != load), "max_id", first - 1) + 1
+    start = following
+    if own is not None and (own["start"] >= following or own["max_id"] - own["start"] + 1 == rows):
+        start = own["start"]
+    stage_batches(spark.createDataFrame([(load, start, start + rows - 1)], ID_MARKS_SCHEMA), marks_path, "load")
+    return start
 
 
 def max_value(df: DataFrame, column: str, default: int) -> int:

@@ -4,11 +4,12 @@ upsert rules, so that rerunning a load changes nothing.
 
 * songs, artists, time: the stored row wins on a key conflict, so only rows of
   new keys are appended;
-* users: names and gender as first seen, level from the latest play;
-* songplays: one row per play, numbered in event order after the stored maximum
-  (kept in a small table of per-load marks, so no load reads the fact's ids);
-  the rows of one load live in their own ``load`` partition, which a rerun of
-  that load replaces with identical rows.
+* users: names and gender from the first play, level from the latest.  Each load
+  keeps its users' first and last plays in its own ``load`` partition, and the
+  users table is built from these, so the order of loads doesn't matter;
+* songplays: one row per play, numbered in event order after the ids of earlier
+  loads; the rows of one load live in their own ``load`` partition, which a rerun
+  of that load replaces with identical rows.
 """
 
 from __future__ import annotations
@@ -22,18 +23,16 @@ from starforge import tables
 from starforge.functions import time as tf
 from starforge.jobs.common import (
     append_sorted,
-    max_value,
     read_events,
     read_songs,
-    record_max_id,
+    reserve_ids,
     stored,
-    stored_max_id,
 )
-from starforge.operators.merge import ascending_nulls_last, insert_ignore_rows, upsert_columns
+from starforge.operators.merge import ascending_nulls_last, insert_ignore_rows
 from starforge.plans import star
 from starforge.plans.events import event_order, plays
 from starforge.session import checkpoint_root, prepare, scratch_path
-from starforge.sinks.files import replace_table, stage_batches
+from starforge.sinks.files import read_or_empty, stage_batches, write_overwrite
 
 
 def _songs_batch(songs: DataFrame) -> DataFrame:
@@ -76,21 +75,29 @@ def load_logs(spark: SparkSession, events: DataFrame, songs: DataFrame, output:
     current = stored(spark, target, batch.drop("_o"))
     append_sorted(insert_ignore_rows(current, batch, ["start_time"], ["_o"]), target, ["start_time"])
 
-    rows = star.user_play_rows(events)
-    target = f"{output}/users"
-    current = stored(spark, target, rows.select(*star.USER_COLUMNS))
-    replace_table(
-        upsert_columns(current, rows, ["user_id"], ["first_name", "last_name", "gender"], ["level"], ["_o"]),
-        target,
-    )
+    load_users(spark, events, output, load)
 
     target = f"{output}/songplays"
-    marks = f"{output}/songplay_id_marks"
-    start = stored_max_id(spark, marks, 0, exclude_load=load)
-    fact = star.fact_keyed(events, songs, start=start).withColumn("load", F.lit(load))
+    start = reserve_ids(spark, f"{output}/songplay_id_marks", load, plays(events).count(), 1)
+    fact = star.fact_keyed(events, songs, start=start - 1).withColumn("load", F.lit(load))
     stage_batches(fact, target, "load")
-    written = spark.read.parquet(target).where(F.col("load") == load)
-    record_max_id(spark, marks, load, max(start, max_value(written, "songplay_id", start)))
+
+
+def load_users(spark: SparkSession, events: DataFrame, output: str, load: str) -> None:
+    """Store this load's first and last play of each user, then rebuild the users table from all loads'."""
+    ends = star.user_play_rows(events).groupBy("user_id").agg(
+        F.min(F.struct("_o", "first_name", "last_name", "gender")).alias("first_play"),
+        F.max(F.struct("_o", "level")).alias("last_play"),
+    )
+    ends = ends.withColumn("load", F.lit(load))
+    stage_batches(ends, f"{output}/user_plays", "load")
+    users = (
+        read_or_empty(spark, f"{output}/user_plays", ends.schema)
+        .groupBy("user_id")
+        .agg(F.min("first_play").alias("first_play"), F.max("last_play").alias("last_play"))
+        .select("user_id", "first_play.first_name", "first_play.last_name", "first_play.gender", "last_play.level")
+    )
+    write_overwrite(users, f"{output}/users")
 
 
 def run_keyed_star(

@@ -11,6 +11,7 @@ rerunning on the same input adds none.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +21,11 @@ from starforge.functions.conform import conform
 from starforge.functions.keys import sequence_key
 from starforge.jobs.common import (
     append_sorted,
-    max_value,
     null_safe_anti,
     read_events,
     read_songs,
-    record_max_id,
+    reserve_ids,
     stored,
-    stored_max_id,
 )
 from starforge.operators.merge import new_key_rows
 from starforge.plans import star
@@ -64,12 +63,11 @@ def load_fact(spark: SparkSession, fact: DataFrame, target: str, load: str) -> N
         current = current.where(F.col("start_time").between(low, high) | F.col("start_time").isNull())
     else:
         current = current.where(F.col("start_time").isNull())
-    new_rows = null_safe_anti(batch, current, natural)
-    marks = f"{target}_id_marks"
-    start = stored_max_id(spark, marks, -1)
-    keyed = sequence_key(new_rows, "songplay_id", start=start).select(*star.FACT_COLUMNS)
+    new_rows = materialize(null_safe_anti(batch, current, natural), "warehouse-new")
+    # A load adds rows once and never rewrites them, so each run reserves ids of its own.
+    start = reserve_ids(spark, f"{target}_id_marks", f"{load}-{uuid.uuid4().hex[:12]}", new_rows.count(), 0)
+    keyed = sequence_key(new_rows, "songplay_id", start=start - 1).select(*star.FACT_COLUMNS)
     append_sorted(keyed, target, ["start_time"], by_range=True)
-    record_max_id(spark, marks, load, max(start, max_value(keyed, "songplay_id", start)))
 
 
 def run_warehouse_star(spark: SparkSession, song_input: str, log_input: str, output: str) -> DataFrame:

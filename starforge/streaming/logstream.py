@@ -5,9 +5,8 @@ records which files were taken, so a restarted query neither skips nor reloads a
 file; every batch writes its output under its batch id with dynamic partition
 overwrite, so a retried batch replaces its own output and nothing else.
 Dimensions append the rows of keys they do not hold yet, so a retried batch
-adds nothing twice.  The users table is merged by key through a snapshot in the
-shared checkpoint folder, and merging the same batch twice gives the same table;
-hourly counts keep only the keys each batch changed, under its batch id.
+adds nothing twice.  Users and hourly counts keep only the keys each batch
+changed, under its batch id.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions import time as tf
 from starforge.jobs.common import append_sorted, stored
-from starforge.operators.merge import last_per_key, new_key_rows, upsert_last
+from starforge.operators.merge import last_per_key, new_key_rows
 from starforge.plans import star
 from starforge.plans.checked import time_distinct_from_fact
 from starforge.plans.events import plays
@@ -118,19 +117,23 @@ def users_state(events: DataFrame) -> DataFrame:
 
 
 def users_handler(output: str) -> Callable[[DataFrame, int], None]:
-    """Merge the users updated in a batch into the users table by key."""
+    """Write the users updated in a batch under the batch's id.
+
+    Only changed users are written, and no earlier file is touched, so a batch that
+    breaks off loses no user and its retry replaces what it left.
+    """
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        spark = updated.sparkSession
-        batch = updated.select("user_id", "_f.*", "level")
-        target = f"{output}/users"
-        current = stored(spark, target, batch)
-        merged = upsert_last(current, batch.withColumn("_b", F.lit(batch_id)), ["user_id"], ["_b"])
-        replace_table(merged, target)
+        stage_batches(_with_batch(updated.select("user_id", "_f.*", "level"), batch_id), f"{output}/user_updates", BATCH)
 
     return handle
 
 
+def latest_users(updates: DataFrame) -> DataFrame:
+    """The current users: each one's row from the latest batch that changed it."""
+    return last_per_key(updates, ["user_id"], USER_STATE_COLUMNS[1:], F.col(BATCH))
+
+
 def stream_users_current(
     spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -138,7 +141,7 @@ def stream_users_current(
     prepare_stream(spark)
     good, _ = split_quarantine(log_file_stream(spark, source, max_files_per_trigger))
     run_to_end(users_state(good), users_handler(output), checkpoint, output_mode="update")
-    return spark.read.parquet(f"{output}/users").select(*USER_STATE_COLUMNS)
+    return latest_users(spark.read.parquet(f"{output}/user_updates")).select(*USER_STATE_COLUMNS)
 
 
 # ----------------------------------------------------------- hourly plays

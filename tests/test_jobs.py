@@ -45,6 +45,23 @@ def test_keyed_star_rerun_changes_nothing(spark):
     assert sorted(map(tuple, users.collect())) == sorted(map(tuple, music.users_current(spark, ROOT).collect()))
 
 
+def test_keyed_star_rerun_of_an_earlier_load(spark):
+    split = os.path.join(tempfile.mkdtemp(prefix="run-split-"), "events")
+    events = spark.read.parquet(LOGS)
+    middle = events.approxQuantile("ts", [0.5], 0.01)[0]
+    events.where(F.col("ts") < middle).write.parquet(f"{split}/early")
+    events.where(F.col("ts") >= middle).write.parquet(f"{split}/late")
+    out = _out("keyed-loads")
+    run_keyed_star(spark, SONGS, f"{split}/early", out)
+    rows = run_keyed_star(spark, SONGS, f"{split}/late", out).collect()
+    assert sorted(r.songplay_id for r in rows) == list(range(1, len(rows) + 1))
+    before = _snapshot(spark, out, STAR)
+    run_keyed_star(spark, SONGS, f"{split}/early", out)
+    assert _snapshot(spark, out, STAR) == before
+    users = spark.read.parquet(f"{out}/users")
+    assert sorted(map(tuple, users.collect())) == sorted(map(tuple, music.users_current(spark, ROOT).collect()))
+
+
 def test_warehouse_star_rerun_adds_no_rows(spark):
     out = _out("warehouse")
     ids = sorted(r.songplay_id for r in run_warehouse_star(spark, SONGS, LOGS, out).collect())
