@@ -15,12 +15,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from starforge.jobs.checked import run_checked_star
+from starforge.jobs.checked import run_checked_star, run_delivered_dates
 from starforge.jobs.common import read_songs
-from starforge.jobs.immigration import run_immigration_lake
+from starforge.jobs.immigration import run_immigration_from_csv, run_immigration_lake
 from starforge.jobs.keyed import run_keyed_star
-from starforge.jobs.lake import run_lake_star
-from starforge.jobs.query_tables import run_query_tables
+from starforge.jobs.lake import run_lake_from_files, run_lake_star
+from starforge.jobs.query_tables import run_query_tables, run_query_tables_from_csv
 from starforge.jobs.warehouse import run_warehouse_star
 from starforge.streaming.logstream import stream_star_load
 
@@ -35,6 +35,23 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--output", required=True, help="location of the star tables")
         if name == "checked":
             p.add_argument("--run-date", required=True, help="run date, yyyy-MM-dd")
+            p.add_argument("--reload-dimensions", action="store_true", help="empty the dimensions first")
+    p = sub.add_parser("run-dates", help="checked star load of run dates from delivered log files")
+    p.add_argument("--songs", required=True, help="song records (Parquet)")
+    p.add_argument("--log-files", required=True, help="root of the delivered log files")
+    p.add_argument("--output", required=True)
+    p.add_argument("run_dates", nargs="+", help="run dates, yyyy-MM-dd")
+    p = sub.add_parser("lake-files", help="lake star from delivered song and log files")
+    p.add_argument("--song-files", required=True)
+    p.add_argument("--log-files", required=True)
+    p.add_argument("--output", required=True)
+    p = sub.add_parser("query-tables-csv", help="play extract and lookup tables from delivered event CSV files")
+    p.add_argument("--csv", required=True)
+    p.add_argument("--output", required=True)
+    p = sub.add_parser("immigration-csv", help="immigration lake from delivered side-data CSV files")
+    p.add_argument("--arrivals", required=True, help="arrival records (Parquet)")
+    p.add_argument("--csv", required=True)
+    p.add_argument("--output", required=True)
     p = sub.add_parser("query-tables", help="play extract and lookup tables")
     p.add_argument("--logs", required=True)
     p.add_argument("--output", required=True)
@@ -60,7 +77,18 @@ def main(argv: Sequence[str] | None = None) -> dict:
     elif args.job == "lake":
         result = run_lake_star(spark, args.songs, args.logs, args.output)
     elif args.job == "checked":
-        result = run_checked_star(spark, args.songs, args.logs, args.output, args.run_date)
+        result = run_checked_star(spark, args.songs, args.logs, args.output, args.run_date, args.reload_dimensions)
+    elif args.job == "run-dates":
+        failures = run_delivered_dates(spark, args.songs, args.log_files, args.output, args.run_dates)
+        summary = {"job": args.job, "output": args.output, "failed": failures}
+        print(json.dumps(summary))
+        return summary
+    elif args.job == "lake-files":
+        result = run_lake_from_files(spark, args.song_files, args.log_files, args.output)
+    elif args.job == "query-tables-csv":
+        result = run_query_tables_from_csv(spark, args.csv, args.output)
+    elif args.job == "immigration-csv":
+        result = run_immigration_from_csv(spark, args.arrivals, args.csv, args.output)
     elif args.job == "query-tables":
         result = run_query_tables(spark, args.logs, args.output)
     elif args.job == "immigration":

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ def stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return read_or_empty(spark, path, T.StructType([like.schema[c] for c in like.columns]))
 
 
+def side_by_side(*tasks: Callable[[], None]) -> None:
+    """Run loads of different tables at the same time, so that small ones share the cluster."""
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        for done in [pool.submit(task) for task in tasks]:
+            done.result()
+
+
 def append_sorted(df: DataFrame, path: str, keys: Sequence[str], by_range: bool = False) -> None:
     """Append rows to a table as files sorted on ``keys``.
 

@@ -8,14 +8,19 @@ order, replacing earlier output.  Failed checks are reported, not raised.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge import tables
 from starforge.operators.quality import check_has_rows, check_key_not_null, union_reports
 from starforge.plans import immigration as im
-from starforge.schemas import RAW_ARRIVALS
+from starforge.schemas import AIRPORT_CODES, CITY_DEMOGRAPHICS, CITY_TEMPERATURES, RAW_ARRIVALS
 from starforge.session import prepare, scratch_path
 from starforge.sinks.files import write_overwrite
+from starforge.sources.csv_lines import split_csv_quarantine
+from starforge.sources.json_lines import read_lines_with_numbers
 from starforge.sources.sas import SOURCE_COLUMN, Decoder, ingest_sas, pandas_sas_decoder
 
 # Lake table -> key checked for nulls.
@@ -27,6 +32,14 @@ LAKE_KEYS = {
 }
 
 
+# Name of a delivered file's kind -> its fields and their separator, in the order the lake takes them.
+SIDE_DATA_FILES = {
+    "city-demographics": (CITY_DEMOGRAPHICS, ";"),
+    "city-temperatures": (CITY_TEMPERATURES, ","),
+    "airport-codes": (AIRPORT_CODES, ","),
+}
+
+
 def run_immigration_lake(
     spark: SparkSession,
     input_root: str,
@@ -46,11 +59,20 @@ def run_immigration_lake(
         staged = spark.read.parquet(staging)
     else:
         staged = ingest_sas(spark, sas_glob, staging, RAW_ARRIVALS, decoder).drop(SOURCE_COLUMN)
+    side_data = (tables.load(spark, input_root, n) for n in ("city_demographics", "city_temperatures", "airport_codes"))
+    return write_immigration_lake(staged, *side_data, output)
+
+
+def write_immigration_lake(
+    arrivals: DataFrame, demographics: DataFrame, temperatures: DataFrame, airports: DataFrame, output: str
+) -> DataFrame:
+    """Clean the raw records, replace the four lake tables and return the check report over them."""
+    spark = arrivals.sparkSession
     cleaned = {
-        "immi_fact": im.clean_arrivals(staged),
-        "demog_dim": im.clean_demographics(tables.load(spark, input_root, "city_demographics")),
-        "worldtemp_dim": im.clean_temperatures(tables.load(spark, input_root, "city_temperatures")),
-        "arptcodes_dim": im.clean_airports(tables.load(spark, input_root, "airport_codes")),
+        "immi_fact": im.clean_arrivals(arrivals),
+        "demog_dim": im.clean_demographics(demographics),
+        "worldtemp_dim": im.clean_temperatures(temperatures),
+        "arptcodes_dim": im.clean_airports(airports),
     }
     for name, df in cleaned.items():
         write_overwrite(df, f"{output}/{name}", df.columns)
@@ -62,6 +84,37 @@ def run_immigration_lake(
     return union_reports(reports)
 
 
+def load_side_data_csv(arrivals: DataFrame, lines: DataFrame, output: str) -> DataFrame:
+    """Build the lake from arrival records and lines of delivered CSV files; return one profile per state.
+
+    The kind of a file follows from its name.  Malformed lines are kept under
+    ``output/bad_lines``, the check report under ``output/checks``.
+    """
+    spark = prepare(arrivals.sparkSession)
+    records, bad = [], []
+    for name, (schema, separator) in SIDE_DATA_FILES.items():
+        of_kind = lines.where(F.col("file_name").contains(name))
+        good, malformed = split_csv_quarantine(of_kind, schema, separator)
+        records.append(good.drop("file_name", "line_no"))
+        bad.append(malformed)
+    write_overwrite(reduce(DataFrame.unionByName, bad), f"{output}/bad_lines")
+    write_overwrite(write_immigration_lake(arrivals, *records, output), f"{output}/checks")
+    stored = {name: spark.read.parquet(f"{output}/{name}") for name in LAKE_KEYS}
+    return im.state_profiles(stored["demog_dim"], stored["immi_fact"], stored["arptcodes_dim"])
+
+
+def run_immigration_from_csv(spark: SparkSession, arrivals_input: str, csv_folder: str, output: str) -> DataFrame:
+    """Build the lake from stored arrival records and a folder of delivered CSV files."""
+    arrivals = spark.read.schema(RAW_ARRIVALS).parquet(arrivals_input)
+    return load_side_data_csv(arrivals, read_lines_with_numbers(spark, csv_folder), output)
+
+
+def immigration_lake_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Build the lake from the arrivals and the delivered side data in ``root`` into a fresh location."""
+    lines = tables.load(spark, root, "csv_lines").where(F.col("file_name").startswith("side_data/"))
+    return load_side_data_csv(tables.load(spark, root, "arrivals"), lines, scratch_path(spark, "csv-immigration"))
+
+
 def immigration_lake_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the immigration lake from the raw tables in ``root`` into a fresh location."""
     return run_immigration_lake(spark, root, scratch_path(spark, "immigration"))

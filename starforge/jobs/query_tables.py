@@ -18,7 +18,9 @@ from starforge import tables
 from starforge.jobs.common import read_events
 from starforge.operators.quality import require_same_rows, union_reports
 from starforge.plans import lookups
-from starforge.session import prepare, scratch_path
+from starforge.plans.events import extract_rows
+from starforge.schemas import EVENT_CSV
+from starforge.session import materialize, prepare, scratch_path
 from starforge.sinks.files import (
     CSV_NULL,
     namespace_for,
@@ -26,8 +28,11 @@ from starforge.sinks.files import (
     unescape_null_marker,
     write_clustered,
     write_csv_quoted,
+    write_overwrite,
 )
+from starforge.sources.csv_lines import split_csv_quarantine
 from starforge.sources.files import scan_csv_many
+from starforge.sources.json_lines import read_lines_with_numbers
 
 EXTRACT_SCHEMA = T.StructType(
     [
@@ -62,8 +67,22 @@ def write_extract(extract: DataFrame, path: str) -> DataFrame:
 def run_query_tables(spark: SparkSession, log_input: str, output: str) -> DataFrame:
     """Build the extract and the three lookup tables; return their key counts."""
     prepare(spark)
-    events = read_events(spark, log_input)
-    ordered = lookups.play_extract(events, keep_order=True)
+    written = write_query_tables(lookups.play_extract(read_events(spark, log_input), keep_order=True), output)
+    counts = [
+        spark.table(table).select(*LOOKUP_TABLES[name][0]).distinct().agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")
+        )
+        for name, table in written.items()
+    ]
+    return union_reports(counts)
+
+
+def write_query_tables(ordered: DataFrame, output: str) -> dict[str, str]:
+    """Publish the extract and store the lookup tables; return their catalog names.
+
+    ``ordered`` is the extract with the order column ``_o`` that decides which row of a key wins.
+    """
+    spark = ordered.sparkSession
     extract = ordered.select(*lookups.EXTRACT_COLUMNS)
     require_same_rows(extract, write_extract(extract, f"{output}/play_extract"), "play extract read back")
     built = {
@@ -73,17 +92,40 @@ def run_query_tables(spark: SparkSession, log_input: str, output: str) -> DataFr
     }
     database = namespace_for(output)
     reset_namespace(spark, database, f"{output}/catalog")
-    counts = []
+    written = {}
     for name, (key, bucket) in LOOKUP_TABLES.items():
         table = f"{database}.{name}"
         rest = [c for c in key if c not in bucket] or key
         write_clustered(built[name], table, f"{output}/{name}", bucket, rest)
-        counts.append(
-            spark.table(table).select(*key).distinct().agg(
-                F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")
-            )
-        )
-    return union_reports(counts)
+        written[name] = table
+    return written
+
+
+def load_event_csv(lines: DataFrame, output: str) -> DataFrame:
+    """Build the extract and the lookup tables from lines of event CSV files; return the session table.
+
+    Later lines replace earlier ones of the same key.  Malformed lines, and plays
+    without a whole session and item number, are kept under ``output/bad_lines``.
+    """
+    spark = prepare(lines.sparkSession)
+    records, bad = split_csv_quarantine(lines, EVENT_CSV, keep=("file_name", "line_no", "line"))
+    keyed = F.col("sessionId").try_cast("int").isNotNull() & F.col("itemInSession").try_cast("int").isNotNull()
+    plays = extract_rows(records)
+    write_overwrite(bad.unionByName(plays.where(~keyed).select(*bad.columns)), f"{output}/bad_lines")
+    # Stored, because the extract and the three tables all read it.
+    ordered = lookups.play_extract(plays.where(keyed), keep_order=True, order=F.struct("file_name", "line_no"))
+    return spark.table(write_query_tables(materialize(ordered, "event-csv"), output)["session_items"])
+
+
+def run_query_tables_from_csv(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
+    """Build the lookup tables from a folder of delivered event CSV files."""
+    return load_event_csv(read_lines_with_numbers(spark, csv_folder), output)
+
+
+def query_tables_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Build the lookup tables from the delivered event CSV lines in ``root`` into a fresh location."""
+    lines = tables.load(spark, root, "csv_lines").where(F.col("file_name").startswith("event_data/"))
+    return load_event_csv(lines, scratch_path(spark, "csv-query-tables"))
 
 
 def query_tables_load(spark: SparkSession, root: str) -> DataFrame:

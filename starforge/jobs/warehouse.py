@@ -25,6 +25,7 @@ from starforge.jobs.common import (
     read_events,
     read_songs,
     reserve_ids,
+    side_by_side,
     stored,
 )
 from starforge.operators.merge import new_key_rows
@@ -37,10 +38,13 @@ from starforge.sinks.files import write_overwrite
 DIMENSION_KEYS = {"users": ["user_id"], "songs": ["song_id"], "artists": ["artist_id"], "time": ["start_time"]}
 
 
-def stage(spark: SparkSession, song_input: str, log_input: str, output: str) -> tuple[DataFrame, DataFrame]:
+def stage(events: DataFrame, songs: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Replace both staging tables and return them read back."""
-    write_overwrite(conform(read_events(spark, log_input), STAGING_EVENTS), f"{output}/staging_events")
-    write_overwrite(conform(read_songs(spark, song_input), STAGING_SONGS), f"{output}/staging_songs")
+    spark = events.sparkSession
+    side_by_side(
+        lambda: write_overwrite(conform(events, STAGING_EVENTS), f"{output}/staging_events"),
+        lambda: write_overwrite(conform(songs, STAGING_SONGS), f"{output}/staging_songs"),
+    )
     events = spark.read.parquet(f"{output}/staging_events")
     # The builders read user and session ids as logged; staging already made '' null.
     events = events.withColumn("userId", F.col("userId").cast("string"))
@@ -74,7 +78,7 @@ def run_warehouse_star(spark: SparkSession, song_input: str, log_input: str, out
     """Stage, then load fact and dimensions into ``output``; return songplays read back."""
     prepare(spark)
     checkpoint_root(spark)
-    events, songs = stage(spark, song_input, log_input, output)
+    events, songs = stage(read_events(spark, log_input), read_songs(spark, song_input), output)
     built: Star = warehouse_star(events, songs, with_ids=False)
     load = hashlib.sha1(f"{song_input}|{log_input}".encode()).hexdigest()[:12]
     load_fact(spark, built.songplays, f"{output}/songplays", load)

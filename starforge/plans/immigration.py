@@ -406,6 +406,15 @@ def state_populations(demographics: DataFrame) -> DataFrame:
     )
 
 
+def state_profiles(demographics: DataFrame, arrivals: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per state of the cleaned demographics: its population, arrivals and airports."""
+    by_arrivals = arrivals.groupBy(F.col("arr_state").alias("state_code")).agg(F.count(F.lit(1)).alias("arrivals"))
+    in_us = airports.where(F.col("region_code").startswith("US-"))
+    by_airports = in_us.groupBy(F.expr("substring(region_code, 4)").alias("state_code")).agg(F.count(F.lit(1)).alias("airports"))
+    states = state_populations(demographics.where(F.col("state_code").isNotNull())).drop("race_count")
+    return states.join(by_arrivals, "state_code", "left").join(by_airports, "state_code", "left").fillna(0, ["arrivals", "airports"])
+
+
 def country_yearly_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Yearly mean temperature per country from cleaned monthly city temperatures."""
     t = temperatures_clean(spark, root)

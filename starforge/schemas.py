@@ -78,6 +78,12 @@ STAGING_EVENTS = T.StructType(
     ]
 )
 
+# Fields of the delivered event CSV files, in their order.
+EVENT_CSV = T.StructType(
+    [f for f in LOG_EVENT.fields if f.name not in ("ts", "userAgent", "userId")]
+    + [T.StructField("ts", T.DoubleType()), T.StructField("userId", T.StringType())]
+)
+
 # Staging table for songs.
 STAGING_SONGS = T.StructType(
     [
@@ -144,3 +150,41 @@ STAR_KEYS = {
     "artists": ["artist_id"],
     "time": ["start_time"],
 }
+
+# Delivered side data: cities by race, monthly city temperatures, airports.
+CITY_DEMOGRAPHICS = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("median_age", T.DoubleType()),
+        T.StructField("male_population", T.LongType()),
+        T.StructField("female_population", T.LongType()),
+        T.StructField("total_population", T.LongType()),
+        T.StructField("number_of_veterans", T.LongType()),
+        T.StructField("foreign_born", T.LongType()),
+        T.StructField("average_household_size", T.DoubleType()),
+        T.StructField("state_code", T.StringType()),
+        T.StructField("race", T.StringType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+CITY_TEMPERATURES = T.StructType(
+    [
+        T.StructField("dt", T.TimestampType()),
+        T.StructField("AverageTemperature", T.DoubleType()),
+        T.StructField("AverageTemperatureUncertainty", T.DoubleType()),
+        T.StructField("City", T.StringType()),
+        T.StructField("Country", T.StringType()),
+        T.StructField("Latitude", T.StringType()),
+        T.StructField("Longitude", T.StringType()),
+    ]
+)
+AIRPORT_CODES = T.StructType(
+    [
+        T.StructField(name, T.LongType() if name == "elevation_ft" else T.StringType())
+        for name in (
+            "ident", "type", "name", "elevation_ft", "continent", "iso_country", "iso_region", "municipality",
+            "gps_code", "iata_code", "local_code", "coordinates",
+        )
+    ]
+)

@@ -23,9 +23,11 @@ from starforge.operators.merge import last_per_key, new_key_rows
 from starforge.plans import star
 from starforge.plans.checked import time_distinct_from_fact
 from starforge.plans.events import plays
+from starforge.plans.logfiles import RUN_DATE_TEMPLATE
 from starforge.schemas import LOG_EVENT_FIELDS
 from starforge.session import checkpoint_root, prepare
 from starforge.sinks.files import replace_table, stage_batches
+from starforge.sources.files import templated_path
 from starforge.sources.json_lines import number_lines, split_quarantine
 
 BATCH = "batch_id"
@@ -46,12 +48,17 @@ def prepare_stream(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def log_file_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of (file_name, line_no, line) over JSON Lines files arriving under ``source``."""
+def log_file_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, prefix: str = ""
+) -> DataFrame:
+    """A stream of (file_name, line_no, line) over JSON Lines files arriving under ``source``.
+
+    With ``prefix`` only files whose name starts so are listed and read.
+    """
     reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(source).select(F.col("_metadata.file_path").alias("_path"), "value")
+    files = reader.load(f"{source}/{prefix}*" if prefix else source).select(F.col("_metadata.file_path").alias("_path"), "value")
     return number_lines(files, source)
 
 
@@ -97,6 +104,20 @@ def stream_quarantine(
     return spark.read.parquet(f"{output}/records").drop(BATCH)
 
 
+def stream_run_date(
+    spark: SparkSession, source: str, output: str, checkpoint: str, run_date: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Parse the log files of one run date as they arrive; return all its good records so far.
+
+    Files of other dates may lie in the same place; they are not opened.
+    """
+    prepare(spark)
+    lines = log_file_stream(spark, source, max_files_per_trigger, templated_path(RUN_DATE_TEMPLATE, run_date))
+    run_to_end(lines, quarantine_handler(output), checkpoint)
+    none, _ = split_quarantine(spark.createDataFrame([], "file_name string, line_no long, line string"))
+    return stored(spark, f"{output}/records", none).select(*none.columns)
+
+
 # ------------------------------------------------------------ users
 
 
