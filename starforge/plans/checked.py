@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from starforge import tables
 from starforge.operators import quality as q
 from starforge.plans import music, star
 from starforge.plans.warehouse import Star
-from starforge.session import prepare
+from starforge.session import materialize, prepare
 
 
 def time_distinct_from_fact(fact: DataFrame) -> DataFrame:
@@ -40,7 +42,10 @@ def hashed_star(events: DataFrame, songs: DataFrame) -> Star:
 
 
 def star_constraints(s: Star) -> DataFrame:
-    """Key uniqueness of all five tables, a required start time, and the fact's references."""
+    """Key uniqueness of all five tables, a required start time, and the fact's references.
+
+    Five checks read the fact, so pass a stored one.
+    """
     checks = [q.check_key_unique(df, name, star_key) for name, df, star_key in [
         ("songplays", s.songplays, ["songplay_id"]),
         ("users", s.users, ["user_id"]),
@@ -56,9 +61,11 @@ def star_constraints(s: Star) -> DataFrame:
 
 
 def star_constraints_query(spark: SparkSession, root: str) -> DataFrame:
+    """Store the fact once, then run the nine checks over it and the dimensions."""
     prepare(spark)
     s = hashed_star(tables.load(spark, root, "log_events"), tables.load(spark, root, "song_records"))
-    return star_constraints(s)
+    fact = materialize(s.songplays, "constraints-fact")
+    return star_constraints(replace(s, songplays=fact, time=time_distinct_from_fact(fact)))
 
 
 # Longest text, in bytes, that each text column of the star may hold.

@@ -6,7 +6,7 @@ a DataFrame; the DataFrame-level builders they compose live in ``star``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge import tables
@@ -172,10 +172,11 @@ def song_record_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def play_match_rates(spark: SparkSession, root: str) -> DataFrame:
     """How many plays find a catalogue song under each matching rule.
 
-    Each rule is a lookup on a de-duplicated key set, so no play fans out; the
-    inner-join row count comes from per-key record counts.
+    Plays are counted per song, artist and length first.  Each rule is then a lookup
+    of those on a de-duplicated key set, so none fans out; the inner-join row count
+    comes from per-key record counts.
     """
-    p = plays(_events(spark, root)).select("song", "artist", "length")
+    p = plays(_events(spark, root)).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("_plays"))
     songs = _songs(spark, root)
     by_title = songs.groupBy(F.col("title").alias("song"), F.col("artist_name").alias("artist")).agg(
         F.count(F.lit(1)).alias("_records")
@@ -198,12 +199,19 @@ def play_match_rates(spark: SparkSession, root: str) -> DataFrame:
         .join(rounded, ["song", "artist", "_r"], "left")
         .join(exact, ["song", "artist", "length"], "left")
     )
+
+    def total(value: Column, name: str) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).alias(name)
+
+    def matched(found: str) -> Column:
+        return F.when(F.col(found).isNotNull(), F.col("_plays"))
+
     return j.agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.count("_records").alias("matched_title_artist"),
-        F.count("_rounded").alias("matched_rounded"),
-        F.count("_exact").alias("matched_exact"),
-        F.coalesce(F.sum("_records"), F.lit(0)).cast("long").alias("joined_title_artist"),
+        total(F.col("_plays"), "plays"),
+        total(matched("_records"), "matched_title_artist"),
+        total(matched("_rounded"), "matched_rounded"),
+        total(matched("_exact"), "matched_exact"),
+        total(F.col("_plays") * F.col("_records"), "joined_title_artist"),
     )
 
 

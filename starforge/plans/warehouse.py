@@ -92,15 +92,16 @@ def top_songs_by_location(s: Star, pattern: str = "%PA", k: int = 10) -> DataFra
 
     Grouped by song title and artist name (not ids); an artist stored with two
     rows counts its plays twice.  Ties are broken by song, then artist, nulls last.
+    Plays are counted per song before the joins, which then see one row per song.
     """
-    f = s.songplays.where(F.col("location").like(pattern)).select("start_time", "song_id")
+    plays = s.songplays.where(F.col("location").like(pattern)).groupBy("song_id").agg(F.count("start_time").alias("plays"))
     songs = s.songs.select("song_id", "title", F.col("artist_id").alias("_artist"))
     artists = s.artists.select(F.col("artist_id").alias("_artist"), "name")
     counted = (
-        f.join(songs, "song_id")
+        plays.join(songs, "song_id")
         .join(artists, "_artist")
         .groupBy(F.col("title").alias("song"), F.col("name").alias("artist"))
-        .agg(F.count("start_time").alias("playcount"))
+        .agg(F.sum("plays").alias("playcount"))
     )
     return counted.orderBy(F.desc("playcount"), F.asc_nulls_last("song"), F.asc_nulls_last("artist")).limit(k)
 
@@ -113,16 +114,20 @@ def top_users_by_level(s: Star, level: str = "free", k: int = 10) -> DataFrame:
     """The k (user name, gender, level, month) groups with most plays, users at ``level``.
 
     The users row's level is used, not the play's; the month groups but is not
-    returned, and namesakes share a group.
+    returned, and namesakes share a group.  Plays are counted per user and month
+    before the users join, which then sees no single plays.
     """
     users = s.users.where(F.col("level") == level).select("user_id", "first_name", "last_name", "gender", "level")
-    f = s.songplays.select("user_id", "start_time", "song_id")
-    time = s.time.select("start_time", "month")
+    monthly = (
+        s.songplays.select("user_id", "start_time", "song_id")
+        .join(s.time.select("start_time", "month"), "start_time")
+        .groupBy("user_id", "month")
+        .agg(F.count("song_id").alias("plays"))
+    )
     counted = (
-        f.join(users, "user_id")
-        .join(time, "start_time")
+        monthly.join(users, "user_id")
         .groupBy("first_name", "last_name", "gender", "level", "month")
-        .agg(F.count("song_id").alias("playcount"))
+        .agg(F.sum("plays").alias("playcount"))
     )
     top = counted.orderBy(
         F.desc("playcount"),
