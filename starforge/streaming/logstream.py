@@ -11,7 +11,8 @@ changed, under its batch id.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from starforge.schemas import LOG_EVENT_FIELDS
 from starforge.session import checkpoint_root, prepare
 from starforge.sinks.files import replace_table, stage_batches
 from starforge.sources.files import templated_path
-from starforge.sources.json_lines import number_lines, split_quarantine
+from starforge.sources.json_lines import number_lines, parse_log_lines, split_parsed, split_quarantine
 
 BATCH = "batch_id"
 
@@ -77,6 +78,16 @@ def run_to_end(
     return query
 
 
+@contextmanager
+def parsed_once(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Good records and bad lines of a batch, kept while its outputs are written, so that files are read and parsed once."""
+    parsed = parse_log_lines(lines).persist()
+    try:
+        yield split_parsed(parsed)
+    finally:
+        parsed.unpersist()
+
+
 def _with_batch(df: DataFrame, batch_id: int) -> DataFrame:
     return df.withColumn(BATCH, F.lit(batch_id).cast("long"))
 
@@ -88,9 +99,9 @@ def quarantine_handler(output: str) -> Callable[[DataFrame, int], None]:
     """Per batch: good records to ``records``, bad lines to ``quarantine``."""
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        good, bad = split_quarantine(lines)
-        stage_batches(_with_batch(good, batch_id), f"{output}/records", BATCH)
-        stage_batches(_with_batch(bad, batch_id), f"{output}/quarantine", BATCH)
+        with parsed_once(lines) as (good, bad):
+            stage_batches(_with_batch(good, batch_id), f"{output}/records", BATCH)
+            stage_batches(_with_batch(bad, batch_id), f"{output}/quarantine", BATCH)
 
     return handle
 
@@ -251,19 +262,19 @@ def star_handler(songs: DataFrame, output: str) -> Callable[[DataFrame, int], No
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        good, bad = split_quarantine(lines)
-        stage_batches(_with_batch(bad, batch_id), f"{output}/quarantine", BATCH)
-        events = good.select(*LOG_EVENT_FIELDS)
-        fact = star.fact_hashed(events, songs)
-        stage_batches(_with_batch(fact, batch_id), f"{output}/songplays", BATCH)
-        batch_fact = spark.read.parquet(f"{output}/songplays").where(F.col(BATCH) == batch_id).drop(BATCH)
-        dims = {
-            "users": star.users_distinct(events, plays_only=True),
-            "time": time_distinct_from_fact(batch_fact),
-        }
-        for name, keys in EVENT_DIMENSION_KEYS.items():
-            target = f"{output}/{name}"
-            append_sorted(new_key_rows(stored(spark, target, dims[name]), dims[name], keys), target, keys)
+        with parsed_once(lines) as (good, bad):
+            stage_batches(_with_batch(bad, batch_id), f"{output}/quarantine", BATCH)
+            events = good.select(*LOG_EVENT_FIELDS)
+            fact = star.fact_hashed(events, songs)
+            stage_batches(_with_batch(fact, batch_id), f"{output}/songplays", BATCH)
+            batch_fact = spark.read.parquet(f"{output}/songplays").where(F.col(BATCH) == batch_id).drop(BATCH)
+            dims = {
+                "users": star.users_distinct(events, plays_only=True),
+                "time": time_distinct_from_fact(batch_fact),
+            }
+            for name, keys in EVENT_DIMENSION_KEYS.items():
+                target = f"{output}/{name}"
+                append_sorted(new_key_rows(stored(spark, target, dims[name]), dims[name], keys), target, keys)
 
     return handle
 
