@@ -1,5 +1,4 @@
-"""Reports on listening habits: retention, songs that go together, catalogue repairs
-and recommendations."""
+"""Reports on listening habits: retention, songs that go together and catalogue repairs."""
 
 from __future__ import annotations
 
