@@ -363,13 +363,14 @@ def artist_play_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_listeners_per_song(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct listeners per (song, artist), HyperLogLog++ at 1% error."""
+    """Estimated distinct listeners per (song, artist), with a standard error under 1%.
+
+    The sketches start out as short lists of hashes, so the many songs with few
+    listeners take little memory.
+    """
     p = plays(_events(spark, root)).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
-    return p.groupBy("song", "artist").agg(
-        F.approx_count_distinct(F.when(F.col("userId") != "", F.col("userId")), rsd=0.01)
-        .cast("double")
-        .alias("listeners_estimate")
-    )
+    listeners = F.hll_sketch_agg(F.when(F.col("userId") != "", F.col("userId")), 14)
+    return p.groupBy("song", "artist").agg(F.hll_sketch_estimate(listeners).cast("double").alias("listeners_estimate"))
 
 
 def approx_session_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
