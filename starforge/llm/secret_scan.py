@@ -3,8 +3,9 @@
 Patterns find assigned passwords, access keys and long hexadecimal strings.  Other
 secrets have no fixed form, but random characters rarely join into vocabulary
 entries: a tokenizer needs a token for every one or two of them, against three or
-more in words and names.  Known digests and identifiers look random too and are
-left out.
+more in words and names.  A name or path may be joined to such a secret, so the
+parts of a long string are also judged on their own.  Known digests and identifiers
+look random too and are left out.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -23,18 +25,25 @@ from starforge.tables import load
 KINDS = ("assign", "access", "hex", "random")
 # Characters per token up to which a string counts as random.
 MAX_CHARS_PER_TOKEN = 1.7
+_MIN_LENGTH = 20
+# A secret with separators in it may hold short pieces that look like words, but
+# together they are at most this many characters too long for their tokens.
+_MAX_EXCESS = 5.0
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 # Keyword letters match in either case, ASCII only.
 _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_LONG_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+# An equals sign ends a name or pads a value; no secret goes on behind it.
+_LONG_STRING = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{18,}={0,2}")
+_PIECE = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]+")
 _MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
 # MD5, SHA-1 and SHA-2 in hex, subresource integrity digests, UUIDs.
 _KNOWN = re.compile(
-    r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-    r"|sha(?:256|384|512)-.*|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
+    r"(?i)(?<![0-9a-z])(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
+    r"|sha256-[0-9a-z+/_-]{43}=?|sha384-[0-9a-z+/_-]{64}|sha512-[0-9a-z+/_-]{86}={0,2}"
+    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})(?![0-9a-z])"
 )
 # The split pattern that the vocabulary was made with.
 _TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,15 +65,37 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     )
 
 
+def _random_parts(string: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> Iterator[tuple[int, int]]:
+    """(start, end) of the whole string if it takes unusually many tokens, or else of its parts that do."""
+    pieces = [(*m.span(), max_chars_per_token * len(encoding.encode_ordinary(m[0])) - len(m[0])) for m in _PIECE.finditer(string)]
+    if sum(spare for _, _, spare in pieces) >= 0:
+        yield 0, len(string)
+        return
+    at = 0
+    while at < len(pieces):
+        start, end, total, best, following = pieces[at][0], 0, 0.0, 0.0, at + 1
+        if string[start].isalnum():
+            for number, (_, piece_end, spare) in enumerate(pieces[at:], at + 1):
+                total += spare
+                if total < max(0.0, best - _MAX_EXCESS):
+                    break
+                if total >= best and string[piece_end - 1].isalnum():
+                    end, best, following = piece_end, total, number
+        if end - start >= _MIN_LENGTH:
+            yield start, end
+        at = following
+
+
 def random_spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> list[tuple[int, int, str]]:
     """(start, end, "random") of long strings of letters and digits that take unusually many tokens."""
-    return [
-        (*m.span(), "random")
-        for m in _LONG_STRING.finditer(text)
-        if _MIXED.match(m[0])
-        and not _KNOWN.fullmatch(m[0])
-        and len(m[0]) <= max_chars_per_token * len(encoding.encode_ordinary(m[0]))
-    ]
+    spans = []
+    for m in _LONG_STRING.finditer(text):
+        known = [k.span() for k in _KNOWN.finditer(text, *m.span())]
+        for start, end in zip([m.start(), *(e for _, e in known)], [*(s for s, _ in known), m.end()]):
+            if end - start >= _MIN_LENGTH:
+                parts = _random_parts(text[start:end], encoding, max_chars_per_token)
+                spans += [(start + s, start + e, "random") for s, e in parts if _MIXED.match(text[start + s : start + e])]
+    return spans
 
 
 def find_secrets(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> list[tuple[int, int, str]]:
