@@ -38,7 +38,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 # An equals sign ends a name or pads a value; no secret goes on behind it.
 _LONG_STRING = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{18,}={0,2}")
 _PIECE = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]+")
-_MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+_LETTER = re.compile(r"[A-Za-z]")
+# Short capitals take many tokens too: HAVE_BROKEN_PIPE_BUF.
+_CONSTANT_NAME = re.compile(r"[A-Z]+(?:_[A-Z]+)+")
 # MD5, SHA-1 and SHA-2 in hex, subresource integrity digests, UUIDs.
 _KNOWN = re.compile(
     r"(?i)(?<![0-9a-z])(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
@@ -87,14 +89,21 @@ def _random_parts(string: str, encoding: tiktoken.Encoding, max_chars_per_token:
 
 
 def random_spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> list[tuple[int, int, str]]:
-    """(start, end, "random") of long strings of letters and digits that take unusually many tokens."""
+    """(start, end, "random") of long strings that take unusually many tokens.
+
+    Strings without a letter are numbers, dates or rules between paragraphs.
+    """
     spans = []
     for m in _LONG_STRING.finditer(text):
         known = [k.span() for k in _KNOWN.finditer(text, *m.span())]
         for start, end in zip([m.start(), *(e for _, e in known)], [*(s for s, _ in known), m.end()]):
             if end - start >= _MIN_LENGTH:
                 parts = _random_parts(text[start:end], encoding, max_chars_per_token)
-                spans += [(start + s, start + e, "random") for s, e in parts if _MIXED.match(text[start + s : start + e])]
+                spans += [
+                    (start + s, start + e, "random")
+                    for s, e in parts
+                    if _LETTER.search(text, start + s, start + e) and not _CONSTANT_NAME.fullmatch(text, start + s, start + e)
+                ]
     return spans
 
 
