@@ -16,26 +16,12 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from starforge.llm import licence_texts
 from starforge.llm.text import alphanumeric_words, utf8
 from starforge.tables import load
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Label, notice and the phrase in it that must not be missing.
-NOTICES = (
-    ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2"),
-    ("mit", "released under the mit license", "mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "hereby granted free of charge"),
-    ("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
-    ("gpl-2.0", "licensed under the gnu general public license version 2", "general public license version 2"),
-    ("lgpl", "licensed under the gnu lesser general public license", "lesser general public license"),
-    ("agpl-3.0", "licensed under the gnu affero general public license version 3", "affero general public license"),
-    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
-    ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc"),
-    ("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa"),
-    ("cc-by-4.0", "licensed under cc by 4 0", "cc by 4 0"),
-)
 _RARE_WORDS = 4
 # Share of a notice's word weights that must match in place.
 MIN_SCORE = 0.8
@@ -61,8 +47,8 @@ def document_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> tuple[dict[
 class NoticeIndex:
     """Postings of each notice's rarest words, and all word weights."""
 
-    def __init__(self, frequencies: dict[bytes, int], rows: int, notices=NOTICES, phrases=PHRASES):
-        self.notices = [(label, _split(notice), _split(key)) for label, notice, key in notices]
+    def __init__(self, frequencies: dict[bytes, int], rows: int, notices=None, phrases=PHRASES):
+        self.notices = [(label, _split(notice), _split(key)) for label, notice, key in notices or licence_texts.notices()]
         self.phrases = [(_split(phrase), label) for phrase, label in phrases.items()]
         self.weight = {
             word: math.log((rows + 2) / (frequencies.get(word, 0) + 1)) for _, words, _ in self.notices for word in words
@@ -106,7 +92,7 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     Starts count words from 0.  Null text counts as empty.  Columns other than
     ``doc_id`` and ``text`` are ignored.
     """
-    vocabulary = {word for _, notice, _ in NOTICES for word in _split(notice)}
+    vocabulary = {word for _, notice, _ in licence_texts.notices() for word in _split(notice)}
     index = NoticeIndex(*document_frequencies(docs, vocabulary))
     place = [("label", pa.string()), ("start", pa.int64())]
     found = pa.struct(
