@@ -4,7 +4,8 @@ Runs of words that a document shares with a benchmark item are found by their
 rolling Karp-Rabin hashes.  The longest run is marked as a tile, then the longest
 one that overlaps no tile, and so on.  An item counts as leaked when tiles cover
 enough of its words.  As tiles may stand in any order, a passage is caught when its
-sentences were moved around.
+sentences were moved around.  An item shorter than the shortest tile must stand there
+whole.
 
 Words are lower-cased runs of letters and digits, so punctuation and layout do not
 matter.
@@ -73,7 +74,7 @@ def greedy_tiles(
 
 
 class BenchmarkIndex:
-    """The runs of ``min_words`` words of some benchmark items, by hash."""
+    """The runs of ``min_words`` words of some benchmark items, by hash, and the items that are shorter."""
 
     def __init__(self, items: list[tuple[int | None, bytes]], min_words: int):
         self.min_words = min_words
@@ -82,6 +83,12 @@ class BenchmarkIndex:
             (item_id, np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in _words(text)], np.uint64))
             for item_id, text in items
         ]
+        # Number of words -> words -> items.
+        self.short: dict[int, dict[tuple[int, ...], list[int | None]]] = {}
+        for item_id, words in self.items:
+            if 0 < len(words) < min_words:
+                self.short.setdefault(len(words), {}).setdefault(tuple(words.tolist()), []).append(item_id)
+        self.short_hashes = {n: np.concatenate([rolling_hashes(np.array(w, np.uint64), n) for w in of]) for n, of in self.short.items()}
         hashes = [rolling_hashes(words, min_words) for _, words in self.items]
         every = np.concatenate([np.empty(0, np.uint64), *hashes])
         order = np.argsort(every, kind="stable")
@@ -91,11 +98,18 @@ class BenchmarkIndex:
 
     def leaks(self, text: bytes, min_coverage: float) -> Iterator[dict]:
         """The items that tiles of the text cover to at least ``min_coverage``."""
-        if not len(self.hashes):
+        if not len(self.hashes) and not self.short:
             return
         words = _words(text)
         # Words that no item has are numbered 0.
         document = np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint64, len(words))
+        for length, items in self.short.items():
+            places = np.flatnonzero(np.isin(rolling_hashes(document, length), self.short_hashes[length]))
+            for run in {tuple(document[at : at + length].tolist()) for at in places}:
+                for item_id in items.get(run, ()):
+                    yield {"item_id": item_id, "coverage": 1.0, "tiles": 1}
+        if not len(self.hashes):
+            return
         hashes = rolling_hashes(document, self.min_words)
         found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         at = np.flatnonzero(self.hashes[found] == hashes)
@@ -151,7 +165,7 @@ def benchmark_leaks(
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``.  Null texts count as empty.  Items with fewer than ``min_words`` words
-    are too common to search for and never reported.
+    are reported where they stand whole, and items without words never.
     """
     found = None
     for leaks in _leak_columns(benchmark, min_words, min_coverage):
