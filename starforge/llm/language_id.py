@@ -103,17 +103,24 @@ def build_trees(texts: dict[str, list[bytes]], max_contexts: int = MAX_CONTEXTS)
 
 
 def sample_by_language(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict[str, list[bytes]]:
-    """Whole texts per non-null ``lang``: about ``texts`` each, none longer than ``chars``."""
-    labelled = labelled.where("lang IS NOT NULL")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    """About ``texts`` texts per non-null ``lang``, none longer than ``chars``.
+
+    Languages with fewer texts of that length also give stretches of their longer ones.
+    """
+    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    short = F.length("text") <= chars
+    counted = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.count_if(short).alias("short")).collect()
+    sizes = {row["lang"]: row["short"] if row["short"] >= texts else row["rows"] for row in counted}
+    scarce = [row["lang"] for row in counted if row["short"] < texts]
     if not sizes:
         return {}
     shares = F.create_map(*(F.lit(x) for lang, rows in sizes.items() for x in (lang, texts / rows)))
     # Rows are drawn by a hash, so reruns draw the same.
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
     drawn = (
-        labelled.where((draw < F.try_element_at(shares, F.col("lang"))) & (F.length("text") <= chars))
-        .select("lang", utf8(F.col("text")).alias("text"))
+        labelled.where((draw < F.try_element_at(shares, F.col("lang"))) & (short | F.col("lang").isin(scarce)))
+        .select("lang", utf8(F.col("text").substr(start.cast("int"), F.lit(chars))).alias("text"))
         .limit(2 * texts * len(sizes))
     )
     samples: dict[str, list[bytes]] = {}

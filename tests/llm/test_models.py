@@ -27,6 +27,15 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language_id.predict_languages(questions, docs.limit(0)).collect()} == {"und"}
 
 
+def test_languages_with_long_texts_only_are_learned(spark):
+    rows = [(i, " ".join(words(lang, 20 if lang == "xx" else 6_000)), lang) for i, lang in enumerate(["xx", "yy"] * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    samples = language_id.sample_by_language(docs)
+    assert {lang: len(texts) for lang, texts in samples.items()} == {"xx": 10, "yy": 10}
+    assert {len(text.decode()) for text in samples["yy"]} == {language_id.SAMPLE_CHARS}
+    assert all(r.lang_pred == r.lang for r in language_id.predict_languages(docs, docs).collect())
+
+
 def test_code_lengths_follow_the_escape_rule():
     trees = language_id.build_trees({"aa": [b"ababab"]})
     known, unknown = trees.code_lengths(b"abab")[0], trees.code_lengths(b"bbaa")[0]
