@@ -188,11 +188,13 @@ def repeat_spans(docs: DataFrame, length: int, max_stretches: int = MAX_STRETCHE
         return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), pa.StructArray.from_arrays(flat, names))
 
     cuts = materialize(docs.select("doc", cut("bytes").alias("cuts")), "stretches").select("doc", F.inline("cuts"))
-    shared = (
+    # Stored, so that the join can split an anchor that very many texts share.
+    shared = materialize(
         cuts.groupBy("core")
         .agg(F.count("*").alias("n"), (F.min("stretch") == F.max("stretch")).alias("alike"))
         .where("n > 1")
-        .select("core", "alike")
+        .select("core", "alike"),
+        "shared-anchors",
     )
     hits = materialize(cuts.join(shared, "core"), "shared-stretches")
 
