@@ -41,14 +41,3 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         else:
             cols.append(c.try_cast(field.dataType).alias(field.name))
     return df.select(*cols)
-
-
-def cast_columns(df: DataFrame, spec: list[tuple[str, str, str | None]]) -> DataFrame:
-    """Rename and cast in one projection: ``(source, target, type or None)``."""
-    cols = []
-    for source, target, type_name in spec:
-        c = F.col(source)
-        if type_name is not None:
-            c = c.try_cast(type_name)
-        cols.append(c.alias(target))
-    return df.select(*cols)

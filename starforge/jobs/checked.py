@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import tables
-from starforge.jobs.common import append_sorted, read_events, read_songs, side_by_side, stored
+from starforge.jobs.common import append_sorted, read_events, read_songs, side_by_side, stored_near
 from starforge.jobs.warehouse import stage
 from starforge.operators.merge import new_key_rows
 from starforge.operators.quality import QualityCheckFailed, check_tables, require_passed
@@ -55,7 +55,7 @@ def load_run_date(
         if reload_dimensions:
             load_dimension(dims[name], target, truncate=True)
         else:
-            append_sorted(new_key_rows(stored(spark, target, dims[name]), dims[name], keys), target, keys)
+            append_sorted(new_key_rows(stored_near(spark, target, dims[name], keys), dims[name], keys), target, keys)
 
     side_by_side(*(partial(load_one, name, keys) for name, keys in DIMENSION_KEYS.items()))
     schemas = {"staging_events": STAGING_EVENTS, "staging_songs": STAGING_SONGS}

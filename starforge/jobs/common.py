@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.schemas import LOG_EVENT, SONG_RECORD
-from starforge.sinks.files import read_or_empty, stage_batches
+from starforge.sinks.files import read_or_empty, stage_batches, table_exists
 
 
 def read_songs(spark: SparkSession, path: str) -> DataFrame:
@@ -28,6 +28,27 @@ def stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return read_or_empty(spark, path, T.StructType([like.schema[c] for c in like.columns]))
 
 
+# A batch with up to so many different keys is looked up in a stored table by its keys.
+MAX_LOOKED_UP_KEYS = 10_000
+
+
+def stored_near(
+    spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], max_keys: int = MAX_LOOKED_UP_KEYS
+) -> DataFrame:
+    """The stored rows at ``path`` that a load of ``batch`` may have to compare itself with.
+
+    For a batch with few keys the scan gets them as a filter.  ``append_sorted``
+    writes Bloom filters of the keys, so the row groups that hold none of them are
+    skipped.  For a larger batch it is the whole table.
+    """
+    table = stored(spark, path, batch)
+    if not table_exists(spark, path):
+        return table
+    key = keys[0]
+    wanted = batch.select(key).where(F.col(key).isNotNull()).distinct().limit(max_keys + 1).toArrow()[key].to_pylist()
+    return table.where(F.col(key).isin(wanted)) if len(wanted) <= max_keys else table
+
+
 def side_by_side(*tasks: Callable[[], None]) -> None:
     """Run loads of different tables at the same time, so that small ones share the cluster."""
     with ThreadPoolExecutor(len(tasks)) as pool:
@@ -42,10 +63,15 @@ def append_sorted(df: DataFrame, path: str, keys: Sequence[str], by_range: bool
     the table.  With ``by_range`` each appended file covers one key range (a
     sampling pass decides the ranges); otherwise rows are hashed on the keys,
     which needs no extra pass.  Adaptive execution sizes the partitions, so a
-    small batch writes few files.
+    small batch writes few files.  Keys get Bloom filters, sized by their number
+    of values.
     """
     spread = df.repartitionByRange(*keys) if by_range else df.repartition(*keys)
-    spread.sortWithinPartitions(*keys).write.mode("append").parquet(path)
+    writer = spread.sortWithinPartitions(*keys).write.mode("append").option("parquet.bloom.filter.adaptive.enabled", True)
+    for key in keys:
+        if isinstance(df.schema[key].dataType, (T.StringType, T.IntegerType, T.LongType, T.TimestampType)):
+            writer = writer.option(f"parquet.bloom.filter.enabled#{key}", True)
+    writer.parquet(path)
 
 
 ID_MARKS_SCHEMA = T.StructType(

@@ -26,7 +26,7 @@ from starforge.jobs.common import (
     read_events,
     read_songs,
     reserve_ids,
-    stored,
+    stored_near,
 )
 from starforge.operators.merge import ascending_nulls_last, insert_ignore_rows
 from starforge.plans import star
@@ -60,11 +60,11 @@ def load_songs(spark: SparkSession, songs: DataFrame, output: str) -> None:
     """Insert-or-ignore songs and artists by id."""
     batch = _songs_batch(songs)
     target = f"{output}/songs"
-    current = stored(spark, target, batch.drop("_o"))
+    current = stored_near(spark, target, batch.drop("_o"), ["song_id"])
     append_sorted(insert_ignore_rows(current, batch, ["song_id"], ["_o"]), target, ["song_id"])
     batch = _artists_batch(songs)
     target = f"{output}/artists"
-    current = stored(spark, target, batch.drop("_o"))
+    current = stored_near(spark, target, batch.drop("_o"), ["artist_id"])
     append_sorted(insert_ignore_rows(current, batch, ["artist_id"], ["_o"]), target, ["artist_id"])
 
 
@@ -72,7 +72,7 @@ def load_logs(spark: SparkSession, events: DataFrame, songs: DataFrame, output:
     """Time and users by key, then this load's songplays partition."""
     batch = _time_batch(events)
     target = f"{output}/time"
-    current = stored(spark, target, batch.drop("_o"))
+    current = stored_near(spark, target, batch.drop("_o"), ["start_time"])
     append_sorted(insert_ignore_rows(current, batch, ["start_time"], ["_o"]), target, ["start_time"])
 
     load_users(spark, events, output, load)

@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge import tables
 from starforge.functions.conform import conform
 from starforge.jobs.common import read_events, read_songs
+from starforge.operators.quality import union_reports
 from starforge.plans import immigration as im
 from starforge.plans.music import validate_events
 from starforge.schemas import EVENT_JSON_PATHS, STAGING_EVENTS, STAGING_EVENTS_BY_PATH, STAGING_SONGS
 from starforge.session import prepare, scratch_path
 from starforge.sinks.files import write_overwrite
-from starforge.sources.json_lines import extract_json_paths, split_quarantine
+from starforge.sources.json_lines import bind_json_keys, extract_json_paths, split_quarantine
 
 
 def stage_events(spark: SparkSession, log_input: str, output: str) -> DataFrame:
@@ -70,6 +72,25 @@ def copy_log_lines(spark: SparkSession, lines_input: str, output: str) -> DataFr
     return staged
 
 
+def copy_song_files(files: DataFrame, output: str) -> DataFrame:
+    """Bulk-load delivered song files ``(file_name, text)`` into a replaced staging table.
+
+    Malformed files are kept as they are, ``load_report`` gives the number of loaded
+    and malformed files, and the staging table is returned read back.
+    """
+    spark = prepare(files.sparkSession)
+    columns = T.StructType(sorted(STAGING_SONGS.fields, key=lambda field: field.name))
+    loaded, malformed = bind_json_keys(files.select("file_name", "text"), columns, keep=["file_name"])
+    write_overwrite(loaded, f"{output}/staging_songs")
+    write_overwrite(malformed, f"{output}/malformed_files")
+    counts = [
+        spark.read.parquet(f"{output}/{table}").agg(F.lit(measure).alias("measure"), F.count(F.lit(1)).alias("files"))
+        for measure, table in (("loaded_files", "staging_songs"), ("malformed_files", "malformed_files"))
+    ]
+    write_overwrite(union_reports(counts), f"{output}/load_report")
+    return spark.read.parquet(f"{output}/staging_songs")
+
+
 def quarantine_arrivals(spark: SparkSession, root: str, output: str) -> DataFrame:
     """Every cleaned arrival to the fact table, each broken rule (cic_id, reason) to
     quarantine; return the quarantine read back."""
@@ -106,5 +127,9 @@ def log_lines_json_paths(spark: SparkSession, root: str) -> DataFrame:
     return copy_log_lines(spark, tables.table_path(root, "log_lines"), scratch_path(spark, "copy"))
 
 
+def song_files_bulk_load(spark: SparkSession, root: str) -> DataFrame:
+    return copy_song_files(tables.load(spark, root, "song_files"), scratch_path(spark, "song-files"))
+
+
 def arrivals_validation(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_arrivals(spark, root, scratch_path(spark, "arrivals-validation"))

@@ -27,6 +27,7 @@ from starforge.jobs.common import (
     reserve_ids,
     side_by_side,
     stored,
+    stored_near,
 )
 from starforge.operators.merge import new_key_rows
 from starforge.plans import star
@@ -85,7 +86,7 @@ def run_warehouse_star(spark: SparkSession, song_input: str, log_input: str, out
     for name, keys in DIMENSION_KEYS.items():
         batch = getattr(built, name)
         target = f"{output}/{name}"
-        append_sorted(new_key_rows(stored(spark, target, batch), batch, keys), target, keys)
+        append_sorted(new_key_rows(stored_near(spark, target, batch, keys), batch, keys), target, keys)
     return spark.read.parquet(f"{output}/songplays")
 
 

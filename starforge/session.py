@@ -18,6 +18,8 @@ _SESSION_DEFAULTS = {
     # Read bucketed lookup tables by bucket even for a plain filter, so a lookup
     # by the bucket column opens one bucket's files only.
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    # Parquet keeps statistics of times in this form only, so that scans can skip row groups by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 

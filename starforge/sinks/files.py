@@ -54,11 +54,6 @@ def stage_batches(df: DataFrame, path: str, batch_col: str) -> None:
     )
 
 
-def stage_append(df: DataFrame, path: str) -> None:
-    """Plain append; a rerun appends the same rows again."""
-    df.write.mode("append").parquet(path)
-
-
 def load_fact(df: DataFrame, path: str) -> None:
     """Append a query result to a fact table."""
     df.write.mode("append").parquet(path)
@@ -190,13 +185,6 @@ def write_clustered(
     )
 
 
-def write_range_sorted(df: DataFrame, path: str, sort_by: Sequence[str], partitions: int | None = None) -> None:
-    """Write a table range-partitioned and sorted on ``sort_by`` (a sort key without
-    a distribution key), so each file covers one key range."""
-    ranged = df.repartitionByRange(partitions, *sort_by) if partitions else df.repartitionByRange(*sort_by)
-    ranged.sortWithinPartitions(*sort_by).write.mode("overwrite").parquet(path)
-
-
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 10_000) -> None:
     """Publish a table to a relational database in batched inserts."""
     props = dict(properties or {})

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions import time as tf
-from starforge.jobs.common import append_sorted, stored
+from starforge.jobs.common import append_sorted, stored, stored_near
 from starforge.operators.merge import last_per_key, new_key_rows
 from starforge.plans import star
 from starforge.plans.checked import time_distinct_from_fact
@@ -253,7 +253,7 @@ def load_catalogue_dimensions(songs: DataFrame, output: str) -> None:
     dims = {"songs": star.dim_songs(songs), "artists": star.dim_artists(songs)}
     for name, keys in CATALOGUE_DIMENSION_KEYS.items():
         target = f"{output}/{name}"
-        append_sorted(new_key_rows(stored(spark, target, dims[name]), dims[name], keys), target, keys)
+        append_sorted(new_key_rows(stored_near(spark, target, dims[name], keys), dims[name], keys), target, keys)
 
 
 def star_handler(songs: DataFrame, output: str) -> Callable[[DataFrame, int], None]:
@@ -274,7 +274,7 @@ def star_handler(songs: DataFrame, output: str) -> Callable[[DataFrame, int], No
             }
             for name, keys in EVENT_DIMENSION_KEYS.items():
                 target = f"{output}/{name}"
-                append_sorted(new_key_rows(stored(spark, target, dims[name]), dims[name], keys), target, keys)
+                append_sorted(new_key_rows(stored_near(spark, target, dims[name], keys), dims[name], keys), target, keys)
 
     return handle
 

@@ -172,13 +172,41 @@ def test_bulk_json_loads_by_name_and_by_path(spark):
     root = _tmp("copy-json")
     with open(os.path.join(root, "f.json"), "w") as fh:
         fh.write(json.dumps(dict(SONG, year="1999")) + "\n" + json.dumps(dict(SONG, year="", song_id="SOB")) + "\n{cut\n")
-    typed = copy_json_auto(spark, root, SONG_RECORD)
-    assert sorted((r.song_id, r.year) for r in typed.where("song_id IS NOT NULL").collect()) == [("SOAAA", 1999), ("SOB", None)]
+    typed, malformed = copy_json_auto(spark, root, SONG_RECORD)
+    assert sorted((r.song_id, r.year) for r in typed.collect()) == [("SOAAA", 1999), ("SOB", None)]
+    assert [r.value for r in malformed.collect()] == ["{cut"]
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("y", T.IntegerType())])
     loaded, skipped = copy_json_paths(spark, root, ["$.song_id", "$.year"], schema)
     assert sorted(map(tuple, loaded.collect())) == [("SOAAA", 1999), ("SOB", None)] and skipped.count() == 1
 
 
+def test_bulk_json_load_of_whole_files(spark):
+    from starforge.sources.files import copy_json_auto
+
+    # Made-up files: over several lines, cut off, with text behind the object, with words for numbers.
+    files = {
+        "a.json": "\n" + json.dumps(dict(SONG, extra=1, duration="NaN"), indent=2) + "\n",
+        "b.json": json.dumps(SONG)[:-4],
+        "c.json": json.dumps(SONG) + " {}",
+        "d.json": "[]",
+    }
+    root = _tmp("copy-files")
+    for name, text in files.items():
+        with open(os.path.join(root, name), "w") as fh:
+            fh.write(text)
+    loaded, malformed = copy_json_auto(spark, root, SONG_RECORD, one_per_file=True)
+    assert [(r.file_name, r.song_id, r.duration) for r in loaded.collect()] == [("a.json", "SOAAA", None)]
+    assert {(r.file_name, r.text) for r in malformed.collect()} == {(n, t) for n, t in files.items() if n in ("b.json", "c.json", "d.json")}
+
+
+def test_words_for_numbers_give_null_by_path(spark):
+    from starforge.sources.json_lines import extract_json_paths
+
+    lines = spark.createDataFrame([('{"a": "NaN", "b": " 2.5 "}',), ('{"a": "Infinity", "b": ""}',), ('{"a": 7, "b": "1e2"}',)], "line string")
+    loaded, _ = extract_json_paths(lines, ["$.a", "$.b"], T.StructType.fromDDL("x double, y double"))
+    assert sorted(map(tuple, loaded.collect()), key=repr) == [(7.0, 100.0), (None, 2.5), (None, None)]
+
+
 def test_replace_table_may_read_the_table_it_replaces(spark):
     from starforge.sinks.files import replace_table, table_exists
 
