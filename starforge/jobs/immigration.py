@@ -21,7 +21,7 @@ from starforge.session import prepare, scratch_path
 from starforge.sinks.files import write_overwrite
 from starforge.sources.csv_lines import split_csv_quarantine
 from starforge.sources.json_lines import read_lines_with_numbers
-from starforge.sources.sas import SOURCE_COLUMN, Decoder, ingest_sas, pandas_sas_decoder
+from starforge.sources.sas import SOURCE_COLUMN, ingest_sas, read_sas_files
 
 # Lake table -> key checked for nulls.
 LAKE_KEYS = {
@@ -44,25 +44,53 @@ def run_immigration_lake(
     spark: SparkSession,
     input_root: str,
     output: str,
-    sas_glob: str | None = None,
-    decoder: Decoder = pandas_sas_decoder,
+    sas_folder: str | None = None,
 ) -> DataFrame:
     """Build the lake under ``output`` from the raw tables in ``input_root``; return the check report.
 
     Arrivals come from the ``arrivals`` table of ``input_root``, or, given
-    ``sas_glob``, from monthly SAS files staged one batch per file.
+    ``sas_folder``, from monthly SAS files staged one batch per file.
     """
     prepare(spark)
     staging = f"{output}/staging/arrivals"
-    if sas_glob is None:
+    if sas_folder is None:
         write_overwrite(tables.load(spark, input_root, "arrivals"), staging)
         staged = spark.read.parquet(staging)
     else:
-        staged = ingest_sas(spark, sas_glob, staging, RAW_ARRIVALS, decoder).drop(SOURCE_COLUMN)
+        staged = stage_sas_arrivals(read_sas_files(spark, sas_folder), output)
     side_data = (tables.load(spark, input_root, n) for n in ("city_demographics", "city_temperatures", "airport_codes"))
     return write_immigration_lake(staged, *side_data, output)
 
 
+def stage_sas_arrivals(files: DataFrame, output: str) -> DataFrame:
+    """Stage the records of SAS files ``(file_name, content)``; return all that are staged.
+
+    A file delivered again replaces its records.  Files that don't decode to their
+    end are listed under ``output/unreadable_files`` with what is wrong.
+    """
+    staged, unreadable = ingest_sas(files, f"{output}/staging/arrivals", RAW_ARRIVALS)
+    write_overwrite(unreadable, f"{output}/unreadable_files")
+    return staged.drop(SOURCE_COLUMN)
+
+
+def load_sas_arrivals(files: DataFrame, output: str) -> DataFrame:
+    """Stage SAS files of arrivals, rebuild the cleaned fact from all staged records and return it."""
+    spark = prepare(files.sparkSession)
+    write_overwrite(im.clean_arrivals(stage_sas_arrivals(files, output)), f"{output}/immi_fact")
+    return spark.read.parquet(f"{output}/immi_fact")
+
+
+def run_arrivals_from_sas(spark: SparkSession, sas_folder: str, output: str) -> DataFrame:
+    """Build the arrivals fact from a folder of monthly SAS files."""
+    return load_sas_arrivals(read_sas_files(spark, sas_folder), output)
+
+
+def arrivals_from_sas(spark: SparkSession, root: str) -> DataFrame:
+    """Build the arrivals fact from the delivered SAS files in ``root`` into a fresh location."""
+    files = tables.load(spark, root, "sas_files").select("file_name", F.unbase64("content").alias("content"))
+    return load_sas_arrivals(files, scratch_path(spark, "sas-arrivals"))
+
+
 def write_immigration_lake(
     arrivals: DataFrame, demographics: DataFrame, temperatures: DataFrame, airports: DataFrame, output: str
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge import tables
@@ -415,6 +415,45 @@ def state_profiles(demographics: DataFrame, arrivals: DataFrame, airports: DataF
     return states.join(by_arrivals, "state_code", "left").join(by_airports, "state_code", "left").fillna(0, ["arrivals", "airports"])
 
 
+def affinities(arrivals: DataFrame, labels: DataFrame, demographics: DataFrame) -> DataFrame:
+    """How the states that a country's visitors go to differ in population from where all visitors go.
+
+    Arrivals are counted per country and state first, so the joins with the races of
+    a state see one row per pair, not per arrival.
+    """
+    by_race = demographics.groupBy("state_code", "race").agg(F.sum("count").alias("people"))
+    total = F.sum("people").over(Window.partitionBy("state_code"))
+    shares = by_race.withColumn("total", total).where("total <> 0").select("state_code", "race", (F.col("people") / F.col("total")).alias("share"))
+    visits = (
+        decode_arrivals(arrivals, labels, keep=["arr_state"])
+        .where(F.col("birth_country").isNotNull())
+        .groupBy("birth_country", F.col("arr_state").alias("state_code"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(shares.select("state_code").distinct(), "state_code", "left_semi")
+    )
+    countries = visits.groupBy("birth_country").agg(F.sum("n").alias("arrivals"))
+    # A race without rows in a state has a share of 0 there, so the sums may leave it out.
+    summed = visits.join(shares, "state_code").groupBy("birth_country", "race").agg(F.sum(F.col("n") * F.col("share")).alias("sum"))
+    overall = summed.groupBy("race").agg(F.sum("sum").alias("all_sum"))
+    races = shares.select("race").distinct().join(overall, "race", "left")
+    everyone = countries.agg(F.sum("arrivals")).scalar()
+    # Every country meets every race; both lists are as short as the code lists.
+    pairs = countries.join(races, F.lit(True))
+    race_share = F.coalesce("sum", F.lit(0.0)) / F.col("arrivals")
+    overall_share = F.coalesce("all_sum", F.lit(0.0)) / everyone
+    return (
+        pairs.join(summed, (pairs["birth_country"] == summed["birth_country"]) & pairs["race"].eqNullSafe(summed["race"]), "left")
+        .select(pairs["birth_country"], pairs["race"], "arrivals", race_share.alias("race_share"), overall_share.alias("overall_share"))
+        .withColumn("affinity", F.when(F.col("overall_share") != 0, F.col("race_share") / F.col("overall_share")))
+    )
+
+
+def origin_destination_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Affinity of visitors from each country to states with a larger share of each race."""
+    arrivals, demographics = arrivals_clean(spark, root), demographics_clean(spark, root)
+    return affinities(arrivals, _load(spark, root, "code_labels"), demographics)
+
+
 def country_yearly_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Yearly mean temperature per country from cleaned monthly city temperatures."""
     t = temperatures_clean(spark, root)
@@ -660,3 +699,20 @@ SELECT 'airport_codes', (SELECT count(*) FROM airport_codes),
        (SELECT count(*) FROM ({CLEAN_AIRPORTS_SQL})),
        (SELECT count(*) FROM airport_codes WHERE elevation_ft IS NULL)
 """
+
+AFFINITIES_SQL = f"""
+WITH people AS (
+  SELECT state_code, race, sum("count") AS people FROM ({CLEAN_DEMOGRAPHICS_SQL}) GROUP BY ALL),
+states AS (SELECT state_code, sum(people) AS total FROM people GROUP BY ALL HAVING sum(people) <> 0),
+grid AS (
+  SELECT s.state_code, r.race, coalesce(p.people, 0) / s.total AS share
+  FROM states s CROSS JOIN (SELECT DISTINCT race FROM people JOIN states USING (state_code)) r
+  LEFT JOIN people p ON p.state_code = s.state_code AND p.race = r.race),
+visits AS (
+  SELECT d.birth_country, c.arr_state FROM ({CLEAN_ARRIVALS_SQL}) c JOIN ({DECODED_ARRIVALS_SQL}) d USING (cic_id)
+  WHERE d.birth_country IS NOT NULL AND c.arr_state IN (SELECT state_code FROM states)),
+overall AS (SELECT race, avg(share) AS overall_share FROM visits JOIN grid ON arr_state = state_code GROUP BY race)
+SELECT birth_country, race, count(*) AS arrivals, avg(share) AS race_share, overall_share,
+       avg(share) / nullif(overall_share, 0) AS affinity
+FROM visits JOIN grid ON arr_state = state_code JOIN overall USING (race) GROUP BY birth_country, race, overall_share
+"""

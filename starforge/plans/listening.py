@@ -109,7 +109,113 @@ def song_match_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return nearest_titles(unmatched_songs(spark, root), tables.load(spark, root, "song_records"))
 
 
+# ------------------------------------------------------------------ thumbs
+
+
+def approval(events: DataFrame) -> DataFrame:
+    """Thumbs up and down per song, each credited to the play before it in its session.
+
+    Where plays share the item number, the lowest named song is taken.  A thumb
+    behind a play without a named song counts nowhere.
+    """
+    named = F.when(F.col("song").isNotNull() & F.col("artist").isNotNull(), F.struct("song", "artist"))
+    steps = (
+        events.where(F.col("page").isin("NextSong", "Thumbs Up", "Thumbs Down"))
+        .groupBy("sessionId", "itemInSession", "page")
+        .agg(F.min(named).alias("played"))
+    )
+    # A struct around the song tells a play without one from no play at all.
+    play = F.when(F.col("page") == "NextSong", F.struct("played"))
+    earlier = Window.partitionBy("sessionId").orderBy("itemInSession").rangeBetween(Window.unboundedPreceding, -1)
+    thumbs = (
+        steps.withColumn("before", F.last(play, ignorenulls=True).over(earlier))
+        .where(F.col("page") != "NextSong")
+        .select("page", "before.played.*")
+        .where("song IS NOT NULL")
+    )
+    up, down = (F.count_if(F.col("page") == page) for page in ("Thumbs Up", "Thumbs Down"))
+    return thumbs.groupBy("song", "artist").agg(
+        up.alias("thumbs_up"), down.alias("thumbs_down"), (up / F.count(F.lit(1))).alias("approval")
+    )
+
+
+def song_approval(spark: SparkSession, root: str) -> DataFrame:
+    return approval(_events(spark, root))
+
+
+# ------------------------------------------------------------------ churn
+
+
+def churn_features(events: DataFrame) -> DataFrame:
+    """Each user's behaviour before they cancelled (or all of it), and whether they did.
+
+    Nothing from the cancellation on is counted, so the outcome does not leak into
+    the features.
+    """
+    rows = events.where(F.col("userId") != "").distinct()
+    cancelled = (
+        rows.where(F.col("page") == "Cancellation Confirmation").groupBy("userId").agg(F.min("ts").alias("cancelled_at"))
+    )
+    before = F.col("cancelled_at").isNull() | (F.col("ts") < F.col("cancelled_at"))
+    is_play = before & (F.col("page") == "NextSong")
+    named = is_play & F.col("song").isNotNull() & F.col("artist").isNotNull()
+    counted = {
+        "thumbs_up": "Thumbs Up",
+        "thumbs_down": "Thumbs Down",
+        "adverts": "Roll Advert",
+        "playlist_adds": "Add to Playlist",
+        "friends_added": "Add Friend",
+    }
+    day = tf.millis_to_timestamp("ts").cast("date")
+    return (
+        rows.join(cancelled, "userId", "left")
+        .groupBy(F.col("userId").alias("user_id"))
+        .agg(
+            F.bool_or(F.col("cancelled_at").isNotNull()).alias("churned"),
+            F.count_distinct(F.when(before, F.col("sessionId"))).alias("sessions"),
+            F.count_distinct(F.when(before, day)).alias("active_days"),
+            F.count_if(is_play).alias("plays"),
+            F.count_distinct(F.when(named, F.struct("song", "artist"))).alias("songs"),
+            *(F.count_if(before & (F.col("page") == page)).alias(name) for name, page in counted.items()),
+            F.try_divide(F.count_if(is_play & (F.col("level") == "paid")), F.count_if(is_play)).alias("paid_share"),
+        )
+    )
+
+
+def churn_training_set(spark: SparkSession, root: str) -> DataFrame:
+    return churn_features(_events(spark, root))
+
+
 # Reference SQL (DuckDB).
+SONG_APPROVAL_SQL = """
+WITH thumbs AS (
+  SELECT DISTINCT sessionId, itemInSession, page FROM log_events WHERE page IN ('Thumbs Up', 'Thumbs Down')),
+plays AS (
+  SELECT sessionId, itemInSession, min({'song': song, 'artist': artist}) FILTER (song IS NOT NULL AND artist IS NOT NULL) AS played
+  FROM log_events WHERE page = 'NextSong' GROUP BY ALL),
+credited AS (
+  SELECT t.page, p.played FROM thumbs t ASOF JOIN plays p ON t.sessionId = p.sessionId AND t.itemInSession > p.itemInSession)
+SELECT played.song AS song, played.artist AS artist, count(*) FILTER (page = 'Thumbs Up') AS thumbs_up,
+       count(*) FILTER (page = 'Thumbs Down') AS thumbs_down, count(*) FILTER (page = 'Thumbs Up') / count(*) AS approval
+FROM credited WHERE played IS NOT NULL GROUP BY ALL
+"""
+
+CHURN_FEATURES_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM log_events WHERE userId <> ''),
+ends AS (
+  SELECT userId, min(ts) FILTER (page = 'Cancellation Confirmation') AS cancelled_at FROM rows GROUP BY userId),
+before AS (SELECT r.* FROM rows r JOIN ends e USING (userId) WHERE e.cancelled_at IS NULL OR r.ts < e.cancelled_at)
+SELECT e.userId AS user_id, e.cancelled_at IS NOT NULL AS churned, count(DISTINCT sessionId) AS sessions,
+       count(DISTINCT CAST(epoch_ms(ts) AS DATE)) AS active_days, count(*) FILTER (page = 'NextSong') AS plays,
+       count(DISTINCT {'song': song, 'artist': artist})
+         FILTER (page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL) AS songs,
+       count(*) FILTER (page = 'Thumbs Up') AS thumbs_up, count(*) FILTER (page = 'Thumbs Down') AS thumbs_down,
+       count(*) FILTER (page = 'Roll Advert') AS adverts, count(*) FILTER (page = 'Add to Playlist') AS playlist_adds,
+       count(*) FILTER (page = 'Add Friend') AS friends_added,
+       count(*) FILTER (page = 'NextSong' AND level = 'paid') / nullif(count(*) FILTER (page = 'NextSong'), 0) AS paid_share
+FROM ends e LEFT JOIN before b USING (userId) GROUP BY e.userId, e.cancelled_at
+"""
+
 RETENTION_SQL = """
 WITH weeks AS (
   SELECT DISTINCT userId, CAST(date_trunc('week', epoch_ms(ts)) AS DATE) AS week FROM log_events

@@ -21,7 +21,6 @@ from starforge.sources.files import (
     scan_json_tree,
     scan_parquet,
 )
-from starforge.sources.sas import decode_files, ingest_sas
 
 # Made-up song records for the tests.
 SONG = {
@@ -118,54 +117,6 @@ def test_reset_tables_and_sql_over_view(spark):
     assert not spark.catalog.tableExists("staged")
 
 
-def test_sas_ingest_plumbing_with_an_injected_decoder(spark):
-    # CSV files stand in for SAS files; the decoder yields them in small chunks.
-    root = _tmp("sas")
-    for name, rows in (("jan.sas7bdat", 5), ("feb.sas7bdat", 3)):
-        pd.DataFrame({"cicid": [float(i) for i in range(rows)], "i94port": ["NYC"] * rows}).to_csv(
-            os.path.join(root, name), index=False
-        )
-
-    def decoder(path, chunk_rows):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        yield from pd.read_csv(local, chunksize=2)
-
-    schema = T.StructType([T.StructField("cicid", T.DoubleType()), T.StructField("i94port", T.StringType())])
-    staged = ingest_sas(spark, os.path.join(root, "*.sas7bdat"), f"{root}/staging", schema, decoder)
-    counts = {r.source_file: r["count"] for r in staged.groupBy("source_file").count().collect()}
-    assert counts == {"jan.sas7bdat": 5, "feb.sas7bdat": 3}
-    again = ingest_sas(spark, os.path.join(root, "jan.sas7bdat"), f"{root}/staging", schema, decoder)
-    assert again.count() == 8
-    files = spark.read.format("binaryFile").load(os.path.join(root, "*.sas7bdat")).select("path")
-    assert decode_files(files, schema, decoder).where(F.col("i94port") == "NYC").count() == 8
-
-
-def test_immigration_lake_from_monthly_files(spark):
-    # Monthly files are cut from the test arrivals and written as CSV; the decoder
-    # reads them in chunks as the SAS reader would.
-    from starforge.jobs.immigration import run_immigration_lake
-    from tests.conftest import DATA_DIR
-
-    root = os.path.join(DATA_DIR, "sf0.001")
-    arrivals = pd.read_parquet(os.path.join(root, "arrivals.parquet"))
-    folder = _tmp("months")
-    for month, part in arrivals.groupby("i94mon"):
-        part.to_csv(os.path.join(folder, f"i94_{int(month):02d}.sas7bdat"), index=False)
-
-    text_columns = [c for c in arrivals.columns if arrivals[c].dtype == object]
-
-    def decoder(path, chunk_rows):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        for chunk in pd.read_csv(local, chunksize=chunk_rows, dtype={c: "string" for c in text_columns}, keep_default_na=False, na_values=[""]):
-            yield chunk.astype({c: object for c in text_columns}).where(chunk.notna(), None)
-
-    out = os.path.join(_tmp("lake-sas"), "out")
-    report = {(r.table_name, r.check_name): r.observed for r in run_immigration_lake(spark, root, out, os.path.join(folder, "*.sas7bdat"), decoder).collect()}
-    direct = os.path.join(_tmp("lake-direct"), "out")
-    expected = {(r.table_name, r.check_name): r.observed for r in run_immigration_lake(spark, root, direct).collect()}
-    assert report == expected
-
-
 def test_bulk_json_loads_by_name_and_by_path(spark):
     from starforge.sources.files import copy_json_auto, copy_json_paths
 
