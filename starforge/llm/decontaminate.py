@@ -4,8 +4,8 @@ Runs of words that a document shares with a benchmark item are found by their
 rolling Karp-Rabin hashes.  The longest run is marked as a tile, then the longest
 one that overlaps no tile, and so on.  An item counts as leaked when tiles cover
 enough of its words.  As tiles may stand in any order, a passage is caught when its
-sentences were moved around.  An item shorter than the shortest tile must stand there
-whole.
+sentences were moved around.  Short items share most of their words with other
+texts of their kind ("What is the capital of …"), so they must stand there whole.
 
 Words are lower-cased runs of letters and digits, so punctuation and layout do not
 matter.
@@ -27,6 +27,10 @@ from starforge.tables import load
 
 MIN_TILE_WORDS = 5
 MIN_COVERAGE = 0.5
+# Items with fewer words must be covered whole.
+WHOLE_BELOW_WORDS = 10
+# Items with fewer words ("yes") are no evidence that a text leaks a benchmark, so no text is dropped for them.
+MIN_EVIDENCE_WORDS = 5
 # The benchmark is sent to all workers in blocks of about this many bytes of text.
 _BLOCK_BYTES = 4_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -133,7 +137,7 @@ class BenchmarkIndex:
             item_id, item_words = self.items[number]
             tiles = greedy_tiles(of_item, document, item_words, self.min_words)
             covered = sum(tile[0] for tile in tiles)
-            if covered >= min_coverage * len(item_words):
+            if covered >= (1 if len(item_words) < WHOLE_BELOW_WORDS else min_coverage) * len(item_words):
                 yield {"item_id": item_id, "coverage": covered / len(item_words), "tiles": len(tiles)}
 
 
@@ -148,13 +152,14 @@ def _leaks_of(index: Broadcast, min_coverage: float) -> Column:
     return leaks(utf8(F.col("text")))
 
 
-def _leak_columns(benchmark: DataFrame, min_words: int, min_coverage: float) -> Iterator[Column]:
-    """For each block of the benchmark, the column of its items that ``text`` leaks."""
+def _leak_columns(benchmark: DataFrame, min_words: int, min_coverage: float, min_item_words: int = 1) -> Iterator[Column]:
+    """For each block of the benchmark, the column of its items of ``min_item_words`` words or more that ``text`` leaks."""
     items = benchmark.select("item_id", utf8(F.col("text")).alias("text"))
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // _BLOCK_BYTES + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        index = BenchmarkIndex([(row["item_id"], bytes(row["text"])) for row in rows], min_words)
+        items_of_block = [(row["item_id"], bytes(row["text"])) for row in rows]
+        index = BenchmarkIndex([item for item in items_of_block if len(_words(item[1])) >= min_item_words], min_words)
         yield _leaks_of(benchmark.sparkSession.sparkContext.broadcast(index), min_coverage)
 
 
@@ -164,8 +169,10 @@ def benchmark_leaks(
     """One row per document and leaked item: doc_id, item_id, coverage (share of the item's words) and tiles.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
-    ``text``.  Null texts count as empty.  Items with fewer than ``min_words`` words
-    are reported where they stand whole, and items without words never.
+    ``text``.  Null texts count as empty.  Items with fewer than ``WHOLE_BELOW_WORDS``
+    words are reported where they stand whole, and items without words never.  An
+    empty table of either kind gives an empty result, and repeated rows are reported
+    each.
     """
     found = None
     for leaks in _leak_columns(benchmark, min_words, min_coverage):
@@ -175,10 +182,14 @@ def benchmark_leaks(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_TILE_WORDS, min_coverage: float = MIN_COVERAGE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_words: int = MIN_TILE_WORDS,
+    min_coverage: float = MIN_COVERAGE,
+    min_evidence_words: int = MIN_EVIDENCE_WORDS,
 ) -> DataFrame:
-    """The rows of ``docs`` that leak no benchmark item."""
-    for leaks in _leak_columns(benchmark, min_words, min_coverage):
+    """The rows of ``docs`` that leak no benchmark item of at least ``min_evidence_words`` words."""
+    for leaks in _leak_columns(benchmark, min_words, min_coverage, min_evidence_words):
         docs = docs.where(F.size(leaks) == 0)
     return docs
 

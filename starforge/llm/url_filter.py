@@ -128,9 +128,13 @@ def judge_pages(
     edges = links.select(F.lit("trust").alias("flow"), "source", "target").unionByName(
         links.select(F.lit("distrust").alias("flow"), F.col("target").alias("source"), F.col("source").alias("target"))
     )
-    signed = F.when(F.col("flow") == "distrust", F.col("rank")).otherwise(-F.col("rank"))
+    ranks = materialize(rank_hosts(edges, seeds), "host-ranks")
+    # The flows lose different shares at hosts without links, so each is brought to a sum of 1.
+    flows = ranks.groupBy("flow").agg(F.sum("rank").alias("total"))
+    share_of_flow = F.col("rank") / F.col("total")
+    signed = F.when(F.col("flow") == "distrust", share_of_flow).otherwise(-share_of_flow)
     scores = (
-        rank_hosts(edges, seeds)
+        ranks.join(flows, "flow")
         .groupBy("host")
         .agg((F.sum(signed) * F.lit(hosts.count())).alias("distrust"))
     )
