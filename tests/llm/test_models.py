@@ -60,3 +60,20 @@ def test_toxic_texts_are_found_also_with_gaps(spark):
     assert all((scores[i] >= 0.5) == bool(i % 2) for i in range(300, 400))
     assert scores[500] > 0.5 > max(scores[501], scores[502], scores[503])
     assert toxicity.score_toxicity(docs.limit(3), docs, labels.limit(0)).count() == 3
+
+
+def test_insults_made_of_ordinary_words_are_found():
+    # Made-up insults: phrases whose words also stand in clean texts, alone and in other company.
+    rng = np.random.default_rng(8)
+    ordinary = [*words("xx", 40), "old", "green", "lamp"]
+
+    def text(toxic):
+        found = list(rng.choice(ordinary, 40))
+        at = int(rng.integers(40))
+        return " ".join(found[:at] + ["old green lamp" if toxic else "lamp old green"] + found[at:])
+
+    texts = [(text(label), int(label)) for label in rng.random(800) < 0.25]
+    model = toxicity.train(texts[:600])
+    found = [(model.score(text) >= 0.5) == bool(label) for text, label in texts[600:]]
+    assert np.mean(found) > 0.97
+    assert model.score("so old gre.en lamp") > 0.5 > model.score("green old lamp")
