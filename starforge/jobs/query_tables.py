@@ -53,7 +53,8 @@ EXTRACT_SCHEMA = T.StructType(
 # Table -> (its key; the leading key columns it is bucketed on).
 LOOKUP_TABLES = {
     "session_items": (["session_id", "item_in_session"], ["session_id"]),
-    "user_session_items": (["user_id", "session_id", "item_in_session"], ["user_id", "session_id"]),
+    # By user only, as Spark prunes buckets by a single column; the files are sorted by session.
+    "user_session_items": (["user_id", "session_id", "item_in_session"], ["user_id"]),
     "song_listeners": (["song", "user_id"], ["song"]),
 }
 
@@ -178,7 +179,7 @@ def plays_by_session_item(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plays_by_user_session(spark: SparkSession, root: str) -> DataFrame:
-    """A user's session playlist per (user, session, item), stored bucketed on user and session."""
+    """A user's session playlist per (user, session, item), stored bucketed on user and sorted on session."""
     return spark.table(_stored_lookup(spark, root, "user_session_items"))
 
 
@@ -197,26 +198,45 @@ def _empty_like(df: DataFrame) -> DataFrame:
     return df.where(F.lit(False))
 
 
+def lookup_table(output: str, name: str) -> str:
+    """The catalog name of a lookup table that ``run_query_tables`` stored under ``output``."""
+    return f"{namespace_for(output)}.{name}"
+
+
+def song_at(spark: SparkSession, table: str, session: int, item: int) -> DataFrame:
+    """Artist, song and length at one session and item of a stored table."""
+    key = {"session_id": session, "item_in_session": item}
+    return lookups.read_partition_ordered(spark, table, key, ["item_in_session"]).select("artist", "song", "length")
+
+
+def playlist_of(spark: SparkSession, table: str, user: int, session: int) -> DataFrame:
+    """One user's session in item order, from a stored table."""
+    rows = lookups.read_partition_ordered(spark, table, {"user_id": user, "session_id": session}, ["item_in_session"])
+    return rows.select("item_in_session", "artist", "song", "first_name", "last_name")
+
+
+def listeners_of(spark: SparkSession, table: str, title: str) -> DataFrame:
+    """Every user who listened to a title, from a stored table."""
+    return lookups.read_partition_ordered(spark, table, {"song": title}, ["user_id"]).select("user_id", "first_name", "last_name")
+
+
 def song_at_session_item_lookup(
     spark: SparkSession, root: str, session: int | None = None, item: int | None = None
 ) -> DataFrame:
-    """Artist, song and length at one session and item, read from the stored table by key."""
+    """Store the table and look up one session and item (by default the start of the busiest session)."""
     table = _stored_lookup(spark, root, "session_items")
     if session is None or item is None:
         start = _busiest_start(spark, root)
         if start is None:
             return _empty_like(spark.table(table).select("artist", "song", "length"))
         session, item = start.session_id, start.item_in_session
-    rows = lookups.read_partition_ordered(
-        spark, table, {"session_id": session, "item_in_session": item}, ["item_in_session"]
-    )
-    return rows.select("artist", "song", "length")
+    return song_at(spark, table, session, item)
 
 
 def session_playlist_lookup(
     spark: SparkSession, root: str, user: int | None = None, session: int | None = None
 ) -> DataFrame:
-    """One user's session in item order, read from the stored table by key."""
+    """Store the table and look up one user's session (by default the busiest one)."""
     table = _stored_lookup(spark, root, "user_session_items")
     cols = ["item_in_session", "artist", "song", "first_name", "last_name"]
     if user is None or session is None:
@@ -224,12 +244,11 @@ def session_playlist_lookup(
         if start is None or start.user_id is None:
             return _empty_like(spark.table(table).select(*cols))
         user, session = start.user_id, start.session_id
-    rows = lookups.read_partition_ordered(spark, table, {"user_id": user, "session_id": session}, ["item_in_session"])
-    return rows.select(*cols)
+    return playlist_of(spark, table, user, session)
 
 
 def song_listeners_lookup(spark: SparkSession, root: str, title: str | None = None) -> DataFrame:
-    """Every user who listened to a title, read from the stored table by key."""
+    """Store the table and look up a title's listeners (by default of the busiest session's first song)."""
     table = _stored_lookup(spark, root, "song_listeners")
     cols = ["user_id", "first_name", "last_name"]
     if title is None:
@@ -237,4 +256,4 @@ def song_listeners_lookup(spark: SparkSession, root: str, title: str | None = No
         if start is None or start.song is None:
             return _empty_like(spark.table(table).select(*cols))
         title = start.song
-    return lookups.read_partition_ordered(spark, table, {"song": title}, ["user_id"]).select(*cols)
+    return listeners_of(spark, table, title)

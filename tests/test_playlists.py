@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starforge import tables
+from starforge.jobs import query_tables
 from starforge.jobs.playlists import latest_sessions, load_day, playlist_rows, playlist_table, session_playlist
 from starforge.session import scratch_path
 
@@ -53,3 +54,21 @@ def test_table_is_found_at_its_location_again(spark, odd):
     assert before and sorted(map(tuple, latest_sessions(spark, location).collect()), key=repr) == before
     plan = session_playlist(spark, location, 7, 1)._jdf.queryExecution().toString()
     assert "SelectedBucketsCount: 1 out of 8" in plan
+
+
+def test_lookups_read_one_bucket_of_tables_stored_before(spark, odd):
+    output = scratch_path(spark, "stored-lookups")
+    query_tables.run_query_tables(spark, tables.table_path(odd, "log_events"), output)
+    items, playlists, listeners = (
+        query_tables.lookup_table(output, name) for name in ("session_items", "user_session_items", "song_listeners")
+    )
+    one = spark.table(playlists).where("song IS NOT NULL").first()
+    found = [
+        query_tables.song_at(spark, items, one.session_id, one.item_in_session),
+        query_tables.playlist_of(spark, playlists, one.user_id, one.session_id),
+        query_tables.listeners_of(spark, listeners, one.song),
+    ]
+    assert one.song in {r.song for r in found[1].collect()}
+    assert found[0].count() == 1 and one.user_id in {r.user_id for r in found[2].collect()}
+    for rows in found:
+        assert "SelectedBucketsCount: 1 out of" in rows._jdf.queryExecution().toString()
