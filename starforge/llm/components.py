@@ -12,8 +12,12 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _attach_to_smallest(neighbours: DataFrame, kept: str) -> DataFrame:
-    """Link the chosen neighbours of each node (``low``) to the smallest of them and the node."""
-    smallest = neighbours.groupBy("low").agg(F.min("high").alias("smallest"))
+    """Link the chosen neighbours of each node (``low``) to the smallest of them and the node.
+
+    The smallest neighbours are stored, so that the join can split a node with very
+    many neighbours.  It could not above the aggregate itself.
+    """
+    smallest = materialize(neighbours.groupBy("low").agg(F.min("high").alias("smallest")), "smallest-neighbours")
     return (
         neighbours.join(smallest, "low")
         .withColumn("smallest", F.least("low", "smallest"))
@@ -40,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     before = None
     while True:
-        large = _attach_to_smallest(_both_ways(links), "high > low")
+        large = materialize(_attach_to_smallest(_both_ways(links), "high > low"), "larger-neighbours")
         # In the second half each node looks at its smaller neighbours only and joins them.
         smaller = large.select(F.col("high").alias("low"), F.col("low").alias("high"))
         small = _attach_to_smallest(smaller.unionByName(smaller.select("low", F.col("low").alias("high"))), "true")

@@ -171,7 +171,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
 
     ``component_id`` is the smallest ``doc_id`` reachable over links between
     fingerprints, the document's own included (null if all ids of a component are
-    null).  ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
+    null).  ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  An empty
+    table gives an empty result.
     """
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))

@@ -86,9 +86,11 @@ def rank_hosts(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, rou
 
     ``edges (flow, source, target)`` and ``seeds (flow, host)``.  A round passes
     ``damping`` of each rank on in equal parts; the seeds share the rest.  What hosts
-    without links would pass on is dropped, which scales a flow's ranks alike.
+    without links would pass on is dropped, which scales a flow's ranks alike.  Degrees
+    and each round's ranks are stored, so that the joins can split a host with very
+    many edges.
     """
-    degrees = edges.groupBy("flow", "source").agg(F.count("*").alias("degree"))
+    degrees = materialize(edges.groupBy("flow", "source").agg(F.count("*").alias("degree")), "host-degrees")
     edges = materialize(edges.join(degrees, ["flow", "source"]), "host-edges")
     sizes = seeds.groupBy("flow").agg(F.count("*").alias("seeds"))
     jump = materialize(seeds.join(sizes, "flow").select("flow", "host", (1 / F.col("seeds")).alias("rank")), "seeds")
@@ -98,7 +100,7 @@ def rank_hosts(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, rou
         passed = edges.join(ranks.withColumnRenamed("host", "source"), ["flow", "source"]).select(
             "flow", F.col("target").alias("host"), (F.col("rank") * damping / F.col("degree")).alias("rank")
         )
-        ranks = passed.unionByName(restart).groupBy("flow", "host").agg(F.sum("rank").alias("rank"))
+        ranks = materialize(passed.unionByName(restart).groupBy("flow", "host").agg(F.sum("rank").alias("rank")), "host-ranks")
     return ranks
 
 
@@ -128,7 +130,7 @@ def judge_pages(
     edges = links.select(F.lit("trust").alias("flow"), "source", "target").unionByName(
         links.select(F.lit("distrust").alias("flow"), F.col("target").alias("source"), F.col("source").alias("target"))
     )
-    ranks = materialize(rank_hosts(edges, seeds), "host-ranks")
+    ranks = rank_hosts(edges, seeds)
     # The flows lose different shares at hosts without links, so each is brought to a sum of 1.
     flows = ranks.groupBy("flow").agg(F.sum("rank").alias("total"))
     share_of_flow = F.col("rank") / F.col("total")

@@ -17,12 +17,13 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starforge.llm.text import utf8
-from starforge.session import scratch_path
+from starforge.session import materialize, scratch_path
 from starforge.tables import load
 
 SEGMENT_BYTES = 65_536
@@ -105,10 +106,19 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
     """Write ``pages (page_id, url, html)`` as gzipped WARC files into the new folder ``path``.
 
     Null html is an empty payload.  Payloads shorter than ``min_revisit_bytes`` are
-    always stored in full.  Pages that share both id and payload are all responses.
+    always stored in full.  Pages that share both id and payload are all responses.  An
+    empty table gives archives without records.
     """
     payloads = pages.select("page_id", "url", utf8(F.col("html")).alias("payload")).withColumn("digest", F.sha1("payload"))
-    firsts = payloads.where(F.length("payload") >= min_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first_id"))
+    # Only digests that repeat matter. They are stored, so that the join can split a payload that very many pages share.
+    firsts = materialize(
+        payloads.where(F.length("payload") >= min_revisit_bytes)
+        .groupBy("digest")
+        .agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages"))
+        .where("pages > 1")
+        .select("digest", "first_id"),
+        "first-pages",
+    )
 
     @F.arrow_udf("array<binary>")
     def records(ids: pa.Array, urls: pa.Array, bodies: pa.Array, firsts: pa.Array) -> pa.Array:
@@ -162,7 +172,9 @@ def _gunzip(content: bytes) -> bytes:
     return b"".join(parts)
 
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _records(batches: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[pa.RecordBatch]:
+    """The records of archives that are stored in segments, or those that are whole."""
+
     def number(text: str | None) -> int | None:
         return None if text is None else int(text)
 
@@ -181,6 +193,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "block": block,
                 }
                 for headers, block in parse_archive(_gunzip(content.as_buffer().to_pybytes()))
+                if ("warc-segment-number" in headers) == segmented
             ]
             yield pa.RecordBatch.from_pylist(rows, _SEGMENT)
 
@@ -193,18 +206,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``complete`` false.
     """
     files = spark.read.format("binaryFile").load(path).select("content")
-    segments = files.mapInArrow(
-        _segments,
-        "origin string, segment int, total long, page_id long, url string, record_type string, refers_to long, digest string, block binary",
-    )
-    whole = segments.where("segment IS NULL").select(
+    columns = "origin string, segment int, total long, page_id long, url string, record_type string, refers_to long, digest string, block binary"
+    whole = files.mapInArrow(partial(_records, segmented=False), columns).select(
         "page_id", "url", "record_type", "refers_to", "digest", F.array("block").alias("blocks"), F.lit(True).alias("all_there")
     )
     # One group holds the segments of one record.
     parts = F.array_sort(F.collect_list(F.struct("segment", "total", "block")))
     lengths = F.aggregate("parts", F.lit(0).cast("long"), lambda n, part: n + F.length(part["block"]))
     joined = (
-        segments.where("segment IS NOT NULL")
+        files.mapInArrow(partial(_records, segmented=True), columns)
         .groupBy("origin")
         .agg(
             parts.alias("parts"),

@@ -114,3 +114,20 @@ def test_links_join_chains_and_split_lists(spark, block_rows):
 def test_bit_distances_beyond_the_guarantee_are_refused(spark):
     with pytest.raises(ValueError):
         simhash.near_links(spark.range(1).selectExpr("id AS fingerprint"), 5)
+
+
+def test_near_copies_of_repeated_rows_and_of_none(spark):
+    rows = [(3, "one text", "x", "y"), (3, "one text", "x", "y"), (2, "One TEXT", None, None), (None, "one text", None, None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = simhash.near_duplicate_groups(docs).collect()
+    assert sorted(map(repr, ((r.doc_id, r.component_id) for r in found))) == ["(2, 2)", "(3, 2)", "(3, 2)", "(None, 2)"]
+    assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
+    assert simhash.drop_near_copies(docs.limit(0)).count() == 0
+
+
+def test_components_around_a_node_with_many_links(spark):
+    hub = [(500, n) for n in range(1000, 3000)]
+    chain = [(n, n + 1) for n in range(20)]
+    links = spark.createDataFrame([*hub, *chain, (7, 7), (1, 0), (20, 500)], "low long, high long")
+    found = {r.node: r.root for r in connected_components(links).collect()}
+    assert found == {n: 0 for n in [*range(1, 21), 500, *range(1000, 3000)]}

@@ -1,9 +1,10 @@
 """Source mixing against its targets, and web archives by round trip."""
 
+import base64
 import gzip
+import hashlib
 from collections import defaultdict
 
-
 from starforge.llm import mixing, warc
 
 DOCS = "doc_id long, text string, source string, size string, copies string"
@@ -61,7 +62,7 @@ def test_archives_round_trip(spark, tmp_path):
     for k, r in found.items():
         payload = (html[k] or "").encode()
         assert r.complete and r.payload_bytes == len(payload)
-        assert r.digest == warc.payload_digest(payload)
+        assert r.digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
         if r.record_type == "response":
             assert bytes(r.payload) == payload
 
@@ -72,3 +73,30 @@ def test_a_lost_segment_is_noticed(spark, tmp_path):
     (tmp_path / "part.warc.gz").write_bytes(gzip.compress(b"".join(r + b"\r\n\r\n" for r in records[:2] + records[3:])))
     row = warc.read_archives(spark, str(tmp_path)).first()
     assert (row.page_id, row.complete, row.payload) == (1, False, None)
+
+
+PAGES = "page_id long, url string, html string, first_id string, digest string"
+
+
+def test_archives_match_brute_force(spark, tmp_path):
+    """Payloads that many pages share, repeated rows, null ids and columns named like the operator's own."""
+    html = [None if i % 11 == 0 else "shared" if i % 3 == 0 else f"<p>{i % 17}" for i in range(200)]
+    rows = [(i, None, text, "x", "y") for i, text in enumerate(html)]
+    rows += [rows[7], rows[7], (None, None, "shared", None, None), (None, None, "only one", None, None)]
+    first = {}
+    for page_id, _, text, *_ in rows:
+        if page_id is not None:
+            first[text or ""] = min(page_id, first.get(text or "", page_id))
+    expected = []
+    for page_id, _, text, *_ in rows:
+        refers_to = first.get(text or "")
+        refers_to = None if refers_to == page_id else refers_to
+        expected.append((page_id, len(text or ""), "response" if refers_to is None else "revisit", refers_to))
+    warc.write_archives(spark.createDataFrame(rows, PAGES), str(tmp_path / "archives"))
+    found = warc.read_archives(spark, str(tmp_path / "archives")).select("page_id", "payload_bytes", "record_type", "refers_to")
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, expected))
+
+
+def test_no_pages_give_no_records(spark, tmp_path):
+    warc.write_archives(spark.createDataFrame([], PAGES), str(tmp_path / "archives"))
+    assert warc.read_archives(spark, str(tmp_path / "archives")).count() == 0
