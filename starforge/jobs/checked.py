@@ -8,7 +8,7 @@ every table unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starforge import tables
 from starforge.jobs.common import append_sorted, read_events, read_songs, side_by_side, stored_near
-from starforge.jobs.warehouse import stage
+from starforge.jobs.warehouse import stage, stage_events, staged
 from starforge.operators.merge import new_key_rows
 from starforge.operators.quality import QualityCheckFailed, check_tables, require_passed
 from starforge.plans import star
@@ -39,10 +39,16 @@ def load_run_date(
     ``reload_dimensions``.  Raises ``QualityCheckFailed`` when a checked table is
     empty; a run without plays leaves the fact as it was.
     """
-    spark = prepare(events.sparkSession)
-    checkpoint_root(spark)
-    events, songs = stage(events, songs, output)
-    built = hashed_star(events, songs)
+    checkpoint_root(prepare(events.sparkSession))
+    stage(events, songs, output)
+    load_staged(events.sparkSession, output, run_date, DIMENSION_KEYS, reload_dimensions)
+
+
+def load_staged(
+    spark: SparkSession, output: str, run_date: str, dimensions: Collection[str], reload_dimensions: bool = False
+) -> None:
+    """Load the fact of one run date and the named dimensions from the staging tables, then check all tables."""
+    built = hashed_star(*staged(spark, output))
     # Stored apart from the fact, because the checks and the time table look at this run's
     # rows only, and a run without rows leaves the partition of an earlier run in place.
     loaded = materialize(built.songplays, "checked-fact")
@@ -50,14 +56,14 @@ def load_run_date(
     dims = {"users": built.users, "songs": built.songs, "artists": built.artists}
     dims["time"] = time_distinct_from_fact(loaded)
 
-    def load_one(name: str, keys: list[str]) -> None:
-        target = f"{output}/{name}"
+    def load_one(name: str) -> None:
+        keys, target = DIMENSION_KEYS[name], f"{output}/{name}"
         if reload_dimensions:
             load_dimension(dims[name], target, truncate=True)
         else:
             append_sorted(new_key_rows(stored_near(spark, target, dims[name], keys), dims[name], keys), target, keys)
 
-    side_by_side(*(partial(load_one, name, keys) for name, keys in DIMENSION_KEYS.items()))
+    side_by_side(*(partial(load_one, name) for name in dimensions))
     schemas = {"staging_events": STAGING_EVENTS, "staging_songs": STAGING_SONGS}
     schemas.update({name: df.schema for name, df in dims.items()})
     checked = {name: read_or_empty(spark, f"{output}/{name}", schema) for name, schema in schemas.items()}
@@ -83,14 +89,20 @@ def backfill(
 ) -> dict[str, str]:
     """Load several run dates, each from the log lines that ``lines_of`` gives for it.
 
-    Bad lines are left out.  A date that fails its checks doesn't stop the others;
-    the failures are returned by date.
+    All dates share one catalogue, so the song records are staged, and the songs and
+    artists loaded, with the first date only.  Bad lines are left out.  A date that
+    fails its checks doesn't stop the others; the failures are returned by date.
     """
     failures = {}
-    for run_date in run_dates:
+    for number, run_date in enumerate(run_dates):
         good, _ = split_quarantine(lines_of(run_date))
+        events = good.select(*LOG_EVENT_FIELDS)
         try:
-            load_run_date(good.select(*LOG_EVENT_FIELDS), songs, output, run_date)
+            if number == 0:
+                load_run_date(events, songs, output, run_date)
+            else:
+                stage_events(events, output)
+                load_staged(events.sparkSession, output, run_date, ("users", "time"))
         except QualityCheckFailed as failure:
             failures[run_date] = str(failure)
     return failures

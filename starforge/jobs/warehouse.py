@@ -39,17 +39,26 @@ from starforge.sinks.files import write_overwrite
 DIMENSION_KEYS = {"users": ["user_id"], "songs": ["song_id"], "artists": ["artist_id"], "time": ["start_time"]}
 
 
+def stage_events(events: DataFrame, output: str) -> None:
+    """Replace the staged events."""
+    write_overwrite(conform(events, STAGING_EVENTS), f"{output}/staging_events")
+
+
+def staged(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
+    """The staged events and song records."""
+    events = spark.read.parquet(f"{output}/staging_events")
+    # The builders read user and session ids as logged; staging already made '' null.
+    events = events.withColumn("userId", F.col("userId").cast("string"))
+    return events, spark.read.parquet(f"{output}/staging_songs")
+
+
 def stage(events: DataFrame, songs: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Replace both staging tables and return them read back."""
-    spark = events.sparkSession
     side_by_side(
-        lambda: write_overwrite(conform(events, STAGING_EVENTS), f"{output}/staging_events"),
+        lambda: stage_events(events, output),
         lambda: write_overwrite(conform(songs, STAGING_SONGS), f"{output}/staging_songs"),
     )
-    events = spark.read.parquet(f"{output}/staging_events")
-    # The builders read user and session ids as logged; staging already made '' null.
-    events = events.withColumn("userId", F.col("userId").cast("string"))
-    return events, spark.read.parquet(f"{output}/staging_songs")
+    return staged(events.sparkSession, output)
 
 
 def load_fact(spark: SparkSession, fact: DataFrame, target: str, load: str) -> None:

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge import tables
-from starforge.jobs.checked import backfill, stored_fact
+from starforge.jobs.checked import backfill, load_run_date, stored_fact
 from starforge.jobs.common import read_songs
 from starforge.jobs.lake import run_lake_from_files
 from starforge.jobs.query_tables import load_event_csv
 from starforge.plans.logfiles import lines_for_run_date, run_dates
+from starforge.schemas import LOG_EVENT_FIELDS
 from starforge.sources.csv_lines import split_csv_quarantine
-from tests.conftest import DATA_DIR
+from starforge.sources.json_lines import split_quarantine
+from tests.conftest import DATA_DIR, assert_same_rows
 
 LINES = "file_name string, line_no long, line string"
 
@@ -93,3 +95,10 @@ def test_run_dates_load_only_their_own_files(spark):
     assert list(failures) == ["2018-11-03"]
     counts = stored_fact(spark, out).groupBy(F.col("run_date").cast("string")).count().collect()
     assert sorted(map(tuple, counts)) == [("2018-11-01", 1), ("2018-11-02", 2)]
+    # The catalogue is staged with the first date only, and every table is as if each date had been loaded alone.
+    alone = _folder("dates-alone")
+    for date in dates[:2]:
+        good, _ = split_quarantine(lines_for_run_date(lines, date))
+        load_run_date(good.select(*LOG_EVENT_FIELDS), songs, alone, date)
+    for name in ("songplays", "users", "songs", "artists", "time", "staging_songs"):
+        assert_same_rows(spark.read.parquet(f"{out}/{name}").collect(), spark.read.parquet(f"{alone}/{name}").collect())
