@@ -11,6 +11,7 @@ Fixed phrases are reported wherever their words stand one after the other.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -59,7 +60,10 @@ class NoticeIndex:
             for position, word in enumerate(words):
                 if word in rarest:
                     self.postings[word].append((number, position))
-        self.looked_up = set(self.postings) | {words[0] for words, _ in self.phrases}
+        self.keys: dict[bytes, list[list[bytes]]] = defaultdict(list)
+        for key in sorted({tuple(key) for _, _, key in self.notices if key}):
+            self.keys[key[0]].append(list(key))
+        self.looked_up = set(self.postings) | {words[0] for words, _ in self.phrases} | set(self.keys)
 
     def scan(self, text: bytes) -> dict:
         """Number of words, places of fixed phrases, and matching notices with their start and score."""
@@ -71,11 +75,25 @@ class NoticeIndex:
             for phrase, label in self.phrases
             if word == phrase[0] and words[at : at + len(phrase)] == phrase
         ]
-        votes = Counter((number, at - position) for at, word in known for number, position in self.postings.get(word, ()))
+        # Where each key phrase stands. A notice whose phrase is nowhere in the text gets no votes.
+        key_starts = defaultdict(list)
+        for at, word in known:
+            for key in self.keys.get(word, ()):
+                if words[at : at + len(key)] == key:
+                    key_starts[tuple(key)].append(at)
+        postings = {
+            word: [(n, position) for n, position in self.postings[word] if not self.notices[n][2] or tuple(self.notices[n][2]) in key_starts]
+            for word in {word for _, word in known if word in self.postings}
+        }
+        votes = Counter((number, at - position) for at, word in known for number, position in postings.get(word, ()))
         notices = []
         for (number, start), count in votes.items():
             label, notice, key = self.notices[number]
-            if count < 2 or not any(words[at : at + len(key)] == key for at in range(max(0, start), start + len(notice))):
+            if count < 2:
+                continue
+            starts = key_starts.get(tuple(key), ())
+            following = bisect_left(starts, start)
+            if key and (following == len(starts) or starts[following] >= start + len(notice)):
                 continue
             matching = sum(
                 self.weight[word] for at, word in enumerate(notice, start) if 0 <= at < len(words) and words[at] == word
@@ -90,7 +108,8 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, n_words, phrases (label, start) and notices (label, start, score).
 
     Starts count words from 0.  Null text counts as empty.  Columns other than
-    ``doc_id`` and ``text`` are ignored.
+    ``doc_id`` and ``text`` are ignored.  Repeated rows are judged alike, and an empty
+    table gives an empty result.
     """
     vocabulary = {word for _, notice, _ in licence_texts.notices() for word in _split(notice)}
     index = NoticeIndex(*document_frequencies(docs, vocabulary))

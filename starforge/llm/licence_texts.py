@@ -19,6 +19,7 @@ _GRANTS = (
     "available under",
     "published under",
     "provided under",
+    "covered by",
     "under the terms of",
     "subject to the terms of",
 )
@@ -30,7 +31,16 @@ _NAMES = {
     "mpl-2.0": ("mozilla public license v 2 0", "mozilla public license version 2 0", "mozilla public license 2 0", "mpl 2 0"),
     "lgpl": ("gnu lesser general public license", "gnu lgpl", "lgpl 2 1", "lgpl 3 0", "lgplv3"),
     "agpl-3.0": ("gnu affero general public license", "gnu agpl", "agpl 3 0", "agplv3"),
-    "cc-by-4.0": ("cc by 4 0", "creative commons attribution 4 0"),
+    "epl-2.0": (
+        "eclipse public license v 2 0",
+        "eclipse public license version 2 0",
+        "eclipse public license 2 0",
+        "eclipse public license v2 0",
+        "epl 2 0",
+    ),
+    "bsl-1.0": ("boost software license version 1 0", "boost software license 1 0", "bsl 1 0"),
+    "cc0-1.0": ("cc0", "cc0 1 0", "creative commons zero", "creative commons cc0"),
+    "unlicense": ("unlicense",),
 }
 for _version in "23":
     _NAMES[f"gpl-{_version}.0"] = (
@@ -42,16 +52,23 @@ for _version in "23":
         f"gplv{_version}",
         f"version {_version} of the gnu general public license",
     )
-for _label, _short, _forms in (
-    ("cc-by-nc-4.0", "nc", ("noncommercial", "non commercial")),
-    ("cc-by-sa-4.0", "sa", ("sharealike", "share alike")),
-):
-    _NAMES[_label] = (f"cc by {_short} 4 0", *(f"creative commons attribution {form} 4 0" for form in _forms))
+for _version in "34":
+    _NAMES[f"cc-by-{_version}.0"] = (f"cc by {_version} 0", f"creative commons attribution {_version} 0")
+    for _short, _forms in (("nc", ("noncommercial", "non commercial")), ("sa", ("sharealike", "share alike"))):
+        _NAMES[f"cc-by-{_short}-{_version}.0"] = (
+            f"cc by {_short} {_version} 0",
+            *(f"creative commons attribution {form} {_version} 0" for form in _forms),
+        )
 
-# Names in machine-readable identifier lines that are not among those above.
-_IDENTIFIERS = (("mit", "mit"), ("isc", "isc"), ("lgpl", "lgpl 2 1"), ("lgpl", "lgpl 3 0"))
+# Names in machine-readable identifier lines, besides those above that end in a version.
+_IDENTIFIERS = (("mit", "mit"), ("isc", "isc"), ("lgpl", "lgpl 2 1"), ("unlicense", "unlicense"))
 
+# Titles and opening sentences.
 _TITLES = (
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("bsl-1.0", "boost software license version 1 0 august 17th 2003"),
+    ("epl-2.0", "eclipse public license v 2 0 the accompanying program is provided under the terms of this eclipse public license"),
+    ("cc0-1.0", "creative commons legal code cc0 1 0 universal"),
     ("apache-2.0", "apache license version 2 0 january 2004"),
     ("gpl-2.0", "gnu general public license version 2 june 1991"),
     ("gpl-3.0", "gnu general public license version 3 29 june 2007"),
@@ -128,6 +145,8 @@ def notices() -> tuple[Notice, ...]:
     ]
     identifiers = [*_IDENTIFIERS, *((label, name) for label, names in _NAMES.items() for name in names if name.endswith(" 0"))]
     named += [(label, f"spdx license identifier {name}", f"identifier {name}") for label, name in identifiers]
+    # Package metadata, such as "License: GPL-3.0-or-later". Names without a version are too close to plain sentences.
+    named += [(label, f"license {name}", f"license {name}") for label, name in identifiers if name.endswith(" 0")]
     headers = []
     for label, name, version in _GNU_HEADERS:
         for start in ("either ", ""):
