@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 # Bounds of the training sample: texts per language (on average) and characters per text.
 SAMPLE_TEXTS = 1_000
 SAMPLE_CHARS = 20_000
-# Contexts kept, most frequent first.
+# Contexts kept, those with the largest shares of their languages' samples first.
 MAX_CONTEXTS = 20_000
 _DEPTH = 3
 _BLOCK = 1 << 20
@@ -80,8 +80,11 @@ def build_trees(texts: dict[str, list[bytes]], max_contexts: int = MAX_CONTEXTS)
     for depth in range(_DEPTH + 1):
         counted = [_grams(symbols[sample], depth + 1, size) for sample in samples]
         seen, which = np.unique(np.concatenate([grams // size for grams, _ in counted]), return_inverse=True)
-        frequency = np.bincount(which, np.concatenate([counts for _, counts in counted]))
+        # Shares of each language's own sample, so that one with little text keeps its contexts beside larger ones.
+        frequency = np.bincount(which, np.concatenate([counts / counts.sum() for _, counts in counted]))
         known = np.sort(seen[np.argsort(-frequency, kind="stable")[: max_contexts - len(bits)]])
+        if not len(known):
+            break
         # Each context starts from the code lengths of the next shorter one, which an
         # escape leads to. The empty context starts from equal ones.
         if depth:

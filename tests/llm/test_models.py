@@ -77,3 +77,16 @@ def test_insults_made_of_ordinary_words_are_found():
     found = [(model.score(text) >= 0.5) == bool(label) for text, label in texts[600:]]
     assert np.mean(found) > 0.97
     assert model.score("so old gre.en lamp") > 0.5 > model.score("green old lamp")
+
+
+def test_a_language_with_little_text_keeps_its_contexts():
+    """Made-up languages: a large one with many contexts, and a small one with few."""
+    letters = "abcdefghijklmnop"
+    large = [" ".join(a + b + c for b in letters for c in letters).encode() for a in letters] * 20
+    samples = {"large": large, "small": [b"xyz zyx xyz zyx"]}
+    everything = language_id.build_trees(samples).code_lengths(b"xyz zyx xyz")
+    bounded = language_id.build_trees(samples, max_contexts=350).code_lengths(b"xyz zyx xyz")
+    assert np.allclose(bounded[1], everything[1])
+    # A bound that the short contexts use up leaves out the longer ones.
+    few = language_id.build_trees(samples, max_contexts=18).code_lengths(b"xyz zyx xyz")
+    assert few[1] < few[0]
