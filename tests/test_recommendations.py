@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from starforge.plans.recommendations import LEARN_BEFORE_MS, recommend_songs, song_recommendations
+from starforge.plans.recommendations import LEARN_BEFORE_MS, best_new_songs, recommend_songs, song_recommendations
 
 EVENT = "page string, userId string, song string, artist string, ts long"
 
@@ -65,3 +66,28 @@ def test_hits_compare_with_popularity(spark, sf01):
     given = song_recommendations(spark, sf01).collect()
     assert len(given) == 10 * len(early)
     assert 2 * sum((r.song, r.artist) in late[r.user_id] for r in given) >= popular_hits
+
+
+def test_songs_too_short_to_win_are_skipped_without_loss(spark):
+    """Small blocks give the same best songs as scoring everything; one block is enough for most listeners."""
+    rng = np.random.default_rng(3)
+    tastes = rng.normal(size=(30, 4)).astype("float32")
+    songs = (rng.normal(size=(60, 4)) * np.geomspace(1, 1e-4, 60)[:, None]).astype("float32")
+    # One listener knows all songs but three, so no floor helps them.
+    known = {(u, int(s)) for u in range(29) for s in rng.choice(60, 3, replace=False)} | {(29, s) for s in range(57)}
+    factors = "id int, features array<float>"
+    found = best_new_songs(
+        spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(tastes)], factors),
+        spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(songs)], factors),
+        spark.createDataFrame(sorted(known), "listener long, song_no long"),
+        top=2,
+        block_size=15,
+    ).collect()
+    got = defaultdict(list)
+    for row in found:
+        got[row.listener].append((-row.rating, row.song_no))
+    for u, taste in enumerate(tastes):
+        scores = songs @ taste
+        best = sorted((s for s in range(60) if (u, s) not in known), key=lambda s: -scores[s])[:2]
+        assert [s for _, s in sorted(got[u])[:2]] == best
+    assert sum(len(rows) == 2 for rows in got.values()) > 20
