@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starforge import tables
 from starforge.functions import time as tf
+from starforge.functions.keys import sequence_key
 from starforge.plans.events import plays, user_plays
 from starforge.plans.music import unmatched_songs
-from starforge.session import prepare
+from starforge.session import checkpoint_root, materialize, prepare
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -44,39 +45,43 @@ def listener_retention(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ songs together
 
 
+# Pairs of songs that one task counts, so that they fit its memory.
+PAIRS_PER_TASK = 2_000_000
+
+
 def played_together(events: DataFrame, top: int = 10) -> DataFrame:
     """For every song, the ``top`` songs that share the most sessions with it.
 
-    Pairs are counted in one direction and mirrored afterwards, which halves the
-    rows shuffled.  Spark cuts each song's list to ``top`` before the last shuffle.
+    Songs are numbered in their own order, so pairs are two numbers and ties need no
+    text.  Each session's list of songs goes once to each of its songs; the pairs are
+    built, counted and ranked there, and never shuffled themselves.
     """
-    song = F.struct("song", "artist")
-    heard = (
-        plays(events)
-        .where("song IS NOT NULL AND artist IS NOT NULL AND sessionId IS NOT NULL")
-        .select("sessionId", song.alias("one"))
-        .distinct()
+    spark = prepare(events.sparkSession)
+    checkpoint_root(spark)
+    song = ["song", "artist"]
+    named = plays(events).where("song IS NOT NULL AND artist IS NOT NULL AND sessionId IS NOT NULL").select("sessionId", *song)
+    songs = materialize(sequence_key(named.select(*song).distinct(), "song_no", order=song), "songs")
+    sessions = materialize(
+        named.join(songs, song).groupBy("sessionId").agg(F.collect_set("song_no").alias("heard")).select("heard"),
+        "session-songs",
     )
-    pairs = (
-        heard.join(heard.withColumnRenamed("one", "two"), "sessionId")
-        .where(F.col("one") < F.col("two"))
+    pairs = sessions.agg(F.sum(F.size("heard").cast("long") * F.size("heard"))).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), pairs // PAIRS_PER_TASK)
+    counted = (
+        sessions.select(F.explode("heard").alias("one"), "heard")
+        .repartition(tasks, "one")
+        .select("one", F.explode("heard").alias("two"))
+        .where("one <> two")
         .groupBy("one", "two")
         .agg(F.count(F.lit(1)).alias("sessions"))
     )
-    ways = F.array(F.struct("one", "two"), F.struct(F.col("two").alias("one"), F.col("one").alias("two")))
-    both = pairs.select("sessions", F.inline(ways))
     best = Window.partitionBy("one").orderBy(F.desc("sessions"), "two")
+    ranked = counted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    others = songs.select(F.col("song_no").alias("two"), F.col("song").alias("other_song"), F.col("artist").alias("other_artist"))
     return (
-        both.withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= top)
-        .select(
-            "one.song",
-            "one.artist",
-            "rank",
-            F.col("two.song").alias("other_song"),
-            F.col("two.artist").alias("other_artist"),
-            "sessions",
-        )
+        ranked.join(others, "two")
+        .join(songs.withColumnRenamed("song_no", "one"), "one")
+        .select("song", "artist", "rank", "other_song", "other_artist", "sessions")
     )
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from starforge.plans.listening import nearest_titles
+import re
+from collections import Counter
+from itertools import permutations
+
+from starforge.plans.listening import nearest_titles, played_together
 
 SONGS = [("S1", "Blue Moon", "Ána"), ("S2", "Blue Noon", "Ána"), ("S0", "Red Sun", "ána "), ("S3", "Blue Moon", "Bo")]
 
@@ -27,3 +31,19 @@ def test_nearest_title_among_the_artists_songs(spark):
             distance, song_id, title = min((_edits(song.strip().lower(), s[1].lower()), s[0], s[1]) for s in same)
             expected.append((song, artist, song_id, title, distance, plays))
     assert sorted(map(tuple, nearest_titles(unmatched, songs).collect())) == sorted(expected)
+
+
+def test_songs_together_shuffle_no_pairs(spark):
+    """Sessions of 40 songs hold 1,560 ordered pairs each; what is shuffled is their songs' lists."""
+    heard = {session: [(f"song {(session * 7 + n) % 60:02}", "Ána" if n % 2 else "Bo") for n in range(40)] for session in range(6)}
+    rows = [("NextSong", session, *song) for session, songs in heard.items() for song in songs + songs[:3]]
+    rows += [("NextSong", 0, None, "Bo"), ("NextSong", 0, "x", None), ("NextSong", None, "x", "Bo"), ("Home", 0, "x", "Bo")]
+    result = played_together(spark.createDataFrame(rows, "page string, sessionId long, song string, artist string"), top=3)
+    shared = Counter(pair for songs in heard.values() for pair in permutations(set(songs), 2))
+    expected = []
+    for one in {song for songs in heard.values() for song in songs}:
+        ranked = sorted((-count, other) for (song, other), count in shared.items() if song == one)[:3]
+        expected += [(*one, rank, *other, -count) for rank, (count, other) in enumerate(ranked, 1)]
+    assert sorted(map(tuple, result.collect())) == sorted(expected)
+    # The counts of pairs are final where they are built: no shuffle is keyed by a pair.
+    assert not re.search(r"hashpartitioning\(one#\w+, two#", result._jdf.queryExecution().executedPlan().toString())
