@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge import tables
+from starforge.functions.keys import unique_key
 from starforge.jobs.common import read_events
 from starforge.operators.quality import require_same_rows, union_reports
 from starforge.plans import lookups
-from starforge.plans.events import extract_rows
+from starforge.plans.events import EVENT_ORDER, extract_rows
 from starforge.schemas import EVENT_CSV
-from starforge.session import materialize, prepare, scratch_path
+from starforge.session import checkpoint_root, materialize, prepare, scratch_path
 from starforge.sinks.files import (
     CSV_NULL,
     namespace_for,
@@ -57,6 +58,23 @@ LOOKUP_TABLES = {
     "user_session_items": (["user_id", "session_id", "item_in_session"], ["user_id"]),
     "song_listeners": (["song", "user_id"], ["song"]),
 }
+BUILDERS = {
+    "session_items": lookups.plays_by_session_item,
+    "user_session_items": lookups.plays_by_user_session,
+    "song_listeners": lookups.listeners_by_song,
+}
+
+
+def store_lookup(ordered: DataFrame, name: str, table: str, path: str) -> None:
+    """Build one lookup table from the extract and store it clustered on its key.
+
+    Rows are shuffled once, by bucket, which also brings the rows of a key together.
+    """
+    key, bucket = LOOKUP_TABLES[name]
+    rest = [c for c in key if c not in bucket] or key
+    buckets = int(ordered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    built = BUILDERS[name](ordered.repartition(buckets, *bucket))
+    write_clustered(built, table, path, bucket, rest, buckets, spread=False)
 
 
 def write_extract(extract: DataFrame, path: str) -> DataFrame:
@@ -65,10 +83,21 @@ def write_extract(extract: DataFrame, path: str) -> DataFrame:
     return unescape_null_marker(scan_csv_many(extract.sparkSession, path, EXTRACT_SCHEMA, null_value=CSV_NULL))
 
 
+def numbered_extract(events: DataFrame) -> DataFrame:
+    """The stored extract with a number ``_o`` that rises in event order.
+
+    The event order compares whole events.  They are sorted once here, so that each
+    lookup table shuffles a number instead of every field of the event.
+    """
+    order = [F.asc_nulls_last(c) for c in EVENT_ORDER]
+    in_order = extract_rows(events).repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(lookups.play_extract(in_order, keep_order=True, order=unique_key()), "numbered-extract")
+
+
 def run_query_tables(spark: SparkSession, log_input: str, output: str) -> DataFrame:
     """Build the extract and the three lookup tables; return their key counts."""
-    prepare(spark)
-    written = write_query_tables(lookups.play_extract(read_events(spark, log_input), keep_order=True), output)
+    checkpoint_root(prepare(spark))
+    written = write_query_tables(numbered_extract(read_events(spark, log_input)), output)
     counts = [
         spark.table(table).select(*LOOKUP_TABLES[name][0]).distinct().agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")
@@ -86,19 +115,12 @@ def write_query_tables(ordered: DataFrame, output: str) -> dict[str, str]:
     spark = ordered.sparkSession
     extract = ordered.select(*lookups.EXTRACT_COLUMNS)
     require_same_rows(extract, write_extract(extract, f"{output}/play_extract"), "play extract read back")
-    built = {
-        "session_items": lookups.plays_by_session_item(ordered),
-        "user_session_items": lookups.plays_by_user_session(ordered),
-        "song_listeners": lookups.listeners_by_song(ordered),
-    }
     database = namespace_for(output)
     reset_namespace(spark, database, f"{output}/catalog")
     written = {}
-    for name, (key, bucket) in LOOKUP_TABLES.items():
-        table = f"{database}.{name}"
-        rest = [c for c in key if c not in bucket] or key
-        write_clustered(built[name], table, f"{output}/{name}", bucket, rest)
-        written[name] = table
+    for name in LOOKUP_TABLES:
+        written[name] = f"{database}.{name}"
+        store_lookup(ordered, name, written[name], f"{output}/{name}")
     return written
 
 
@@ -158,18 +180,11 @@ def _stored_lookup(spark: SparkSession, root: str, name: str) -> str:
     prepare(spark)
     events = read_events(spark, tables.table_path(root, "log_events"))
     ordered = lookups.play_extract(events, keep_order=True)
-    builders = {
-        "session_items": lookups.plays_by_session_item,
-        "user_session_items": lookups.plays_by_user_session,
-        "song_listeners": lookups.listeners_by_song,
-    }
     output = scratch_path(spark, f"lookup-{name.replace('_', '-')}")
     database = namespace_for(output)
     reset_namespace(spark, database, f"{output}/catalog")
-    key, bucket = LOOKUP_TABLES[name]
-    rest = [c for c in key if c not in bucket] or key
     table = f"{database}.{name}"
-    write_clustered(builders[name](ordered), table, f"{output}/{name}", bucket, rest)
+    store_lookup(ordered, name, table, f"{output}/{name}")
     return table
 
 

@@ -13,10 +13,11 @@ from starforge.jobs.checked import run_checked_star
 from starforge.jobs.immigration import run_immigration_lake
 from starforge.jobs.keyed import run_keyed_star
 from starforge.jobs.lake import run_lake_star
-from starforge.jobs.query_tables import play_extract_csv, run_query_tables
+from starforge.jobs.query_tables import numbered_extract, play_extract_csv, run_query_tables
 from starforge.jobs.warehouse import run_warehouse_star
 from starforge.operators.quality import QualityCheckFailed
 from starforge.plans import lookups, music
+from starforge.schemas import LOG_EVENT
 from starforge.sinks.files import stage_batches
 from tests.conftest import DATA_DIR
 
@@ -188,3 +189,15 @@ def test_validation_quarantines_and_stages_the_rest(spark):
     bad = stage_valid_events(spark, tables.table_path(root, "log_events"), out).count()
     staged = spark.read.parquet(f"{out}/staging_events").count()
     assert bad > 0 and bad + staged == spark.read.parquet(tables.table_path(root, "log_events")).count()
+
+
+def test_extract_numbers_follow_the_event_order(spark):
+    """One number stands for the whole event order, also where events differ in a late field only."""
+    rows = [(ts, 1, item, "Bo", agent) for ts in (None, 3, 1) for item in (2, 0) for agent in ("b", None, "a")]
+    events = spark.createDataFrame(rows, "ts long, sessionId long, itemInSession long, artist string, userAgent string")
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in LOG_EVENT.fields if f.name not in events.columns}
+    events = events.withColumns(missing)
+    numbered = numbered_extract(events.withColumn("song", F.concat_ws("|", *(F.coalesce(F.col(c).cast("string"), F.lit("~")) for c in ("ts", "itemInSession", "userAgent")))))
+    assert dict(numbered.dtypes)["_o"] == "bigint"
+    got = [row.song for row in numbered.orderBy("_o").collect()]
+    assert got == sorted(got) and len(got) == len(rows)
