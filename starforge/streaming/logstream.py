@@ -5,8 +5,8 @@ records which files were taken, so a restarted query neither skips nor reloads a
 file; every batch writes its output under its batch id with dynamic partition
 overwrite, so a retried batch replaces its own output and nothing else.
 Dimensions append the rows of keys they do not hold yet, so a retried batch
-adds nothing twice.  Users and hourly counts keep only the keys each batch
-changed, under its batch id.
+adds nothing twice.  Users and hourly counts
+keep what each batch adds, under its batch id, and are put together when read.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions import time as tf
 from starforge.jobs.common import append_sorted, stored, stored_near
-from starforge.operators.merge import last_per_key, new_key_rows
+from starforge.operators.merge import new_key_rows
 from starforge.plans import star
 from starforge.plans.checked import time_distinct_from_fact
 from starforge.plans.events import plays
@@ -34,21 +34,6 @@ from starforge.sources.json_lines import number_lines, parse_log_lines, split_pa
 BATCH = "batch_id"
 
 
-# Keyed state of the stateful streams lives in RocksDB, which keeps it on local
-# disk with only a cache in memory, so large state (every hour and user of the
-# log, say) does not have to fit in executor memory.
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def prepare_stream(spark: SparkSession) -> SparkSession:
-    """Session settings for the stateful streams; an explicit choice is kept."""
-    prepare(spark)
-    checkpoint_root(spark)
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
-    return spark
-
-
 def log_file_stream(
     spark: SparkSession, source: str, max_files_per_trigger: int | None = None, prefix: str = ""
 ) -> DataFrame:
@@ -64,12 +49,11 @@ def log_file_stream(
 
 
 def run_to_end(
-    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str
 ) -> StreamingQuery:
     """Process everything available now through ``handler`` and stop."""
     query = (
         stream.writeStream.foreachBatch(handler)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -135,52 +119,54 @@ def stream_run_date(
 USER_STATE_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
 
 
-def users_state(events: DataFrame) -> DataFrame:
-    """Streaming aggregate: per user, names from the first play and level from the last.
-
-    Spark keeps the per-user first and last play in its state store, so files
-    arriving late, with older plays, still move a user's first play back.
-    """
+def users_seen(events: DataFrame) -> DataFrame:
+    """Per user: names from the first play and level from the last, with the places of both in event order."""
     rows = star.user_play_rows(events.where(F.col("ts").isNotNull() & F.col("userId").isNotNull()))
     return rows.groupBy("user_id").agg(
-        F.min_by(F.struct("first_name", "last_name", "gender"), F.col("_o")).alias("_f"),
-        F.max_by(F.col("level"), F.col("_o")).alias("level"),
+        F.min_by(F.struct("first_name", "last_name", "gender"), "_o").alias("names"),
+        F.min("_o").alias("first"),
+        F.max_by("level", "_o").alias("level"),
+        F.max("_o").alias("last"),
     )
 
 
 def users_handler(output: str) -> Callable[[DataFrame, int], None]:
-    """Write the users updated in a batch under the batch's id.
+    """Write the users seen in a batch under the batch's id.
 
-    Only changed users are written, and no earlier file is touched, so a batch that
-    breaks off loses no user and its retry replaces what it left.
+    No earlier file is touched, so a batch that breaks off loses no user and its
+    retry replaces what it left.
     """
 
-    def handle(updated: DataFrame, batch_id: int) -> None:
-        stage_batches(_with_batch(updated.select("user_id", "_f.*", "level"), batch_id), f"{output}/user_updates", BATCH)
+    def handle(events: DataFrame, batch_id: int) -> None:
+        stage_batches(_with_batch(users_seen(events), batch_id), f"{output}/users_seen", BATCH)
 
     return handle
 
 
-def latest_users(updates: DataFrame) -> DataFrame:
-    """The current users: each one's row from the latest batch that changed it."""
-    return last_per_key(updates, ["user_id"], USER_STATE_COLUMNS[1:], F.col(BATCH))
+def current_users(batches: DataFrame) -> DataFrame:
+    """The current users: names from the first play of all batches, level from the last.
+
+    Files arriving late, with older plays, still move a user's first play back.
+    """
+    users = batches.groupBy("user_id").agg(F.min_by("names", "first").alias("names"), F.max_by("level", "last").alias("level"))
+    return users.select("user_id", "names.*", "level")
 
 
 def stream_users_current(
     spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the one-row-per-user table current as log files arrive; return it."""
-    prepare_stream(spark)
+    prepare(spark)
     good, _ = split_quarantine(log_file_stream(spark, source, max_files_per_trigger))
-    run_to_end(users_state(good), users_handler(output), checkpoint, output_mode="update")
-    return latest_users(spark.read.parquet(f"{output}/user_updates")).select(*USER_STATE_COLUMNS)
+    run_to_end(good, users_handler(output), checkpoint)
+    return current_users(spark.read.parquet(f"{output}/users_seen")).select(*USER_STATE_COLUMNS)
 
 
 # ----------------------------------------------------------- hourly plays
 
 
 def hourly_user_plays(events: DataFrame) -> DataFrame:
-    """Streaming aggregate of plays per UTC hour and user ('' for no user)."""
+    """Plays per UTC hour and user ('' for no user)."""
     p = plays(events).where(F.col("ts").isNotNull())
     return p.groupBy(
         F.date_trunc("hour", tf.millis_to_timestamp("ts")).alias("hour_start"),
@@ -189,31 +175,31 @@ def hourly_user_plays(events: DataFrame) -> DataFrame:
 
 
 def hourly_handler(output: str) -> Callable[[DataFrame, int], None]:
-    """Write the (hour, user) counts a batch updated under the batch's id.
+    """Write the (hour, user) counts of a batch's own plays under the batch's id.
 
-    Only changed keys are written, so a batch costs its own size; the latest
-    count of a key is the one of its highest batch id.
+    The stream keeps no state: a key's count is the sum over its batches, and a
+    batch costs its own size.
     """
 
-    def handle(updated: DataFrame, batch_id: int) -> None:
-        stage_batches(_with_batch(updated, batch_id), f"{output}/hour_user_updates", BATCH)
+    def handle(events: DataFrame, batch_id: int) -> None:
+        stage_batches(_with_batch(hourly_user_plays(events), batch_id), f"{output}/hour_user_plays", BATCH)
 
     return handle
 
 
-def latest_hour_user_counts(updates: DataFrame) -> DataFrame:
-    """The current (hour, user) counts: each key's row from its latest batch."""
-    return last_per_key(updates, ["hour_start", "user_key"], ["plays"], F.col(BATCH))
+def hour_user_counts(batches: DataFrame) -> DataFrame:
+    """The current (hour, user) counts: each key's plays over all batches."""
+    return batches.groupBy("hour_start", "user_key").agg(F.sum("plays").alias("plays"))
 
 
 def compact_hour_user_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Fold the per-batch updates into one current (hour, user) table.
+    """Fold the per-batch counts into one current (hour, user) table.
 
-    The stream keeps writing updates under new batch ids; a compaction between
+    The stream keeps writing counts under new batch ids; a compaction between
     runs bounds how many files a reader has to merge.  The result is written
-    beside the updates and returned read back.
+    beside them and returned read back.
     """
-    current = latest_hour_user_counts(spark.read.parquet(f"{output}/hour_user_updates"))
+    current = hour_user_counts(spark.read.parquet(f"{output}/hour_user_plays"))
     replace_table(current, f"{output}/hour_user_current")
     return spark.read.parquet(f"{output}/hour_user_current")
 
@@ -231,13 +217,12 @@ def stream_plays_per_hour(
 ) -> DataFrame:
     """Count plays and listeners per event-time hour as log files arrive; return the counts.
 
-    No watermark: events count in their own hour however late they arrive, and
-    the state holds one row per hour and user.
+    Events count in their own hour however late they arrive.
     """
-    prepare_stream(spark)
+    prepare(spark)
     good, _ = split_quarantine(log_file_stream(spark, source, max_files_per_trigger))
-    run_to_end(hourly_user_plays(good), hourly_handler(output), checkpoint, output_mode="update")
-    return plays_per_hour(latest_hour_user_counts(spark.read.parquet(f"{output}/hour_user_updates")))
+    run_to_end(good, hourly_handler(output), checkpoint)
+    return plays_per_hour(hour_user_counts(spark.read.parquet(f"{output}/hour_user_plays")))
 
 
 # ------------------------------------------------------------ star load

@@ -169,3 +169,15 @@ def test_hourly_updates_compact_to_the_same_counts(spark):
     streamed = stream_plays_per_hour(spark, source, out, ck, max_files_per_trigger=3)
     compacted = plays_per_hour(compact_hour_user_counts(spark, out))
     assert _rows(streamed) == _rows(compacted)
+
+
+def test_users_and_hours_keep_no_state(spark):
+    """Keyed state costs every batch a task per state partition, however few lines arrive."""
+    base = tempfile.mkdtemp(prefix="run-stream-n-")
+    early, _ = _files_from_table(spark, f"{base}/src", "2018-11-04")
+    for name, lines in early:
+        _write(f"{base}/src", name, lines)
+    for stream in (stream_users_current, stream_plays_per_hour):
+        out, ck = f"{base}/{stream.__name__}/out", f"{base}/{stream.__name__}/ck"
+        assert stream(spark, f"{base}/src", out, ck, max_files_per_trigger=2).count()
+        assert os.path.isdir(f"{ck}/commits") and not os.path.exists(f"{ck}/state")
