@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +33,21 @@ def stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 MAX_LOOKED_UP_KEYS = 10_000
 
 
+def one_of(column: str, values: Sequence[str | int | datetime]) -> Column:
+    """``column`` is one of ``values``, as one SQL text.
+
+    ``isin`` hands every value to the JVM by itself, which takes seconds for thousands.
+    """
+
+    def literal(value: str | int | datetime) -> str:
+        if isinstance(value, str):
+            # Hex needs no escapes.
+            return f"CAST(X'{value.encode().hex()}' AS STRING)"
+        return f"TIMESTAMP '{value.isoformat(sep=' ')}'" if isinstance(value, datetime) else str(value)
+
+    return F.expr(f"`{column}` IN ({', '.join(map(literal, values))})") if values else F.lit(False)
+
+
 def stored_near(
     spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], max_keys: int = MAX_LOOKED_UP_KEYS
 ) -> DataFrame:
@@ -46,7 +62,7 @@ def stored_near(
         return table
     key = keys[0]
     wanted = batch.select(key).where(F.col(key).isNotNull()).distinct().limit(max_keys + 1).toArrow()[key].to_pylist()
-    return table.where(F.col(key).isin(wanted)) if len(wanted) <= max_keys else table
+    return table.where(one_of(key, wanted)) if len(wanted) <= max_keys else table
 
 
 def side_by_side(*tasks: Callable[[], None]) -> None:

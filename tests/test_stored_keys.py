@@ -1,5 +1,7 @@
 """Loads of small batches read only the stored row groups that may hold their keys."""
 
+from datetime import datetime, timedelta, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,3 +51,21 @@ def test_large_batch_and_missing_table(spark, table):
     assert stored_near(spark, table, whole, ["name"], max_keys=100).count() == 40_000
     missing = scratch_path(spark, "missing")
     assert stored_near(spark, missing, whole, ["name"]).count() == stored(spark, missing, whole).count() == 0
+
+
+def test_thousands_of_keys_are_one_filter(spark, monkeypatch):
+    """Keys of every type are found, without a call to the JVM for each of them."""
+    day = datetime(2018, 11, 5, tzinfo=timezone.utc)
+    keys = {
+        "int": list(range(3000)),
+        "string": ["", "it's", "a\\'b", "\\u0041", "Ána", *map(str, range(3000))],
+        "timestamp": [day + timedelta(milliseconds=250 * n) for n in range(3000)],
+    }
+    monkeypatch.setattr(type(F.col("key")), "isin", None)
+    for kind, values in keys.items():
+        path = scratch_path(prepare(spark), "many-keys")
+        table = spark.createDataFrame([(v,) for v in values], f"key {kind}")
+        append_sorted(table, path, ["key"])
+        assert stored_near(spark, path, table, ["key"]).count() == len(values)
+        assert stored_near(spark, path, table.limit(7), ["key"]).count() == 7
+        assert stored_near(spark, path, table.limit(0), ["key"]).count() == 0
