keyed_star_load: find the first play of a second by its time alone

Symptom: loading the time table shuffled every field of every play.
Evidence: of 749 MB shuffled for 1.17 million plays, 201 MB were events sent along only to decide which play of a second came first.
Fix: the calendar parts depend on nothing but the play's time, so each second now keeps its earliest time, and the parts are computed from it after the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1128 -> 527 s, shuffle 7.67 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.38 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 4216 -> 2059 s, shuffle 44.44 -> 25.34 GB, spill 14.20 -> 4.55 GB, read 13.32 -> 14.48 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 1376 -> 1409 MB; with hot keys, at 1 GB of input CPU 994 -> 596 s, shuffle 7.70 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.35 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -30,7 +30,7 @@ from starforge.jobs.common import (
 )
 from starforge.operators.merge import ascending_nulls_last, insert_ignore_rows
 from starforge.plans import star
-from starforge.plans.events import event_order, plays
+from starforge.plans.events import plays
 from starforge.session import checkpoint_root, prepare, scratch_path
 from starforge.sinks.files import read_or_empty, stage_batches, write_overwrite
 
@@ -46,13 +46,22 @@ def _artists_batch(songs: DataFrame) -> DataFrame:
 
 
 def _time_batch(events: DataFrame) -> DataFrame:
-    p = plays(events).where(F.col("ts").isNotNull())
-    exact = tf.millis_to_timestamp("ts")
-    return p.select(
-        tf.millis_to_epoch_seconds("ts").alias("start_time"),
+    """One row per ``start_time`` with the calendar parts of its first play.
+
+    The parts depend on the play's time only, so the earliest time stands for the first play.
+    """
+    firsts = (
+        plays(events)
+        .where(F.col("ts").isNotNull())
+        .groupBy(tf.millis_to_epoch_seconds("ts").alias("start_time"))
+        .agg(F.min("ts").alias("_o"))
+    )
+    exact = tf.millis_to_timestamp("_o")
+    return firsts.select(
+        "start_time",
         *[v.alias(k) for k, v in tf.calendar_parts(exact).items()],
         tf.weekday_monday0(exact).cast("string").alias("weekday"),
-        event_order(events).alias("_o"),
+        "_o",
     )
 
 
