keyed_star_load: number plays before looking up their songs

Symptom: the plays were shuffled twice with all their fields, and one of these shuffles was read twice.
Evidence: joining plays to songs shuffled 208 MB and ordering the result 285 MB, in which most fields stood twice; choosing the order's ranges read the join's 219 MB again.
Fix: plays are put in order and numbered first, straight from the log; only the nine fields that the fact table and the song lookup need are stored and shuffled for the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1128 -> 527 s, shuffle 7.67 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.38 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 4216 -> 2059 s, shuffle 44.44 -> 25.34 GB, spill 14.20 -> 4.55 GB, read 13.32 -> 14.48 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 1376 -> 1409 MB; with hot keys, at 1 GB of input CPU 994 -> 596 s, shuffle 7.70 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.35 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -20,6 +20,7 @@ def sequence_key(
     order: Sequence[Column | str] | None = None,
     start: int | Column = 0,
     partitions: int | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Number rows ``start + 1 … start + n`` without gaps, in ``order`` when given.
 
@@ -33,13 +34,16 @@ def sequence_key(
     The tagged rows are written once to the shared checkpoint folder: the counts
     and the rows must see the very same partitions, and two evaluations of a
     range shuffle may sample different boundaries.  Reading fixed files also
-    keeps the numbering stable when executors are lost.
+    keeps the numbering stable when executors are lost.  With ``keep`` only those
+    columns are written and returned, so columns may serve the order alone.
     """
     if order:
         # Without a fixed count, adaptive execution sizes the ranges by bytes and
         # may merge neighbouring ones, which keeps them in order.
         ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
         df = ranged.sortWithinPartitions(*order)
+    if keep:
+        df = df.select(*keep)
     tagged = df.withColumn("_pos", F.monotonically_increasing_id())
     tagged = (
         tagged.withColumn("_part", F.shiftright("_pos", _ROW_BITS))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starforge.functions import time as tf
 from starforge.functions.keys import hash_key, sequence_key, unique_key
 from starforge.operators.merge import ascending_nulls_last, first_per_key
-from starforge.plans.events import event_order, plays, user_id
+from starforge.plans.events import EVENT_ORDER, event_order, plays, user_id
 
 SONG_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
 ARTIST_COLUMNS = ["artist_id", "name", "location", "latitude", "longitude"]
@@ -223,20 +223,17 @@ def fact_keyed(events: DataFrame, songs: DataFrame, start: int = 0) -> DataFrame
     Each play looks up one song by exact title, artist and duration (the lowest
     song id among the matches), so the row count never changes.
     """
-    p = plays(events)
+    order = [F.asc_nulls_last(c) for c in EVENT_ORDER]
+    # Numbered before the join, so that only the fields below are shuffled for it.
+    fields = ["ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist", "length"]
+    p = sequence_key(plays(events), "songplay_id", order=order, start=start, keep=fields)
     lookup = song_lookup_first(songs)
     joined = p.join(
         lookup,
         (p["song"] == lookup["title"]) & (p["artist"] == lookup["artist_name"]) & (p["length"] == lookup["duration"]),
         "left",
     )
-    rows = joined.select(
-        event_order(events).alias("_o"),
-        tf.millis_to_epoch_seconds("ts").alias("start_time"),
-        *_fact_tail(joined),
-    )
-    keyed = sequence_key(rows, "songplay_id", order=["_o"], start=start)
-    return keyed.select(*FACT_COLUMNS)
+    return joined.select("songplay_id", tf.millis_to_epoch_seconds("ts").alias("start_time"), *_fact_tail(joined))
 
 
 def fact_warehouse(events: DataFrame, songs: DataFrame, with_ids: bool = True) -> DataFrame:
