@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import tables
@@ -69,18 +69,25 @@ def load_fact(spark: SparkSession, fact: DataFrame, target: str, load: str) -> N
     skips the row groups outside it.
     """
     natural = [c for c in star.FACT_COLUMNS if c != "songplay_id"]
-    # The batch is read three times (time range, anti join, numbering): build it once.
-    batch = materialize(fact.select(*natural).distinct(), "warehouse-batch")
-    low, high = batch.agg(F.min("start_time"), F.max("start_time")).first()
+    # The batch is read to look for its rows and to store the new ones: build it once.
+    span = Observation()
+    rows = fact.select(*natural).distinct()
+    batch = materialize(
+        rows.observe(span, F.min("start_time").alias("low"), F.max("start_time").alias("high")), "warehouse-batch"
+    )
+    low, high = span.get["low"], span.get["high"]
     current = stored(spark, target, fact)
     if low is not None:
         current = current.where(F.col("start_time").between(low, high) | F.col("start_time").isNull())
     else:
         current = current.where(F.col("start_time").isNull())
-    new_rows = materialize(null_safe_anti(batch, current, natural), "warehouse-new")
+    # Numbering stores the new rows, and they are counted on the way.
+    added = Observation()
+    new_rows = null_safe_anti(batch, current, natural).observe(added, F.count(F.lit(1)).alias("rows"))
+    numbered = sequence_key(new_rows, "songplay_id", start=-1)
     # A load adds rows once and never rewrites them, so each run reserves ids of its own.
-    start = reserve_ids(spark, f"{target}_id_marks", f"{load}-{uuid.uuid4().hex[:12]}", new_rows.count(), 0)
-    keyed = sequence_key(new_rows, "songplay_id", start=start - 1).select(*star.FACT_COLUMNS)
+    start = reserve_ids(spark, f"{target}_id_marks", f"{load}-{uuid.uuid4().hex[:12]}", added.get["rows"], 0)
+    keyed = numbered.withColumn("songplay_id", F.col("songplay_id") + start).select(*star.FACT_COLUMNS)
     append_sorted(keyed, target, ["start_time"], by_range=True)
 
 
