@@ -10,7 +10,7 @@ them unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,16 +65,19 @@ BUILDERS = {
 }
 
 
-def store_lookup(ordered: DataFrame, name: str, table: str, path: str) -> None:
-    """Build one lookup table from the extract and store it clustered on its key.
+def store_lookup(ordered: DataFrame, name: str, table: str, path: str) -> int:
+    """Build one lookup table from the extract and store it clustered on its key; return how many keys it holds.
 
     Rows are shuffled once, by bucket, which also brings the rows of a key together.
+    A table has one row a key, so its rows are counted while they are written.
     """
     key, bucket = LOOKUP_TABLES[name]
     rest = [c for c in key if c not in bucket] or key
     buckets = int(ordered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    built = BUILDERS[name](ordered.repartition(buckets, *bucket))
+    keys = Observation()
+    built = BUILDERS[name](ordered.repartition(buckets, *bucket)).observe(keys, F.count(F.lit(1)).alias("count"))
     write_clustered(built, table, path, bucket, rest, buckets, spread=False)
+    return keys.get["count"]
 
 
 def write_extract(extract: DataFrame, path: str) -> DataFrame:
@@ -98,17 +101,12 @@ def run_query_tables(spark: SparkSession, log_input: str, output: str) -> DataFr
     """Build the extract and the three lookup tables; return their key counts."""
     checkpoint_root(prepare(spark))
     written = write_query_tables(numbered_extract(read_events(spark, log_input)), output)
-    counts = [
-        spark.table(table).select(*LOOKUP_TABLES[name][0]).distinct().agg(
-            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")
-        )
-        for name, table in written.items()
-    ]
+    counts = [spark.createDataFrame([row], "table_name string, row_count long") for row in written.items()]
     return union_reports(counts)
 
 
-def write_query_tables(ordered: DataFrame, output: str) -> dict[str, str]:
-    """Publish the extract and store the lookup tables; return their catalog names.
+def write_query_tables(ordered: DataFrame, output: str) -> dict[str, int]:
+    """Publish the extract and store the lookup tables; return how many keys each holds.
 
     ``ordered`` is the extract with the order column ``_o`` that decides which row of a key wins.
     """
@@ -117,11 +115,7 @@ def write_query_tables(ordered: DataFrame, output: str) -> dict[str, str]:
     require_same_rows(extract, write_extract(extract, f"{output}/play_extract"), "play extract read back")
     database = namespace_for(output)
     reset_namespace(spark, database, f"{output}/catalog")
-    written = {}
-    for name in LOOKUP_TABLES:
-        written[name] = f"{database}.{name}"
-        store_lookup(ordered, name, written[name], f"{output}/{name}")
-    return written
+    return {name: store_lookup(ordered, name, lookup_table(output, name), f"{output}/{name}") for name in LOOKUP_TABLES}
 
 
 def load_event_csv(lines: DataFrame, output: str) -> DataFrame:
@@ -137,7 +131,8 @@ def load_event_csv(lines: DataFrame, output: str) -> DataFrame:
     write_overwrite(bad.unionByName(plays.where(~keyed).select(*bad.columns)), f"{output}/bad_lines")
     # Stored, because the extract and the three tables all read it.
     ordered = lookups.play_extract(plays.where(keyed), keep_order=True, order=F.struct("file_name", "line_no"))
-    return spark.table(write_query_tables(materialize(ordered, "event-csv"), output)["session_items"])
+    write_query_tables(materialize(ordered, "event-csv"), output)
+    return spark.table(lookup_table(output, "session_items"))
 
 
 def run_query_tables_from_csv(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
