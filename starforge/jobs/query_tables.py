@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from starforge import tables
 from starforge.functions.keys import unique_key
 from starforge.jobs.common import read_events
-from starforge.operators.quality import require_same_rows, union_reports
+from starforge.operators.quality import fingerprint_columns, require_same_rows, union_reports
 from starforge.plans import lookups
 from starforge.plans.events import EVENT_ORDER, extract_rows
 from starforge.schemas import EVENT_CSV
@@ -112,7 +112,9 @@ def write_query_tables(ordered: DataFrame, output: str) -> dict[str, int]:
     """
     spark = ordered.sparkSession
     extract = ordered.select(*lookups.EXTRACT_COLUMNS)
-    require_same_rows(extract, write_extract(extract, f"{output}/play_extract"), "play extract read back")
+    written = Observation()
+    back = write_extract(extract.observe(written, *fingerprint_columns(extract)), f"{output}/play_extract")
+    require_same_rows(written, back, "play extract read back")
     database = namespace_for(output)
     reset_namespace(spark, database, f"{output}/catalog")
     return {name: store_lookup(ordered, name, lookup_table(output, name), f"{output}/{name}") for name in LOOKUP_TABLES}
