@@ -49,17 +49,28 @@ def one_of(column: str, values: Sequence[str | int | datetime]) -> Column:
 
 
 def stored_near(
-    spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], max_keys: int = MAX_LOOKED_UP_KEYS
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    keys: Sequence[str],
+    max_keys: int = MAX_LOOKED_UP_KEYS,
+    source_rows: int = 0,
 ) -> DataFrame:
     """The stored rows at ``path`` that a load of ``batch`` may have to compare itself with.
 
     For a batch with few keys the scan gets them as a filter.  ``append_sorted``
     writes Bloom filters of the keys, so the row groups that hold none of them are
     skipped.  For a larger batch it is the whole table.
+
+    Finding a batch's keys reads everything that the batch is built from.  Pass the
+    number of these rows as ``source_rows``, and a table with no more rows than that
+    is read whole instead.
     """
     table = stored(spark, path, batch)
     if not table_exists(spark, path):
         return table
+    if source_rows > max_keys and table.count() <= source_rows:
+        return table
     key = keys[0]
     wanted = batch.select(key).where(F.col(key).isNotNull()).distinct().limit(max_keys + 1).toArrow()[key].to_pylist()
     return table.where(one_of(key, wanted)) if len(wanted) <= max_keys else table

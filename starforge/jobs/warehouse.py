@@ -37,6 +37,8 @@ from starforge.session import checkpoint_root, materialize, prepare, scratch_pat
 from starforge.sinks.files import write_overwrite
 
 DIMENSION_KEYS = {"users": ["user_id"], "songs": ["song_id"], "artists": ["artist_id"], "time": ["start_time"]}
+# The staged table that each dimension is built from.
+DIMENSION_SOURCES = {"users": "events", "songs": "songs", "artists": "songs", "time": "events"}
 
 
 def stage_events(events: DataFrame, output: str) -> None:
@@ -95,14 +97,21 @@ def run_warehouse_star(spark: SparkSession, song_input: str, log_input: str, out
     """Stage, then load fact and dimensions into ``output``; return songplays read back."""
     prepare(spark)
     checkpoint_root(spark)
-    events, songs = stage(read_events(spark, log_input), read_songs(spark, song_input), output)
+    rows = F.count(F.lit(1)).alias("rows")
+    read = {"events": Observation(), "songs": Observation()}
+    events, songs = stage(
+        read_events(spark, log_input).observe(read["events"], rows),
+        read_songs(spark, song_input).observe(read["songs"], rows),
+        output,
+    )
     built: Star = warehouse_star(events, songs, with_ids=False)
     load = hashlib.sha1(f"{song_input}|{log_input}".encode()).hexdigest()[:12]
     load_fact(spark, built.songplays, f"{output}/songplays", load)
     for name, keys in DIMENSION_KEYS.items():
         batch = getattr(built, name)
         target = f"{output}/{name}"
-        append_sorted(new_key_rows(stored_near(spark, target, batch, keys), batch, keys), target, keys)
+        near = stored_near(spark, target, batch, keys, source_rows=read[DIMENSION_SOURCES[name]].get["rows"])
+        append_sorted(new_key_rows(near, batch, keys), target, keys)
     return spark.read.parquet(f"{output}/songplays")
 
 

@@ -53,6 +53,14 @@ def test_large_batch_and_missing_table(spark, table):
     assert stored_near(spark, missing, whole, ["name"]).count() == stored(spark, missing, whole).count() == 0
 
 
+def test_table_no_larger_than_the_load_is_read_without_listing_keys(spark, table):
+    batch = spark.read.parquet(table).where("number in (3, 23)")
+    unread = batch.where(F.raise_error(F.lit("the batch was read")).isNull())
+    assert stored_near(spark, table, unread, ["name"], source_rows=40_000).count() == 40_000
+    assert stored_near(spark, table, batch, ["name"], source_rows=39_999).count() == 2
+    assert stored_near(spark, table, batch, ["name"], source_rows=2).count() == 2
+
+
 def test_thousands_of_keys_are_one_filter(spark, monkeypatch):
     """Keys of every type are found, without a call to the JVM for each of them."""
     day = datetime(2018, 11, 5, tzinfo=timezone.utc)
